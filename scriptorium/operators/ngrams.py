@@ -31,15 +31,22 @@ def line_tokens(lines: DataFrame, keys: Sequence[str] = ("file", "line_no"), lin
     return exploded.select(*keys, (F.col("pos") + 1).cast("int").alias("position"), "token")
 
 
+def with_tokens(lines: DataFrame, keep: Sequence[str], line_col: str = "line") -> DataFrame:
+    """Projects the token array once as ``_toks``; n-gram expressions then read that
+    column instead of re-running the tokenizer for every position of a line."""
+    return lines.select(*keep, tokenize(F.col(line_col)).alias("_toks"))
+
+
 def explode_ngrams(lines: DataFrame, n: int, keep: Sequence[str] = ("file",), line_col: str = "line",
                    with_position: bool = False) -> DataFrame:
     """One row per n-gram occurrence (column ``ngram``), optionally with its 1-based start."""
     check_order(n)
-    grams = ngrams(tokenize(F.col(line_col)), n)
+    tokenized = with_tokens(lines, keep, line_col)
+    grams = ngrams(F.col("_toks"), n)
     if with_position:
-        out = lines.select(*keep, F.posexplode(grams).alias("pos", "ngram"))
+        out = tokenized.select(*keep, F.posexplode(grams).alias("pos", "ngram"))
         return out.select(*keep, (F.col("pos") + 1).cast("int").alias("position"), "ngram")
-    return lines.select(*keep, F.explode(grams).alias("ngram"))
+    return tokenized.select(*keep, F.explode(grams).alias("ngram"))
 
 
 def ngram_count(occurrences: DataFrame) -> DataFrame:
@@ -81,9 +88,9 @@ def multi_order_index(lines: DataFrame, orders: Sequence[int], min_count: int,
     """The n-gram index for several orders at once: one explode and one aggregation
     keyed by ``(n, ngram)`` instead of one job per order."""
     orders = [check_order(n) for n in orders]
-    toks = tokenize(F.col(line_col))
+    toks = F.col("_toks")
     per_order = [F.transform(ngrams(toks, n), _tag_order(n)) for n in orders]
-    occ = lines.select(file_col, F.inline(F.flatten(F.array(*per_order))))
+    occ = with_tokens(lines, [file_col], line_col).select(file_col, F.inline(F.flatten(F.array(*per_order))))
     agg = occ.groupBy("n", "ngram").agg(F.count(F.lit(1)).alias("count"), sorted_set(file_col).alias("files"))
     return filter_min_count(agg, min_count).select(F.col("n").cast("int"), "ngram", "count", "files")
 
@@ -119,12 +126,12 @@ def closed_repeated_phrases(lines: DataFrame, min_n: int = 4, min_count: int = 3
     """
     check_order(min_n)
     shared_dir(lines.sparkSession)
-    toks = tokenize(F.col(line_col))
     weighted = (lines.groupBy(line_col).agg(F.count(F.lit(1)).alias("m"))
-                .where(F.size(toks) >= min_n)
+                .select("m", tokenize(F.col(line_col)).alias("_toks"))
+                .where(F.size("_toks") >= min_n)
                 .withColumn("lid", F.monotonically_increasing_id())
                 .checkpoint())
-    occ = weighted.select("lid", "m", F.inline(_grams_with_last(tokenize(F.col(line_col)), min_n)))
+    occ = weighted.select("lid", "m", F.inline(_grams_with_last(F.col("_toks"), min_n)))
     counts = occ.groupBy("gram").agg(F.sum("m").alias("c")).where(F.col("c") >= min_count)
     freq = occ.join(counts, "gram").checkpoint()
     results = []

@@ -79,7 +79,7 @@ def heavy_hitter_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_ngrams_per_file(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated number of distinct trigrams per file (HyperLogLog++, 1% standard error)."""
     lines = _lines(spark, tables_dir)
-    occ = lines.select("file", F.explode_outer(ngrams(tokenize(F.col("line")), 3)).alias("ngram"))
+    occ = ng.with_tokens(lines, ["file"]).select("file", F.explode_outer(ngrams(F.col("_toks"), 3)).alias("ngram"))
     return occ.groupBy("file").agg(F.approx_count_distinct("ngram", rsd).cast("long").alias("distinct_trigrams_estimate"))
 
 

@@ -67,3 +67,60 @@ def ingest_status(parsed: DataFrame) -> DataFrame:
               .when(F.col("path") == F.col("winner_path"), "indexed")
               .otherwise("superseded"))
     return joined.select("path", "id", status.alias("status"))
+
+
+# Predefined XML entities and numeric references decoded when salvaging text.
+_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&amp;", "&")]
+
+
+def _decode_declared(content: Column) -> Column:
+    """Bytes decoded by the XML declaration's encoding (UTF-8 unless it names Latin-1 or
+    ASCII), with a leading byte-order mark removed."""
+    head = F.decode(F.substring(content, 1, 200), "ISO-8859-1")
+    enc = F.upper(F.regexp_extract(head, r"""encoding\s*=\s*["']([A-Za-z0-9._-]+)["']""", 1))
+    latin = enc.isin("ISO-8859-1", "LATIN1", "LATIN-1", "ISO8859-1", "WINDOWS-1252", "CP1252")
+    text = (F.when(latin, F.decode(content, "ISO-8859-1"))
+            .when(enc.isin("US-ASCII", "ASCII"), F.decode(content, "US-ASCII"))
+            .otherwise(F.decode(content, "UTF-8")))
+    return F.regexp_replace(text, "^﻿", "")
+
+
+def _salvage_text(raw: Column) -> Column:
+    """Inline tags dropped, CRLF and CR normalized to LF, entities decoded."""
+    t = F.regexp_replace(raw, r"<[^>]*>?", "")
+    t = F.regexp_replace(t, r"\r\n?", "\n")
+    for ent, ch in _ENTITIES[:-1]:
+        t = F.replace(t, F.lit(ent), F.lit(ch))
+    t = F.replace(t, F.lit("&amp;"), F.lit("&"))
+    return t
+
+
+# Elements of the case layout; an unclosed element ends where the next one begins.
+_STRUCTURE = "name|AustLII|catchphrases|catchphrase|sentences|sentence|case"
+
+
+def _elements(text: Column, tag: str) -> Column:
+    """Texts of every ``tag`` element; one missing its end tag runs to the next layout
+    element (or the end of a truncated file). Inline markup inside is kept as text."""
+    pattern = rf"(?s)<{tag}(?:\s[^>]*)?>((?:(?!</{tag}>|</?(?:{_STRUCTURE})[\s>/]).)*)"
+    return F.transform(F.regexp_extract_all(text, F.lit(pattern), 1), _salvage_text)
+
+
+def salvage_case_fields(parsed_files: DataFrame) -> DataFrame:
+    """Best-effort fields of files that failed strict parsing (corrupt, non-empty).
+
+    Elements are found by pattern in the decoded text, so an unclosed tag or a missing
+    end of file loses only what is really missing: an element without its end tag runs to
+    the next element of the same kind or to the end of the text."""
+    text = _decode_declared(F.col("content"))
+    names = _elements(F.col("text"), "name")
+    urls = _elements(F.col("text"), "AustLII")
+    salvaged = parsed_files.where(F.length("content") > 0).withColumn("text", text).select(
+        "path", "id",
+        F.array_join(names, "").alias("name"),
+        F.array_join(urls, "").alias("austlii"),
+        _elements(F.col("text"), "catchphrase").alias("catchphrases"),
+        _elements(F.col("text"), "sentence").alias("sentences"))
+    return salvaged.withColumn(
+        "recovered", (F.col("name") != "") | (F.col("austlii") != "") | (F.size("catchphrases") > 0)
+        | (F.size("sentences") > 0))

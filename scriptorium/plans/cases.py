@@ -342,3 +342,53 @@ def postings_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     terms = docs.select("doc_id", F.explode(index_terms(F.col("text"))).alias("term"))
     return terms.groupBy("term", "doc_id").agg(F.count(F.lit(1)).alias("tf"))
+
+
+def train_entity_tagger(spark: SparkSession, tables_dir: str, model_dir: str):
+    """Fits the learned tagger on the stored replies, holding out ids ending in 0.
+
+    Saves the model to ``model_dir`` and its held-out quality to ``model_dir/quality``;
+    returns (model, quality)."""
+    from scriptorium.operators import tagger as tg
+    rows = tg.training_rows(flatten_annotations(spark, tables_dir)).withColumn(
+        "held_out", F.col("id").endswith("0")).checkpoint()
+    model = tg.fit_tagger(rows.where(~F.col("held_out")))
+    quality = tg.evaluate(tg.predict_buckets(model, rows.where(F.col("held_out"))))
+    model.write().overwrite().save(f"{model_dir}/model")
+    spark.createDataFrame([(quality.macro_f1, quality.false_entity_rate, *[quality.per_bucket_f1[b]
+                                                                          for b in tg.ENTITY_LABELS])],
+                          "macro_f1 double, false_entity_rate double, person_f1 double, location_f1 double, "
+                          "organization_f1 double").write.mode("overwrite").parquet(f"{model_dir}/quality")
+    return model, quality
+
+
+def learned_entity_tagger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buckets predicted by the learned tagger for every token of the cases the stored
+    tagger never saw (no usable reply)."""
+    from scriptorium.operators import tagger as tg
+    from scriptorium.session import new_run_dir
+    model, _ = train_entity_tagger(spark, tables_dir, new_run_dir(spark, "entity-tagger"))
+    seen = en.parse_annotations(read_table(spark, tables_dir, "tagger_output")).where(F.col("parseable")).select("id")
+    unseen = winning_documents(spark, tables_dir).join(seen, "id", "left_anti")
+    rows = tg.document_rows(unseen)
+    return tg.predict_buckets(model, rows).select("id", "field", F.col("position").cast("int"), "token", "bucket")
+
+
+def case_index_model_tagged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The case index with entities found by the learned tagger over catchphrases and
+    sentences of every winning document."""
+    from scriptorium.operators import tagger as tg
+    from scriptorium.session import new_run_dir
+    model, _ = train_entity_tagger(spark, tables_dir, new_run_dir(spark, "entity-tagger"))
+    winners = winning_documents(spark, tables_dir)
+    tagged = tg.predict_buckets(model, tg.document_rows(winners)).where(F.col("bucket") != "NONE")
+    docs = en.attach_entities(winners, en.entity_sets(tagged.select("id", "token", "bucket")))
+    return docs.select(*DOC_COLUMNS)
+
+
+def recover_corrupt_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name, URL, catchphrases and sentences salvaged from taken files that are not well
+    formed, instead of skipping them; ``recovered`` tells whether anything was found."""
+    files = cs.list_case_files(_files(spark, tables_dir)).where(F.col("taken"))
+    corrupt = files.withColumn("x", cs.parse_case_xml(F.col("content"))).where(F.col("x.corrupt"))
+    return cs.salvage_case_fields(corrupt.select("path", "id", "content"))

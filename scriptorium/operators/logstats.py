@@ -37,13 +37,35 @@ def invalid_reason(parsed: DataFrame) -> Column:
             .otherwise("bad_payload"))
 
 
+# Sizes are split as x = h * 2^31 + l (h < 2^32, l < 2^31) so that every moment sum
+# (of h*h, h*l and l*l, each below 2^64 per row) stays exact in decimal(38,0) for any
+# valid payload up to 2^63-1 bytes and up to 2^60 requests per key.
+LIMB_BITS = 31
+MOMENT_COLUMNS = ["requests", "total_bytes", "sq_hh", "sq_hl", "sq_ll", "min_bytes", "max_bytes"]
+MOMENTS_SCHEMA = ("requests long, total_bytes decimal(38,0), sq_hh decimal(38,0), sq_hl decimal(38,0), "
+                  "sq_ll decimal(38,0), min_bytes long, max_bytes long")
+
+
+def _dec(value: int) -> Column:
+    return F.lit(value).cast(EXACT)
+
+
+def floor_div(a: Column, n: Column) -> Column:
+    """floor(a / n) for n > 0, exact while the quotient has at most 32 digits."""
+    return ((a - F.pmod(a, n)) / n).cast(EXACT)
+
+
 def payload_moments(valid: DataFrame, keys: tuple[str, ...] = ("base_url",), value: str = "bytes") -> DataFrame:
-    """Exact mergeable moments per key: requests, total, sum of squares, min and max."""
-    x = F.col(value).cast(EXACT)
+    """Exact mergeable moments per key: requests, total, limb sums of squares, min, max."""
+    x = F.col(value)
+    h = F.shiftright(x, LIMB_BITS).cast(EXACT)
+    low = x.bitwiseAND(F.lit((1 << LIMB_BITS) - 1)).cast(EXACT)
     return valid.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("requests"),
-        F.sum(x).alias("total_bytes"),
-        F.sum(x * x).alias("sum_squares"),
+        F.sum(x.cast(EXACT)).alias("total_bytes"),
+        F.sum(h * h).alias("sq_hh"),
+        F.sum(h * low).alias("sq_hl"),
+        F.sum(low * low).alias("sq_ll"),
         F.min(value).alias("min_bytes"),
         F.max(value).alias("max_bytes"))
 
@@ -52,35 +74,55 @@ def merge_moments(moments: DataFrame, keys: tuple[str, ...] = ("base_url",)) ->
     """Combines several moment rows of the same key (from loads or micro-batches)."""
     return moments.groupBy(*keys).agg(
         F.sum("requests").alias("requests"),
-        F.sum("total_bytes").cast(EXACT).alias("total_bytes"),
-        F.sum("sum_squares").cast(EXACT).alias("sum_squares"),
+        *[F.sum(c).cast(EXACT).alias(c) for c in ("total_bytes", "sq_hh", "sq_hl", "sq_ll")],
         F.min("min_bytes").alias("min_bytes"),
         F.max("max_bytes").alias("max_bytes"))
 
 
 def truncated_mean(total: Column, requests: Column) -> Column:
     """floor(total / requests); the mean never exceeds the largest value, so it fits a long."""
-    return (total - F.pmod(total, requests.cast(EXACT))).cast(EXACT) / requests.cast(EXACT)
+    return floor_div(total.cast(EXACT), requests.cast(EXACT))
 
 
-def moments_to_stats(moments: DataFrame, keys: tuple[str, ...] = ("base_url",), with_requests: bool = False) -> DataFrame:
-    """min, max, truncated mean and the population variance about that truncated mean,
-    itself truncated, all exact.
+def sum_of_squares(sq_hh: Column, sq_hl: Column, sq_ll: Column) -> Column:
+    """The plain sum of squares, or null when it does not fit 38 digits."""
+    return F.try_add(F.try_add(F.try_multiply(sq_hh, _dec(1 << 2 * LIMB_BITS)),
+                               F.try_multiply(sq_hl, _dec(1 << LIMB_BITS + 1))), sq_ll)
 
-    With n requests, total s, sum of squares q, mean m = floor(s/n) and r = s - m*n,
-    the squared error about m is q - n*m^2 - 2*m*r, and the variance is its floor over n.
+
+def truncated_variance(n: Column, s: Column, sq_hh: Column, sq_hl: Column, sq_ll: Column) -> Column:
+    """floor(sum((x - m)^2) / n) about the truncated mean m = floor(s / n), exact.
+
+    With r = s - m*n the squared error is q - n*m^2 - 2*m*r. Writing q and m in limbs,
+    error = A*2^62 + B*2^32 + C with A, B, C below n*2^65; each of A and B is divided by n
+    with its remainder carried into C, so every intermediate fits decimal(38,0) and every
+    quotient is at most 2^65 (well inside the 32 integer digits decimal division keeps).
     """
+    b62, b32, b31 = _dec(1 << 2 * LIMB_BITS), _dec(1 << LIMB_BITS + 1), _dec(1 << LIMB_BITS)
+    m = floor_div(s, n)
+    r = (s - m * n).cast(EXACT)
+    mh = floor_div(m, b31)
+    ml = F.pmod(m, b31).cast(EXACT)
+    a = (sq_hh - n * mh * mh).cast(EXACT)
+    b = (sq_hl - n * mh * ml).cast(EXACT)
+    c = (sq_ll - n * ml * ml - _dec(2) * m * r).cast(EXACT)
+    qa, qb = floor_div(a, n), floor_div(b, n)
+    ra, rb = (a - qa * n).cast(EXACT), (b - qb * n).cast(EXACT)
+    t = floor_div((ra * b62 + rb * b32 + c).cast(EXACT), n)
+    return (qa * b62 + qb * b32 + t).cast(EXACT)
+
+
+def moments_to_stats(moments: DataFrame, keys: tuple[str, ...] = ("base_url",), with_requests: bool = False) -> DataFrame:
+    """min, max, truncated mean and the population variance about that truncated mean,
+    itself truncated, all exact."""
     n = F.col("requests").cast(EXACT)
     s = F.col("total_bytes").cast(EXACT)
-    q = F.col("sum_squares").cast(EXACT)
-    m = truncated_mean(s, F.col("requests")).cast(EXACT)
-    r = (s - m * n).cast(EXACT)
-    err = (q - n * m * m - F.lit(2).cast(EXACT) * m * r).cast(EXACT)
-    variance = ((err - F.pmod(err, n)) / n).cast(EXACT)
+    variance = truncated_variance(n, s, F.col("sq_hh").cast(EXACT), F.col("sq_hl").cast(EXACT),
+                                  F.col("sq_ll").cast(EXACT))
     cols = [*keys]
     if with_requests:
         cols.append(F.col("requests"))
-    cols += [F.col("min_bytes"), F.col("max_bytes"), m.cast("long").alias("mean_bytes"),
+    cols += [F.col("min_bytes"), F.col("max_bytes"), truncated_mean(s, n).cast("long").alias("mean_bytes"),
              variance.alias("variance_bytes")]
     return moments.select(*cols)
 

@@ -83,8 +83,7 @@ def load_payload_stats(spark: SparkSession, tables_dir: str, state_dir: str, sto
     days = _days(log, "received_day")
 
     def initial() -> DataFrame:
-        return spark.createDataFrame([], "base_url string, requests long, total_bytes decimal(38,0), "
-                                         "sum_squares decimal(38,0), min_bytes long, max_bytes long")
+        return spark.createDataFrame([], "base_url string, " + ls.MOMENTS_SCHEMA)
 
     def step(state: DataFrame, day: str) -> DataFrame:
         start = F.lit(day).cast("timestamp")

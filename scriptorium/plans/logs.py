@@ -173,20 +173,23 @@ def payload_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payload_outliers(spark: SparkSession, tables_dir: str, min_lines: int = 30) -> DataFrame:
     """Valid requests more than three population standard deviations above their URL's mean.
 
-    Decided on integers: with d = n*x - s, a line is an outlier when d > 0 and
-    d^2 > 9*(n*q - s^2). Exact decimals are used while they fit 38 digits; beyond that
-    the comparison falls back to doubles.
+    Decided on integers: with n lines, total s, sum of squares q and d = n*x - s, a line is
+    an outlier when d > 0 and d^2 > 9*(n*q - s^2). Exact decimals are used while these fit
+    38 digits (always, for sizes and counts of realistic logs); beyond that the comparison
+    falls back to doubles. Mean and deviation are reported as doubles.
     """
     valid = _valid(spark, tables_dir)
     m = ls.payload_moments(valid).where(F.col("requests") >= min_lines)
     n = F.col("requests").cast(ls.EXACT)
     s = F.col("total_bytes")
-    q = F.col("sum_squares")
+    q = ls.sum_of_squares(F.col("sq_hh"), F.col("sq_hl"), F.col("sq_ll"))
+    q_double = (F.col("sq_hh").cast("double") * float(1 << 62) + F.col("sq_hl").cast("double") * float(1 << 32)
+                + F.col("sq_ll").cast("double"))
+    mean = s.cast("double") / n.cast("double")
     stats = m.select("base_url", F.col("requests").alias("n"), s.alias("s"),
                      F.try_subtract(F.try_multiply(n, q), F.try_multiply(s, s)).alias("spread"),
-                     (s.cast("double") / n.cast("double")).alias("url_mean"),
-                     F.sqrt(F.greatest(F.lit(0.0), q.cast("double") / n.cast("double")
-                                       - F.pow(s.cast("double") / n.cast("double"), 2))).alias("url_stddev"))
+                     mean.alias("url_mean"),
+                     F.sqrt(F.greatest(F.lit(0.0), q_double / n.cast("double") - mean * mean)).alias("url_stddev"))
     joined = valid.select("line_id", "base_url", "bytes").join(stats, "base_url")
     d = F.try_subtract(F.try_multiply(F.col("n").cast(ls.EXACT), F.col("bytes").cast(ls.EXACT)), F.col("s"))
     d2 = F.try_multiply(d, d)

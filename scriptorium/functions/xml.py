@@ -66,11 +66,15 @@ def parse_case_document(content: bytes | None) -> dict:
     }
 
 
-@F.pandas_udf(CASE_XML)
 def _parse_batch(content: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([parse_case_document(c) for c in content], columns=CASE_XML.fieldNames())
 
 
+# Declared non-deterministic only so the optimizer never copies the call (for example
+# into a filter pushed below an exchange): each file is parsed exactly once per plan.
+_parse_udf = F.pandas_udf(_parse_batch, CASE_XML).asNondeterministic()
+
+
 def parse_case_xml(content: Column) -> Column:
     """Parsed fields of a case file's bytes as a struct (see ``CASE_XML``)."""
-    return _parse_batch(content)
+    return _parse_udf(content)

@@ -72,6 +72,48 @@ def entity_sets(tagged: DataFrame, key: str = "id") -> DataFrame:
         for b in BUCKETS])
 
 
+# Gazetteers up to this many (token, bucket) pairs are matched as literal arrays inside
+# each row; larger ones go through a join.
+LOOKUP_MAX_PAIRS = 200_000
+
+
+def gazetteer_lookup(entities: DataFrame, max_pairs: int = LOOKUP_MAX_PAIRS) -> dict[str, list[str]] | None:
+    """Tokens per bucket when the gazetteer has at most ``max_pairs`` pairs (checked with a
+    bounded count before anything is collected), else None."""
+    if entities.limit(max_pairs + 1).count() > max_pairs:
+        return None
+    out = {b: [] for b in BUCKETS}
+    for row in entities.select("token", "bucket").collect():
+        out[row["bucket"]].append(row["token"])
+    return out
+
+
+def _string_array(values: list[str]) -> Column:
+    return F.lit(sorted(values)) if values else empty_strings()
+
+
+def entity_sets_by_lookup(docs: DataFrame, lookup: dict[str, list[str]],
+                          fields: Sequence[str] = TAGGED_FIELDS) -> DataFrame:
+    """Adds the three entity arrays row by row: the distinct letter/digit runs of the
+    tagged fields intersected with each bucket's token list. No shuffle and no join."""
+    runs = F.array_distinct(F.flatten(F.array(*[word_runs(F.coalesce(F.col(f), F.lit(""))) for f in fields])))
+    tokens = "_entity_runs"
+    with_runs = docs.withColumn(tokens, runs)
+    out = with_runs.select(*docs.columns, *[
+        F.array_sort(F.array_intersect(F.col(tokens), _string_array(lookup[b]))).alias(ENTITY_COLUMNS[b])
+        for b in BUCKETS])
+    return out
+
+
+def tag_documents(docs: DataFrame, entities: DataFrame, fields: Sequence[str] = TAGGED_FIELDS) -> DataFrame:
+    """Documents with their gazetteer entity arrays: literal lookup inside each row for
+    a gazetteer of checked size, otherwise token explode, join and regroup by id."""
+    lookup = gazetteer_lookup(entities)
+    if lookup is not None:
+        return entity_sets_by_lookup(docs, lookup, fields)
+    return attach_entities(docs, entity_sets(tag_with_gazetteer(docs, entities, fields)))
+
+
 def attach_entities(docs: DataFrame, sets: DataFrame, key: str = "id") -> DataFrame:
     """Adds the three entity arrays to every document (empty when it has none)."""
     cols = list(ENTITY_COLUMNS.values())

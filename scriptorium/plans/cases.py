@@ -22,7 +22,7 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _entities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return en.gazetteer_entities(read_table(spark, tables_dir, "gazetteer"))
+    return en.gazetteer_entities(read_table(spark, tables_dir, "gazetteer", balance=False))
 
 
 def parsed_case_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,9 +31,7 @@ def parsed_case_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def index_documents(cleaned_winners: DataFrame, entities: DataFrame) -> DataFrame:
     """Winning cleaned documents tagged by gazetteer lookup: the eight index fields."""
-    tagged = en.tag_with_gazetteer(cleaned_winners, entities)
-    docs = en.attach_entities(cleaned_winners, en.entity_sets(tagged))
-    return docs.select(*DOC_COLUMNS)
+    return en.tag_documents(cleaned_winners, entities).select(*DOC_COLUMNS)
 
 
 def documents_from_files(files: DataFrame, entities: DataFrame) -> DataFrame:

@@ -183,3 +183,14 @@ def test_entity_cooccurrence_counts_documents(spark, sf001):
     expected = {k: v for k, v in pairs.items() if v >= 3}
     got = {(r["person"], r["organization"]): r["documents"] for r in cases.entity_cooccurrence(spark, sf001).collect()}
     assert got == expected
+
+
+def test_lookup_and_join_tagging_agree(spark, sf001):
+    winners = cases.winning_documents(spark, sf001)
+    entities = cases.gazetteer_entities(spark, sf001)
+    lookup = en.entity_sets_by_lookup(winners, en.gazetteer_lookup(entities)).select("id", "person", "location",
+                                                                                      "organization")
+    joined = en.attach_entities(winners, en.entity_sets(en.tag_with_gazetteer(winners, entities))).select(
+        "id", "person", "location", "organization")
+    assert sorted(map(tuple, lookup.collect())) == sorted(map(tuple, joined.collect()))
+    assert en.gazetteer_lookup(entities, max_pairs=10) is None

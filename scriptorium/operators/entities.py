@@ -105,10 +105,17 @@ def entity_sets_by_lookup(docs: DataFrame, lookup: dict[str, list[str]],
     return out
 
 
-def tag_documents(docs: DataFrame, entities: DataFrame, fields: Sequence[str] = TAGGED_FIELDS) -> DataFrame:
+_UNCHECKED = object()
+
+
+def tag_documents(docs: DataFrame, entities: DataFrame, fields: Sequence[str] = TAGGED_FIELDS,
+                  lookup=_UNCHECKED) -> DataFrame:
     """Documents with their gazetteer entity arrays: literal lookup inside each row for
-    a gazetteer of checked size, otherwise token explode, join and regroup by id."""
-    lookup = gazetteer_lookup(entities)
+    a gazetteer of checked size, otherwise token explode, join and regroup by id.
+
+    ``lookup`` may pass the result of ``gazetteer_lookup`` computed once for many batches."""
+    if lookup is _UNCHECKED:
+        lookup = gazetteer_lookup(entities)
     if lookup is not None:
         return entity_sets_by_lookup(docs, lookup, fields)
     return attach_entities(docs, entity_sets(tag_with_gazetteer(docs, entities, fields)))

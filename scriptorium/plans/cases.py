@@ -29,9 +29,12 @@ def parsed_case_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cs.extract_case_fields(_files(spark, tables_dir))
 
 
-def index_documents(cleaned_winners: DataFrame, entities: DataFrame) -> DataFrame:
-    """Winning cleaned documents tagged by gazetteer lookup: the eight index fields."""
-    return en.tag_documents(cleaned_winners, entities).select(*DOC_COLUMNS)
+def index_documents(cleaned_winners: DataFrame, entities: DataFrame, lookup=None) -> DataFrame:
+    """Winning cleaned documents tagged by gazetteer lookup: the eight index fields.
+    ``lookup`` reuses a gazetteer lookup already checked and collected."""
+    if lookup is None:
+        return en.tag_documents(cleaned_winners, entities).select(*DOC_COLUMNS)
+    return en.tag_documents(cleaned_winners, entities, lookup=lookup).select(*DOC_COLUMNS)
 
 
 def documents_from_files(files: DataFrame, entities: DataFrame) -> DataFrame:

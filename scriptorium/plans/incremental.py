@@ -79,7 +79,7 @@ def _days(df: DataFrame, column: str) -> list[str]:
 def load_payload_stats(spark: SparkSession, tables_dir: str, state_dir: str, stop_after: int | None = None) -> DataFrame:
     """Loads the request log one UTC arrival day at a time into exact per-URL moments and
     returns the statistics after the last loaded day."""
-    log = read_table(spark, tables_dir, "request_log").withColumn("received_day", F.to_date("received_at"))
+    log = read_table(spark, tables_dir, "request_log", balance=False).withColumn("received_day", F.to_date("received_at"))
     days = _days(log, "received_day")
 
     def initial() -> DataFrame:
@@ -109,9 +109,10 @@ def load_case_index(spark: SparkSession, tables_dir: str, state_dir: str, stop_a
 
     Each day's taken, non-corrupt files become documents by the index rules (greatest path
     wins within the day) and replace stored documents with the same id."""
-    files = read_table(spark, tables_dir, "case_files")
-    entities = en.gazetteer_entities(read_table(spark, tables_dir, "gazetteer"))
+    files = read_table(spark, tables_dir, "case_files", balance=False)
+    entities = en.gazetteer_entities(read_table(spark, tables_dir, "gazetteer", balance=False))
     days = _days(files, "batch_day")
+    lookup = en.gazetteer_lookup(entities)
 
     def initial() -> DataFrame:
         stored = read_table(spark, tables_dir, "indexed_cases").select(*ix.INDEX_FIELDS)
@@ -121,12 +122,8 @@ def load_case_index(spark: SparkSession, tables_dir: str, state_dir: str, stop_a
         from scriptorium.plans.cases import index_documents
         batch = files.where(F.col("batch_day") == F.lit(day).cast("date"))
         winners = cs.latest_versions(cs.clean_case_fields(cs.extract_case_fields(batch)))
-        docs = index_documents(winners, entities)
-        merged = ix.upsert_documents(state.select(*ix.INDEX_FIELDS), docs)
-        days_of = state.select(F.col("id").alias("s_id"), F.col("last_batch_day").alias("s_day"))
-        merged = merged.join(days_of, merged["id"] == days_of["s_id"], "left")
-        last = F.when(F.col("origin") == "kept", F.col("s_day")).otherwise(F.lit(day).cast("date"))
-        return merged.select(*ix.INDEX_FIELDS, last.alias("last_batch_day"))
+        docs = index_documents(winners, entities, lookup).withColumn("last_batch_day", F.lit(day).cast("date"))
+        return ix.upsert_documents(state, docs, fields=_INDEX_STATE).select(*_INDEX_STATE)
 
     return apply_batches(spark, state_dir, days, initial, step, stop_after).select(*_INDEX_STATE)
 

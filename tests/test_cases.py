@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 import duckdb
 import pytest
@@ -194,3 +195,72 @@ def test_lookup_and_join_tagging_agree(spark, sf001):
         "id", "person", "location", "organization")
     assert sorted(map(tuple, lookup.collect())) == sorted(map(tuple, joined.collect()))
     assert en.gazetteer_lookup(entities, max_pairs=10) is None
+
+
+def _tables(folder):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    rows = duckdb.sql(f"select path, batch_day, content from '{tables}/case_files.parquet'").fetchall()
+    gaz = duckdb.sql(f"select token, label from '{tables}/gazetteer.parquet'").fetchall()
+    return tables, rows, gaz
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_xml_jobs_match_plain_python(spark, folder):
+    tables, rows, gaz = _tables(folder)
+    report = {r["path"]: (r["id"], r["status"]) for r in cases.ingest_report(spark, tables).collect()}
+    assert report == ref.ingest_report(rows)
+    comp = {r["batch_day"]: list(r)[1:] for r in cases.case_field_completeness(spark, tables).collect()}
+    assert comp == ref.completeness(rows)
+    freq = {r["catchphrase"]: (r["documents"], r["occurrences"])
+            for r in cases.catchphrase_frequency(spark, tables).collect()}
+    assert freq == ref.catchphrase_frequency(rows)
+    phrases = {r["ngram"]: (r["count"], r["ids"]) for r in cases.case_phrase_index(spark, tables).collect()}
+    assert phrases == ref.phrase_index(rows)
+    tagged = {tuple(r) for r in cases.tag_entities_gazetteer(spark, tables).collect()}
+    assert tagged == ref.tagged_tokens(rows, gaz)
+    extracted = {r["path"]: r for r in cases.extract_case_fields(spark, tables).collect()}
+    cleaned = {r["path"]: r for r in cases.clean_case_documents(spark, tables).collect()}
+    for path, _day, content, doc_id in ref.taken(rows):
+        raw = ref.parse(content)
+        got = extracted[path]
+        assert got["id"] == doc_id and got["corrupt"] == (raw is None)
+        if raw is None:
+            assert got["name"] is None and path not in cleaned
+            continue
+        assert (got["name"], got["austlii"], got["catchphrases"], got["sentences"]) == \
+            (raw["name"], raw["austlii"], raw["catchphrases"], raw["sentences"])
+        c = ref.clean(raw)
+        assert (cleaned[path]["austlii"], cleaned[path]["catchphrases"], cleaned[path]["sentences"]) == \
+            (c["austlii"], c["catchphrases"], c["sentences"])
+
+
+def test_json_escaping_matches_standard_encoder(spark):
+    cols = ", ".join(f"{f} string" if f not in ix.ENTITY_FIELDS else f"{f} array<string>" for f in ix.INDEX_FIELDS)
+    odd_name = 'Q "x" \\ y/z é   ' + "".join(chr(c) for c in range(32)) + "\x7f"
+    docs = spark.createDataFrame([("c1", "http://u", odd_name, "a ", "b", ["P", "Q"], [], ["O\"rg"])], cols)
+    got = ix.documents_to_json(docs).first()["json"]
+    expected = json.dumps({"id": "c1", "austlii": "http://u", "name": odd_name, "catchphrases": "a ",
+                           "sentences": "b", "person": "[P,Q]", "location": "[]", "organization": '[O"rg]'},
+                          ensure_ascii=False, separators=(",", ":"))
+    def lower_hex(text):
+        return re.sub(r"\\u00[0-9A-Fa-f]{2}", lambda m: m.group(0).lower(), text)
+    assert lower_hex(got) == lower_hex(expected)
+    assert json.loads(got)["name"] == odd_name
+
+
+def test_salvage_of_broken_files(spark):
+    # Made-up broken case files: an unclosed name, a file cut off inside a sentence.
+    unclosed = b"<case>\n<name>Smith v Jones\n<AustLII>http://x/1</AustLII>\n<sentences><sentence>A b.</sentence></sentences></case>"
+    cut = (b'<?xml version="1.0" encoding="ISO-8859-1"?><case><name>Soci\xe9t\xe9</name><catchphrases>'
+           b"<catchphrase>one &amp; <i>two</i></catchphrase></catchphrases><sentences><sentence>First.</sentence>"
+           b"<sentence>Sec")
+    files = _files(spark, [("/d/a.xml", "2026-02-02", unclosed), ("/d/b.xml", "2026-02-02", cut),
+                           ("/d/c.xml", "2026-02-02", b"")])
+    folder = __import__("tempfile").mkdtemp(prefix="salvage-")
+    files.write.parquet(f"{folder}/case_files.parquet")
+    got = {r["id"]: r for r in cases.recover_corrupt_cases(spark, folder).collect()}
+    assert set(got) == {"a", "b"}
+    assert got["a"]["name"] == "Smith v Jones\n" and got["a"]["austlii"] == "http://x/1"
+    assert got["a"]["sentences"] == ["A b."]
+    assert got["b"]["name"] == "Société" and got["b"]["catchphrases"] == ["one & two"]
+    assert got["b"]["sentences"] == ["First.", "Sec"] and got["b"]["recovered"]

@@ -57,8 +57,10 @@ def latest_versions(versions: DataFrame, order: tuple[str, ...] = ("batch_day",
 
 def ingest_status(parsed: DataFrame) -> DataFrame:
     """Outcome per taken file: 'corrupt', 'indexed' (the winning version of its id) or
-    'superseded'. Only keys travel through the shuffle, never document text."""
-    keys = parsed.select("path", "id", "batch_day", "corrupt")
+    'superseded'. Only keys travel through the shuffle, never document text; they are
+    checkpointed once because both the winners and the join read them, and parsing
+    must not run twice."""
+    keys = parsed.select("path", "id", "batch_day", "corrupt").checkpoint()
     winners = (keys.where(~F.col("corrupt")).groupBy("id")
                .agg(F.max(F.struct("batch_day", "path")).alias("w"))
                .select("id", F.col("w.path").alias("winner_path")))

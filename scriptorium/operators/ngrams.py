@@ -148,7 +148,7 @@ def closed_repeated_phrases(lines: DataFrame, min_n: int = 4, min_count: int = 3
         level = freq.select("gram", "c").distinct()
         closed = level.join(not_closed, "gram", "left_anti").select(
             F.col("gram").alias("ngram"), F.lit(n).cast("int").alias("n"), F.col("c").alias("count"))
-        results.append(closed.checkpoint())
+        results.append(closed)
         n += 1
         if nxt.isEmpty():
             break

@@ -174,8 +174,10 @@ def gazetteer_from_annotations(spark: SparkSession, tables_dir: str, min_occurre
 
 
 def tagger_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per tagged field: documents, annotated documents and unusable, repeated and orphan replies."""
-    docs = winning_documents(spark, tables_dir).select("id")
+    """Per tagged field: documents, annotated documents and unusable, repeated and orphan replies.
+
+    The winning ids are checkpointed once, since three counts read them."""
+    docs = winning_documents(spark, tables_dir).select("id").checkpoint()
     raw = read_table(spark, tables_dir, "tagger_output")
     flags = en.parse_annotations(raw).select("id", "field", "parseable")
     fields = spark.createDataFrame([(f,) for f in en.TAGGED_FIELDS], "field string")
@@ -244,14 +246,20 @@ def term_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ix.term_document_frequency(build_inverted_index(spark, tables_dir))
 
 
+def stored_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The postings built once and checkpointed, as a stored index is: searches read them
+    several times without parsing the case files again."""
+    return build_inverted_index(spark, tables_dir).checkpoint()
+
+
 def case_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hit count and first page of ids for every stored field search."""
-    return ix.search_index(build_inverted_index(spark, tables_dir), read_table(spark, tables_dir, "search_requests"))
+    return ix.search_index(stored_postings(spark, tables_dir), read_table(spark, tables_dir, "search_requests"))
 
 
 def case_search_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best ten documents per field search, ranked by BM25."""
-    return ix.ranked_search(build_inverted_index(spark, tables_dir), read_table(spark, tables_dir, "search_requests"))
+    return ix.ranked_search(stored_postings(spark, tables_dir), read_table(spark, tables_dir, "search_requests"))
 
 
 def _entity_rows(docs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from scriptorium.functions.text import split_lines
 from scriptorium.operators import cases as cs
 from scriptorium.operators import entities as en
 from scriptorium.operators import index as ix
-from scriptorium.sources.files import _require_path
+from scriptorium.sources.files import _require_path, scan_xml_files
 from scriptorium.sources.sinks import write_json_lines
 from scriptorium.sources.tables import read_table, table_path
 
@@ -59,24 +59,37 @@ def run_case_index(spark: SparkSession, files_dir: str, gazetteer: DataFrame, ou
 
     Fails before any write when the input is missing. Parses every taken file once
     (the parsed versions are written first and read back, so the XML is not parsed
-    again), then replaces ``documents`` (fixed eight-field schema), writes
-    ``postings`` partitioned by field, the per-file ``ingest_report`` and the list of
-    ``corrupt`` files. Returns the written paths.
+    again), then writes ``documents`` (fixed eight-field schema), ``postings``
+    partitioned by field, the per-file ``ingest_report`` and the list of ``corrupt``
+    files. Refuses an ``out_dir`` that already holds any of them. Returns the written
+    paths.
     """
     _require_path(spark, table_path(files_dir, "case_files"))
-    files = read_table(spark, files_dir, "case_files")
+    return index_case_files(spark, read_table(spark, files_dir, "case_files"), gazetteer, out_dir)
+
+
+def run_case_index_from_folder(spark: SparkSession, xml_dir: str, gazetteer: DataFrame, out_dir: str) -> dict[str, str]:
+    """The same build from a plain folder of files, read whole. A file's batch day is
+    the date it was last modified, so a newer copy of an id wins over an older one."""
+    files = scan_xml_files(spark, xml_dir).select(
+        "path", F.to_date("modified_at").alias("batch_day"), "modified_at", "length", "content")
+    return index_case_files(spark, files, gazetteer, out_dir)
+
+
+def index_case_files(spark: SparkSession, files: DataFrame, gazetteer: DataFrame, out_dir: str) -> dict[str, str]:
+    """Writes the index outputs of ``run_case_index`` for rows shaped like ``case_files``."""
+    from scriptorium.schemas import CASE_DOCUMENT
     paths = {name: f"{out_dir}/{name}" for name in ("parsed", "documents", "postings", "ingest_report", "corrupt")}
-    cs.extract_case_fields(files).write.mode("overwrite").parquet(paths["parsed"])
+    cs.extract_case_fields(files).write.mode("errorifexists").parquet(paths["parsed"])
     parsed = spark.read.parquet(paths["parsed"])
     winners = cs.latest_versions(cs.clean_case_fields(parsed))
     docs = index_documents(winners, en.gazetteer_entities(gazetteer))
-    from scriptorium.schemas import CASE_DOCUMENT
-    docs.to(CASE_DOCUMENT).write.mode("overwrite").parquet(paths["documents"])
+    docs.to(CASE_DOCUMENT).write.mode("errorifexists").parquet(paths["documents"])
     stored = spark.read.parquet(paths["documents"])
-    ix.build_inverted_index(stored).write.mode("overwrite").partitionBy("field").parquet(paths["postings"])
+    ix.build_inverted_index(stored).write.mode("errorifexists").partitionBy("field").parquet(paths["postings"])
     report = cs.ingest_status(parsed)
-    report.write.mode("overwrite").parquet(paths["ingest_report"])
-    report.where(F.col("status") == "corrupt").select("path", "id").write.mode("overwrite").parquet(paths["corrupt"])
+    report.write.mode("errorifexists").parquet(paths["ingest_report"])
+    report.where(F.col("status") == "corrupt").select("path", "id").write.mode("errorifexists").parquet(paths["corrupt"])
     return paths
 
 
@@ -363,11 +376,11 @@ def train_entity_tagger(spark: SparkSession, tables_dir: str, model_dir: str):
         "held_out", F.col("id").endswith("0")).checkpoint()
     model = tg.fit_tagger(rows.where(~F.col("held_out")))
     quality = tg.evaluate(tg.predict_buckets(model, rows.where(F.col("held_out"))))
-    model.write().overwrite().save(f"{model_dir}/model")
+    model.write().save(f"{model_dir}/model")
     spark.createDataFrame([(quality.macro_f1, quality.false_entity_rate, *[quality.per_bucket_f1[b]
                                                                           for b in tg.ENTITY_LABELS])],
                           "macro_f1 double, false_entity_rate double, person_f1 double, location_f1 double, "
-                          "organization_f1 double").write.mode("overwrite").parquet(f"{model_dir}/quality")
+                          "organization_f1 double").write.mode("errorifexists").parquet(f"{model_dir}/quality")
     return model, quality
 
 

@@ -9,6 +9,7 @@ from scriptorium.functions.text import ngrams, split_lines, tokenize
 from scriptorium.operators import ngrams as ng
 from scriptorium.operators.sketches import heavy_hitters
 from scriptorium.sources.sinks import write_ngram_tsv
+from scriptorium.sources.files import scan_text_lines
 from scriptorium.sources.tables import read_table
 
 
@@ -34,6 +35,16 @@ def write_ngram_index(spark: SparkSession, tables_dir: str, out_dir: str, n: int
     return index
 
 
+def write_ngram_index_from_folder(spark: SparkSession, text_dir: str, out_dir: str, n: int = 5,
+                                  min_count: int = 2) -> DataFrame:
+    """The same index over a folder of plain-text files, each file one source named by
+    its base name. A missing folder or a bad order fails before anything is written."""
+    ng.check_order(n)
+    index = ng.ngram_index(scan_text_lines(spark, text_dir), n, min_count)
+    write_ngram_tsv(index, out_dir)
+    return index
+
+
 def line_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every token occurrence with its 1-based position in its line."""
     return ng.line_tokens(_lines(spark, tables_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scriptorium.operators import logstats as ls
+from scriptorium.sources.files import scan_delimited_log
 from scriptorium.sources.sinks import write_stats_text
 from scriptorium.sources.tables import read_table
 
@@ -33,11 +34,22 @@ def write_payload_stats(spark: SparkSession, tables_dir: str, out_dir: str, quar
     """Writes the statistics as sorted ``(url,minB,maxB,meanB,varianceB)`` lines and the
     invalid lines, with their reason, as Parquet to a quarantine folder. Existing
     output folders are refused."""
-    parsed = parsed_log(spark, tables_dir)
+    return _write_stats(parsed_log(spark, tables_dir), ("line_id", "shard"), out_dir, quarantine_dir)
+
+
+def write_payload_stats_from_folder(spark: SparkSession, log_dir: str, out_dir: str,
+                                    quarantine_dir: str) -> DataFrame:
+    """The same output from a folder of raw comma-separated log files; quarantined lines
+    carry the name of the file they came from."""
+    parsed = ls.parse_log_lines(scan_delimited_log(spark, log_dir), keep=("file",))
+    return _write_stats(parsed, ("file",), out_dir, quarantine_dir)
+
+
+def _write_stats(parsed: DataFrame, origin: tuple[str, ...], out_dir: str, quarantine_dir: str) -> DataFrame:
     stats = ls.payload_stats(parsed)
     invalid = parsed.withColumn("reason", ls.invalid_reason(parsed)).where(~F.col("valid"))
     write_stats_text(stats, out_dir)
-    invalid.select("line_id", "shard", "line", "reason").write.mode("errorifexists").parquet(quarantine_dir)
+    invalid.select(*origin, "line", "reason").write.mode("errorifexists").parquet(quarantine_dir)
     return stats
 
 

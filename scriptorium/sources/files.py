@@ -17,21 +17,22 @@ def _require_path(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"input folder does not exist: {path}")
 
 
-def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of every text file in a folder as ``file, line``.
+def _file_name():
+    """The base name of the file a row was read from, decoded from the URL-encoded
+    metadata name ('+' is not an escape there, so it is protected before decoding)."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
-    ``file`` is the base name, decoded from the URL-encoded metadata name ('+' is
-    not an escape there, so it is protected before decoding).
-    """
+
+def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of every text file in a folder as ``file, line`` (``file`` is the base name)."""
     _require_path(spark, path)
-    raw = spark.read.text(path).select(F.col("_metadata.file_name").alias("encoded"), F.col("value").alias("line"))
-    return raw.select(F.url_decode(F.replace(F.col("encoded"), F.lit("+"), F.lit("%2B"))).alias("file"), "line")
+    return spark.read.text(path).select(_file_name().alias("file"), F.col("value").alias("line"))
 
 
 def scan_delimited_log(spark: SparkSession, path: str) -> DataFrame:
-    """Raw lines of comma-separated log files as ``line``; no header, no quoting."""
+    """Raw lines of comma-separated log files as ``file, line``; no header, no quoting."""
     _require_path(spark, path)
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    return spark.read.text(path).select(_file_name().alias("file"), F.col("value").alias("line"))
 
 
 def scan_xml_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 
 import duckdb
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from scriptorium.functions.xml import parse_case_document
@@ -168,6 +169,9 @@ def test_run_case_index_writes_outputs(spark, sf001, scratch):
     assert stored.columns == ix.INDEX_FIELDS
     assert stored.count() == cases.case_index(spark, sf001).count()
     assert os.path.isdir(os.path.join(paths["postings"].replace("file:", ""), "field=person"))
+    with pytest.raises(AnalysisException):
+        cases.run_case_index(spark, sf001, spark.read.parquet(f"{sf001}/gazetteer.parquet"), f"{scratch}/idx")
+    assert spark.read.parquet(paths["documents"]).count() == stored.count()
     with pytest.raises(FileNotFoundError):
         cases.run_case_index(spark, f"{scratch}/missing", spark.read.parquet(f"{sf001}/gazetteer.parquet"),
                              f"{scratch}/idx2")

@@ -93,6 +93,27 @@ def index_case_files(spark: SparkSession, files: DataFrame, gazetteer: DataFrame
     return paths
 
 
+def replace_index(spark: SparkSession, docs: DataFrame, store_dir: str) -> str:
+    """Makes ``docs`` the whole content of the document store at ``store_dir``.
+
+    The documents are written with the fixed eight-field schema as a new version
+    folder, then a commit record names it; readers of the store see only the latest
+    committed version. Earlier versions are left in place, never deleted. Returns the
+    new version's path."""
+    from scriptorium.schemas import CASE_DOCUMENT
+    from scriptorium.streaming.tables import commit_version, commits
+    done = commits(spark, store_dir)
+    commit_version(spark, store_dir, done[-1][0] + 1 if done else 0, docs.to(CASE_DOCUMENT))
+    return commits(spark, store_dir)[-1][1]
+
+
+def read_index(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The current documents of a store written by ``replace_index`` (empty if none)."""
+    from scriptorium.schemas import CASE_DOCUMENT
+    from scriptorium.streaming.tables import current
+    return current(spark, store_dir, CASE_DOCUMENT)
+
+
 def case_file_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every file of the drop folders: its name, whether it is taken as case XML, its id."""
     return cs.list_case_files(_files(spark, tables_dir)).select("path", "batch_day", "file_name", "taken", "id")

@@ -117,3 +117,18 @@ def test_folder_and_table_indexes_agree(spark):
     a = ng.ngram_index(table, 3, 1)
     b = ng.ngram_index(scan_text_lines(spark, folder), 3, 1)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_replace_index_swaps_whole_store_without_deleting(spark, scratch):
+    store = f"{scratch}/store"
+    assert cases.read_index(spark, store).count() == 0
+    first = spark.createDataFrame([("a", "u", "n", "c", "s", ["P"], [], ["O"]), ("b", "", "", "", "", [], [], [])],
+                                  "id string, austlii string, name string, catchphrases string, sentences string, "
+                                  "person array<string>, location array<string>, organization array<string>")
+    v1 = cases.replace_index(spark, first, store)
+    second = first.where(F.col("id") == "b").select(*reversed(first.columns))
+    v2 = cases.replace_index(spark, second, store)
+    now = cases.read_index(spark, store)
+    assert v1 != v2 and os.path.isdir(v1.replace("file:", ""))
+    assert now.columns == ["id", "austlii", "name", "catchphrases", "sentences", "person", "location", "organization"]
+    assert [r["id"] for r in now.collect()] == ["b"]

@@ -88,20 +88,29 @@ def gazetteer_lookup(entities: DataFrame, max_pairs: int = LOOKUP_MAX_PAIRS) ->
     return out
 
 
-def _string_array(values: list[str]) -> Column:
-    return F.lit(sorted(values)) if values else empty_strings()
+def _sql_string(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _members_of(array_col: str, values: list[str]) -> Column:
+    """Elements of ``array_col`` found in ``values``. The list is one ``IN`` predicate,
+    which the optimizer turns into a hash set built once per task, so each row costs
+    time in its own length, not the list's; it is passed as one SQL string because
+    building literals one by one from Python is far slower for long lists."""
+    if not values:
+        return empty_strings()
+    return F.expr(f"filter(`{array_col}`, t -> t IN ({','.join(map(_sql_string, sorted(values)))}))")
 
 
 def entity_sets_by_lookup(docs: DataFrame, lookup: dict[str, list[str]],
                           fields: Sequence[str] = TAGGED_FIELDS) -> DataFrame:
     """Adds the three entity arrays row by row: the distinct letter/digit runs of the
-    tagged fields intersected with each bucket's token list. No shuffle and no join."""
+    tagged fields that are in each bucket's token list. No shuffle and no join."""
     runs = F.array_distinct(F.flatten(F.array(*[word_runs(F.coalesce(F.col(f), F.lit(""))) for f in fields])))
     tokens = "_entity_runs"
     with_runs = docs.withColumn(tokens, runs)
     out = with_runs.select(*docs.columns, *[
-        F.array_sort(F.array_intersect(F.col(tokens), _string_array(lookup[b]))).alias(ENTITY_COLUMNS[b])
-        for b in BUCKETS])
+        F.array_sort(_members_of(tokens, lookup[b])).alias(ENTITY_COLUMNS[b]) for b in BUCKETS])
     return out
 
 

@@ -268,3 +268,10 @@ def test_salvage_of_broken_files(spark):
     assert got["a"]["sentences"] == ["A b."]
     assert got["b"]["name"] == "Société" and got["b"]["catchphrases"] == ["one & two"]
     assert got["b"]["sentences"] == ["First.", "Sec"] and got["b"]["recovered"]
+
+
+def test_lookup_tokens_with_quotes_and_backslashes(spark):
+    docs = spark.createDataFrame([("1", "O'Brien met Smith", "in Perth")], "id string, catchphrases string, sentences string")
+    lookup = {"PERSON": ["O'Brien", "Smith", "back\\slash", "Brien"], "LOCATION": ["Perth"], "ORGANIZATION": []}
+    got = en.entity_sets_by_lookup(docs, lookup).first()
+    assert got["person"] == ["Brien", "Smith"] and got["location"] == ["Perth"] and got["organization"] == []

@@ -303,9 +303,12 @@ def _entity_rows(docs: DataFrame) -> DataFrame:
 
 
 def entity_case_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For each entity token, the sorted ids of the cases whose entity array holds it."""
-    rows = _entity_rows(case_index(spark, tables_dir)).distinct()
-    return (rows.groupBy("bucket", "token").agg(F.array_sort(F.collect_list("id")).alias("ids"))
+    """For each entity token, the sorted ids of the cases whose entity array holds it.
+
+    One partially aggregated ``collect_set`` removes repeats on the map side, so the
+    rows are shuffled once, by token."""
+    rows = _entity_rows(case_index(spark, tables_dir))
+    return (rows.groupBy("bucket", "token").agg(F.array_sort(F.collect_set("id")).alias("ids"))
             .select("bucket", "token", F.size("ids").cast("long").alias("documents"), "ids"))
 
 

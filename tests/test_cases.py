@@ -275,3 +275,15 @@ def test_lookup_tokens_with_quotes_and_backslashes(spark):
     lookup = {"PERSON": ["O'Brien", "Smith", "back\\slash", "Brien"], "LOCATION": ["Perth"], "ORGANIZATION": []}
     got = en.entity_sets_by_lookup(docs, lookup).first()
     assert got["person"] == ["Brien", "Smith"] and got["location"] == ["Perth"] and got["organization"] == []
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_entity_case_lists_match_brute_force(spark, folder, request):
+    tables = request.getfixturevalue(folder)
+    expected = {}
+    for d in cases.case_index(spark, tables).collect():
+        for bucket, column in en.ENTITY_COLUMNS.items():
+            for token in set(d[column]):
+                expected.setdefault((bucket, token), set()).add(d["id"])
+    got = {(r["bucket"], r["token"]): (r["documents"], r["ids"]) for r in cases.entity_case_lists(spark, tables).collect()}
+    assert got == {k: (len(v), sorted(v)) for k, v in expected.items()}

@@ -92,12 +92,14 @@ def ranked_search(postings: DataFrame, requests: DataFrame, page: int = 10, k1:
 
     Field lengths and document frequencies come from the postings; a document's score
     sums the BM25 weights of the query terms over the searched fields. 'all' requests
-    keep only documents holding every term."""
+    keep only documents holding every term. Document frequencies are counted only for
+    the searched terms, from the postings those terms select."""
     lengths = postings.groupBy("field", "id").agg(F.sum("tf").alias("dl"))
     field_stats = lengths.groupBy("field").agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avgdl"))
-    df_ = postings.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
     req = sized_broadcast(_request_terms(requests, fields))
-    hits = (postings.join(req, ["field", "term"]).join(lengths, ["field", "id"])
+    matched = postings.join(sized_broadcast(req.select("field", "term").distinct()), ["field", "term"])
+    df_ = matched.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
+    hits = (matched.join(req, ["field", "term"]).join(lengths, ["field", "id"])
             .join(F.broadcast(field_stats), "field").join(df_, ["field", "term"]))
     idf = F.log(F.lit(1.0) + (F.col("n_docs") - F.col("df") + 0.5) / (F.col("df") + 0.5))
     weight = idf * F.col("tf") * (k1 + 1) / (F.col("tf") + k1 * (1 - b + b * F.col("dl") / F.col("avgdl")))

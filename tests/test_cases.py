@@ -287,3 +287,56 @@ def test_entity_case_lists_match_brute_force(spark, folder, request):
                 expected.setdefault((bucket, token), set()).add(d["id"])
     got = {(r["bucket"], r["token"]): (r["documents"], r["ids"]) for r in cases.entity_case_lists(spark, tables).collect()}
     assert got == {k: (len(v), sorted(v)) for k, v in expected.items()}
+
+
+def _bm25_brute(postings, requests, page=10, k1=1.2, b=0.75):
+    import math
+    dl, dfreq = {}, {}
+    for p in postings:
+        dl[(p["field"], p["id"])] = dl.get((p["field"], p["id"]), 0) + p["tf"]
+        dfreq[(p["field"], p["term"])] = dfreq.get((p["field"], p["term"]), 0) + 1
+    n_docs, avgdl = {}, {}
+    for (f, _), n in dl.items():
+        n_docs[f] = n_docs.get(f, 0) + 1
+        avgdl[f] = avgdl.get(f, 0) + n
+    avgdl = {f: t / n_docs[f] for f, t in avgdl.items()}
+    tf = {(p["field"], p["term"], p["id"]): p["tf"] for p in postings}
+    out = {}
+    for r in requests:
+        fields = ix.INDEX_FIELDS if r["field"] is None else [r["field"]] if r["field"] in ix.INDEX_FIELDS else []
+        terms = sorted(set(re.findall(r"[^\W_]+", (r["query"] or "").lower())))
+        scores, found = {}, {}
+        for f in fields:
+            for t in terms:
+                for (pf, pt, doc), n in tf.items():
+                    if pf == f and pt == t:
+                        idf = math.log(1 + (n_docs[f] - dfreq[(f, t)] + 0.5) / (dfreq[(f, t)] + 0.5))
+                        w = idf * n * (k1 + 1) / (n + k1 * (1 - b + b * dl[(f, doc)] / avgdl[f]))
+                        scores[doc] = scores.get(doc, 0.0) + w
+                        found.setdefault(doc, set()).add(t)
+        if (r["match"] or "").lower() == "all":
+            scores = {d: s for d, s in scores.items() if len(found[d]) == len(terms)}
+        ranked = sorted(scores.items(), key=lambda kv: (-round(kv[1], 9), kv[0]))[:page]
+        out[r["request_id"]] = [(d, round(s, 9)) for d, s in ranked]
+    return out
+
+
+def test_ranked_search_matches_brute_force(spark):
+    cols = ", ".join(f"{f} string" if f not in ix.ENTITY_FIELDS else f"{f} array<string>" for f in ix.INDEX_FIELDS)
+    words = ["appeal", "contract", "court", "smith", "acme", "sydney", "tax", "crown", "land", "fraud"]
+    docs = []
+    for i in range(40):
+        body = " ".join(words[(i * k) % len(words)] for k in range(1, 2 + i % 7))
+        docs.append((f"d{i:02d}", f"http://example.org/{i}", f"Case {i}", f"{body} ", body * (1 + i % 3),
+                     ["Smith"] if i % 4 == 0 else [], ["Sydney"] if i % 5 == 0 else [], []))
+    postings = ix.build_inverted_index(spark.createDataFrame(docs, cols))
+    requests = spark.createDataFrame(
+        [(1, "sentences", "appeal court", "any"), (2, "catchphrases", "TAX fraud", "all"), (3, None, "smith", None),
+         (4, "person", "smith smith", "any"), (5, "judge", "court", "any"), (6, "name", "case 7", "all")],
+        "request_id long, field string, query string, match string")
+    got = {}
+    for r in ix.ranked_search(postings, requests).collect():
+        got.setdefault(r["request_id"], []).append((r["rank"], r["id"], round(r["score"], 9)))
+    got = {k: [(d, s) for _, d, s in sorted(v)] for k, v in got.items()}
+    expected = {k: v for k, v in _bm25_brute(postings.collect(), requests.collect()).items() if v}
+    assert got == expected

@@ -340,3 +340,40 @@ def test_ranked_search_matches_brute_force(spark):
     got = {k: [(d, s) for _, d, s in sorted(v)] for k, v in got.items()}
     expected = {k: v for k, v in _bm25_brute(postings.collect(), requests.collect()).items() if v}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_entity_mention_counts_match_brute_force(spark, folder, request):
+    import regex
+    tables = request.getfixturevalue(folder)
+    pairs = set()
+    for g in spark.read.parquet(f"{tables}/gazetteer.parquet").collect():
+        label = g["label"] or ""
+        bucket = next((b for b in en.BUCKETS if b in label), None)
+        if bucket and g["token"] is not None:
+            pairs.add((g["token"], bucket))
+    buckets = {}
+    for token, bucket in pairs:
+        buckets.setdefault(token, []).append(bucket)
+    expected = {}
+    for d in cases.winning_documents(spark, tables).collect():
+        for field in en.TAGGED_FIELDS:
+            for token in regex.findall(r"[\p{L}\p{N}]+", d[field] or ""):
+                for bucket in buckets.get(token, []):
+                    m, docs, cp = expected.get((bucket, token), (0, set(), 0))
+                    expected[(bucket, token)] = (m + 1, docs | {d["id"]}, cp + (field == "catchphrases"))
+    got = {(r["bucket"], r["token"]): (r["mentions"], r["documents"], r["catchphrase_mentions"])
+           for r in cases.entity_mention_counts(spark, tables).collect()}
+    assert got == {k: (m, len(docs), cp) for k, (m, docs, cp) in expected.items()}
+    assert folder != "sf001" or len(got) > 10
+
+
+def test_term_document_frequency_matches_postings(spark, sf001):
+    postings = cases.build_inverted_index(spark, sf001).collect()
+    expected = {}
+    for p in postings:
+        n, total = expected.get((p["field"], p["term"]), (0, 0))
+        expected[(p["field"], p["term"])] = (n + 1, total + p["tf"])
+    got = {(r["field"], r["term"]): (r["documents"], r["occurrences"])
+           for r in cases.term_document_frequency(spark, sf001).collect()}
+    assert got == expected

@@ -377,3 +377,19 @@ def test_term_document_frequency_matches_postings(spark, sf001):
     got = {(r["field"], r["term"]): (r["documents"], r["occurrences"])
            for r in cases.term_document_frequency(spark, sf001).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_case_documents_json_round_trips(spark, folder, request):
+    tables = request.getfixturevalue(folder)
+    docs = {d["id"]: d.asDict() for d in cases.case_index(spark, tables).collect()}
+    exported = {r["id"]: r["json"] for r in cases.case_documents_json(spark, tables).collect()}
+    assert set(exported) == set(docs)
+    for doc_id, js in exported.items():
+        obj = json.loads(js)
+        assert list(obj) == ix.INDEX_FIELDS
+        for f in ix.INDEX_FIELDS:
+            want = docs[doc_id][f]
+            if f in ix.ENTITY_FIELDS:
+                want = "[" + ",".join(want) + "]"
+            assert obj.get(f) == want, (doc_id, f)

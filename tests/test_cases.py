@@ -393,3 +393,42 @@ def test_case_documents_json_round_trips(spark, folder, request):
             if f in ix.ENTITY_FIELDS:
                 want = "[" + ",".join(want) + "]"
             assert obj.get(f) == want, (doc_id, f)
+
+
+def _coverage_brute(spark, tables):
+    docs = {r["id"] for r in cases.winning_documents(spark, tables).collect()}
+    raw = [r.asDict() for r in spark.read.parquet(f"{tables}/tagger_output.parquet").collect()]
+
+    def usable(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except (TypeError, ValueError):
+            return False
+    out = {}
+    for f in en.TAGGED_FIELDS:
+        rows = [r for r in raw if r["field"] == f]
+        distinct = {tuple(sorted(r.items())) for r in rows}
+        out[f] = (len(docs), len({r["id"] for r in rows if r["id"] in docs and usable(r["annotation"])}),
+                  sum(r["annotation"] is None for r in rows),
+                  sum(r["annotation"] is not None and not usable(r["annotation"]) for r in rows),
+                  len(rows) - len(distinct), sum(r["id"] not in docs for r in rows))
+    return out
+
+
+def test_tagger_coverage_matches_brute_force(spark, sf001, scratch):
+    import datetime as dt
+    tables = f"{scratch}/tables"
+    spark.read.parquet(f"{sf001}/case_files.parquet").write.parquet(f"{tables}/case_files.parquet")
+    stored = spark.read.parquet(f"{sf001}/tagger_output.parquet")
+    some_id = stored.first()["id"]
+    t = dt.datetime(2026, 3, 1)
+    # Made-up replies for the test: empty, cut off, not an object, repeated, for an unknown case.
+    extra = spark.createDataFrame(
+        [(some_id, "sentences", None, t), (some_id, "catchphrases", '{"sentences": [', t),
+         (some_id, "sentences", "not json", t), ("no_such_case", "sentences", '{"sentences": []}', t),
+         ("no_such_case", "sentences", '{"sentences": []}', t)], stored.schema)
+    stored.unionByName(extra).write.parquet(f"{tables}/tagger_output.parquet")
+    got = {r["field"]: (r["documents"], r["annotated"], r["null_replies"], r["bad_json_replies"],
+                        r["repeated_rows"], r["orphan_replies"]) for r in cases.tagger_coverage(spark, tables).collect()}
+    assert got == _coverage_brute(spark, tables)
+    assert got["sentences"][3] >= 1 and got["sentences"][4] >= 1 and got["sentences"][5] >= 2

@@ -54,64 +54,79 @@ def line_fails(line: Column, rules: LineRules) -> Column:
             | ((F.length(line) <= rules.max_boilerplate_chars) & F.lower(line).rlike("|".join(BOILERPLATE))))
 
 
+def let(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _next_level(runs: Column, step: int) -> Column:
     """From words, or hashes of runs of ``step`` words, the hashes of runs twice as long."""
     n = F.greatest(F.size(runs) - step, F.lit(0))
     return F.zip_with(F.slice(runs, F.lit(1), n), F.slice(runs, F.lit(step + 1), n), lambda a, b: F.xxhash64(a, b))
 
 
-def with_measures(packed: DataFrame, text: str) -> DataFrame:
-    """Adds ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words`` and the
-    array ``worded`` of lines that hold a word.
-
-    Repeated windows are found within the row: equal neighbours among the sorted 64-bit
-    hashes of all eight-word windows. Only texts that repeat a window pay for the sort."""
-    body = F.coalesce(F.col(text), F.lit(""))
-    df = packed.withColumn("words", words(F.col(text)))
-    df = df.withColumn("hashes", _next_level(F.col("words"), 1))
-    for step in (2, 4):
-        df = df.withColumn("hashes", _next_level(F.col("hashes"), step))
-    df = df.withColumn("repeats", F.size(F.array_distinct("hashes")) < F.size("hashes"))
-    found = F.sort_array(F.transform("hashes", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    df = df.withColumn("found", F.when(F.col("repeats"), found))
-    starts = F.transform("found", lambda x, j: F.when(
-        (F.get(F.col("found"), j - 1)["h"] == x["h"]) | (F.get(F.col("found"), j + 1)["h"] == x["h"]), x["i"]))
-    df = df.withColumn("starts", F.sort_array(F.filter(starts, lambda i: i.isNotNull())))
-    covered = F.aggregate(
-        F.transform("starts", lambda i, j: F.least(F.lit(WINDOW), F.coalesce(F.get(F.col("starts"), j + 1) - i,
-                                                                            F.lit(WINDOW)))),
-        F.lit(0).cast("long"), lambda total, n: total + n)
-    df = df.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long")))
-    df = df.withColumn("worded", F.filter(F.split(body, "\n"), lambda x: x.rlike(NOT_SPACE)))
-    return (df.withColumn("n_words", F.size("words").cast("long"))
-            .withColumn("word_chars", F.length(F.array_join("words", "")).cast("long"))
-            .withColumn("n_symbols", F.length(F.regexp_replace(body, f"[^{SYMBOLS}]+", "")).cast("long"))
-            .withColumn("n_dup_lines", (F.size("worded") - F.size(F.array_distinct("worded"))).cast("long"))
-            .drop("words", "hashes", "repeats", "found", "starts"))
-
-
-def with_verdict(measured: DataFrame, rules: LineRules) -> DataFrame:
-    """Adds ``lost_chars`` (characters of removed lines), ``base_failed`` and ``kept``."""
-    passed = F.length(F.array_join(F.filter(F.array_distinct("worded"), lambda x: ~line_fails(x, rules)), ""))
-    total = F.length(F.array_join("worded", ""))
-    failed = ((F.col("n_words") < rules.min_words)
-              | (100 * F.col("n_repeat_words") > rules.max_repeated_percent * F.col("n_words")))
-    return (measured.withColumn("line_chars", total).withColumn("lost_chars", F.col("line_chars") - passed)
-            .withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("lost_chars") <= F.col("line_chars") * rules.max_lost))
-            .drop("worded"))
+def _repeated_words(hashes: Column) -> Column:
+    """Words within windows whose hash occurs twice or more.
+
+    Equal hashes are neighbours once sorted with their places. Only texts that repeat a
+    window pay for the sort."""
+    def is_again(found: Column, x: Column, j: Column) -> Column:
+        return (F.get(found, j - 1)["h"] == x["h"]) | (F.get(found, j + 1)["h"] == x["h"])
+
+    def covered(starts: Column) -> Column:
+        new = F.transform(starts, lambda i, j: F.least(F.lit(WINDOW), F.coalesce(F.get(starts, j + 1) - i, F.lit(WINDOW))))
+        return F.aggregate(new, F.lit(0).cast("long"), lambda total, n: total + n)
+
+    found = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    starts = let(found, lambda f: F.filter(
+        F.transform(f, lambda x, j: F.when(is_again(f, x, j), x["i"])), lambda i: i.isNotNull()))
+    return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), let(F.sort_array(starts), covered)).otherwise(0)
+
+
+def _word_measures(found: Column) -> Column:
+    repeated = let(_next_level(found, 1), lambda two: let(_next_level(two, 2), lambda four: let(
+        _next_level(four, 4), _repeated_words)))
+    return F.struct(F.size(found).cast("long").alias("n_words"),
+                    F.length(F.array_join(found, "")).cast("long").alias("word_chars"),
+                    repeated.cast("long").alias("n_repeat_words"))
+
+
+def _line_measures(lines: Column, rules: LineRules) -> Column:
+    """``lines`` are those that hold a word; the first of equal ones can pass."""
+    passed = F.filter(F.array_distinct(lines), lambda x: ~line_fails(x, rules))
+    total = F.length(F.array_join(lines, "")).cast("long")
+    return F.struct((F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
+                    total.alias("line_chars"), (total - F.length(F.array_join(passed, ""))).alias("lost_chars"))
+
+
+def verdict(text: Column, rules: LineRules = LineRules()) -> Column:
+    """A struct of all measures, ``base_failed`` and ``kept``."""
+    body = F.coalesce(text, F.lit(""))
+    lines = F.filter(F.split(body, "\n"), lambda x: x.rlike(NOT_SPACE))
+
+    def decided(m: Column) -> Column:
+        w, x = m["words"], m["lines"]
+        failed = ((w["n_words"] < rules.min_words)
+                  | (100 * w["n_repeat_words"] > rules.max_repeated_percent * w["n_words"]))
+        few_lost = x["lost_chars"] <= x["line_chars"] * rules.max_lost
+        return F.struct(w["n_words"].alias("n_words"), w["word_chars"].alias("word_chars"),
+                        m["n_symbols"].alias("n_symbols"), x["n_dup_lines"].alias("n_dup_lines"),
+                        w["n_repeat_words"].alias("n_repeat_words"), failed.alias("base_failed"),
+                        (~failed & few_lost).alias("kept"), x["line_chars"].alias("line_chars"),
+                        x["lost_chars"].alias("lost_chars"))
+
+    return let(F.struct(let(words(text), _word_measures).alias("words"),
+                        let(lines, lambda x: _line_measures(x, rules)).alias("lines"),
+                        F.length(F.regexp_replace(body, f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols")), decided)
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           rules: LineRules = LineRules()) -> DataFrame:
     """One row per input row: its id, the measures and the verdict."""
-    packed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return (with_verdict(with_measures(packed, "text"), rules)
-            .select(F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    "base_failed", "kept", "line_chars", "lost_chars"))
+    return docs.select(F.col(id_col).alias("id"), verdict(F.col(text_col), rules).alias("v")).select(
+        F.col("id").alias(id_col), "v.*")
 
 
 def keep_good(docs: DataFrame, text_col: str = "text", rules: LineRules = LineRules()) -> DataFrame:
     """The rows of ``docs`` that pass, unchanged, whatever other columns they have."""
-    packed = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
-    return with_verdict(with_measures(packed, "text"), rules).where("kept").select("row.*")
+    return docs.where(verdict(F.col(text_col), rules)["kept"])

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scriptorium.llm.common import decoded, worker_store
+from scriptorium.llm.common import decoded, remembered
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -266,11 +266,7 @@ class Decoder:
 
 def encoder(model: PieceModel) -> Encoder:
     """The worker's encoder of this model, with what it has learned so far."""
-    store = worker_store()
-    key = f"encoder {model.name}"
-    if key not in store:
-        store[key] = Encoder(model)
-    return store[key]
+    return remembered(f"encoder {model.name}", lambda: Encoder(model))
 
 
 def encode_texts(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text",

@@ -11,8 +11,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scriptorium.llm import decontaminate, line_quality, pieces, secret_scan, simhash
-from scriptorium.llm.common import read
+from scriptorium.llm import decontaminate, language_mixture, line_quality, pieces, quality_model, secret_scan, simhash, toxicity
+from scriptorium.llm.common import in_fold, labelled_sample, read
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -69,3 +69,29 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
                         count("hex").alias("n_hex"), F.sha2(joined(base), 256).alias("base_sha256"),
                         joined(F.col("spans")).alias("spans"))
+
+
+LABELLED_SAMPLE = 20_000  # labelled documents that a classifier is fitted on, about
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from three quarters of the labels."""
+    docs, held_out = read(spark, tables_dir, "documents"), in_fold("doc_id", 4, 2)
+    sample = labelled_sample(docs, read(spark, tables_dir, "labels"), "quality", ~held_out, LABELLED_SAMPLE)
+    found = quality_model.score_quality(docs, quality_model.fit_on(sample))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from four fifths of those that state theirs."""
+    docs, held_out = read(spark, tables_dir, "documents"), in_fold("doc_id", 5, 0)
+    found = language_mixture.identify(docs, language_mixture.learn(docs, ~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "languages")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from three quarters of the labels."""
+    docs, held_out = read(spark, tables_dir, "documents"), in_fold("doc_id", 4, 2)
+    sample = labelled_sample(docs, read(spark, tables_dir, "labels"), "toxic", ~held_out, LABELLED_SAMPLE)
+    found = toxicity.score_toxicity(docs, toxicity.fit_on(sample))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -9,6 +9,7 @@ to LF, resolves the predefined entities and rejects anything not well formed.
 
 from __future__ import annotations
 
+import re
 import sys
 import xml.etree.ElementTree as ET
 
@@ -33,6 +34,8 @@ CASE_XML = T.StructType([
 # Ship this module's code with the UDF, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_DECLARED = re.compile(rb"""<\?xml[^>]*?encoding\s*=\s*["']([A-Za-z0-9._-]+)["'][^>]*\?>""")
+
 _CORRUPT = {"corrupt": True, "name": None, "austlii": None, "catchphrases": None, "sentences": None,
             "has_name": None, "has_austlii": None, "has_catchphrases": None, "has_sentences": None}
 
@@ -42,14 +45,26 @@ def _text(element: ET.Element) -> str:
     return "".join(element.itertext())
 
 
+def _parse(content: bytes) -> ET.Element:
+    """Expat reads single-byte encodings and Unicode itself; for the others the text is
+    decoded by the declared codec first."""
+    try:
+        return ET.fromstring(content)
+    except (ValueError, LookupError):  # not a ParseError: an encoding that expat cannot read
+        declared = _DECLARED.match(content)
+        if not declared:
+            raise
+        return ET.fromstring(content.decode(declared[1].decode("ascii")))
+
+
 def parse_case_document(content: bytes | None) -> dict:
     """Root children ``name`` and ``AustLII`` (texts concatenated) and the texts of
     ``catchphrases/catchphrase`` and ``sentences/sentence`` in order."""
     if content is None or len(content) == 0:
         return dict(_CORRUPT)
     try:
-        root = ET.fromstring(bytes(content))
-    except (ET.ParseError, ValueError, LookupError, UnicodeError):
+        root = _parse(bytes(content))
+    except (ET.ParseError, ValueError, LookupError):
         return dict(_CORRUPT)
     names = root.findall("name")
     urls = root.findall("AustLII")

@@ -19,8 +19,7 @@ BUCKETS = ["PERSON", "LOCATION", "ORGANIZATION"]
 ENTITY_COLUMNS = {"PERSON": "person", "LOCATION": "location", "ORGANIZATION": "organization"}
 TAGGED_FIELDS = ["catchphrases", "sentences"]
 
-ANNOTATION_SCHEMA = ("sentences array<struct<tokens: array<struct<originalText: string, ner: string>>>>, "
-                     "_corrupt_record string")
+ANNOTATION_SCHEMA = "array<struct<sentences: array<struct<tokens: array<struct<originalText: string, ner: string>>>>>>"
 
 
 def bucket_of(label: Column) -> Column:
@@ -142,10 +141,17 @@ def parse_annotations(tagger: DataFrame) -> DataFrame:
     """Stored replies with their parsed form and whether they are usable JSON.
 
     Exact repeated rows are read once."""
-    parsed = tagger.distinct().withColumn(
-        "parsed", F.from_json("annotation", ANNOTATION_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"}))
-    usable = F.col("annotation").isNotNull() & F.col("parsed").isNotNull() & F.col("parsed._corrupt_record").isNull()
-    return parsed.withColumn("parseable", F.coalesce(usable, F.lit(False)))
+    parsed = tagger.distinct().withColumn("parsed", parse_reply(F.col("annotation")))
+    return parsed.withColumn("parseable", F.col("parsed").isNotNull())
+
+
+def parse_reply(annotation: Column) -> Column:
+    """A reply's object, or null unless the text is exactly one valid JSON object.
+
+    Read as the only element of an array, as the parser ignores what follows an object."""
+    inside = F.concat(F.lit("["), annotation, F.lit("]"))
+    found = F.from_json(inside, ANNOTATION_SCHEMA, {"allowSingleQuotes": "false"})
+    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
 
 
 def flatten_annotations(tagger: DataFrame) -> DataFrame:

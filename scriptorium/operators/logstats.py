@@ -47,7 +47,7 @@ MOMENTS_SCHEMA = ("requests long, total_bytes decimal(38,0), sq_hh decimal(38,0)
 
 
 def _dec(value: int) -> Column:
-    return F.lit(value).cast(EXACT)
+    return F.lit(str(value)).cast(EXACT)  # as text: a plain literal holds 64 bits only
 
 
 def floor_div(a: Column, n: Column) -> Column:
@@ -90,8 +90,8 @@ def sum_of_squares(sq_hh: Column, sq_hl: Column, sq_ll: Column) -> Column:
                                F.try_multiply(sq_hl, _dec(1 << LIMB_BITS + 1))), sq_ll)
 
 
-def truncated_variance(n: Column, s: Column, sq_hh: Column, sq_hl: Column, sq_ll: Column) -> Column:
-    """floor(sum((x - m)^2) / n) about the truncated mean m = floor(s / n), exact.
+def squared_error_over_n(n: Column, s: Column, sq_hh: Column, sq_hl: Column, sq_ll: Column) -> tuple[Column, Column]:
+    """sum((x - m)^2) / n about the truncated mean m = floor(s / n), as floor and remainder.
 
     With r = s - m*n the squared error is q - n*m^2 - 2*m*r. Writing q and m in limbs,
     error = A*2^62 + B*2^32 + C with A, B, C below n*2^65; each of A and B is divided by n
@@ -108,8 +108,47 @@ def truncated_variance(n: Column, s: Column, sq_hh: Column, sq_hl: Column, sq_ll
     c = (sq_ll - n * ml * ml - _dec(2) * m * r).cast(EXACT)
     qa, qb = floor_div(a, n), floor_div(b, n)
     ra, rb = (a - qa * n).cast(EXACT), (b - qb * n).cast(EXACT)
-    t = floor_div((ra * b62 + rb * b32 + c).cast(EXACT), n)
-    return (qa * b62 + qb * b32 + t).cast(EXACT)
+    left = (ra * b62 + rb * b32 + c).cast(EXACT)
+    return (qa * b62 + qb * b32 + floor_div(left, n)).cast(EXACT), F.pmod(left, n).cast(EXACT)
+
+
+def truncated_variance(n: Column, s: Column, sq_hh: Column, sq_hl: Column, sq_ll: Column) -> Column:
+    """floor(sum((x - m)^2) / n) about the truncated mean m = floor(s / n), exact."""
+    return squared_error_over_n(n, s, sq_hh, sq_hl, sq_ll)[0]
+
+
+def with_centred_moments(moments: DataFrame) -> DataFrame:
+    """Adds the exact parts of mean and spread: the mean is ``mean + over_mean / n``, and
+    the mean squared distance from ``mean`` is ``variance + variance_rest / n``."""
+    n, s = F.col("requests").cast(EXACT), F.col("total_bytes").cast(EXACT)
+    variance, rest = squared_error_over_n(n, s, *[F.col(c).cast(EXACT) for c in ("sq_hh", "sq_hl", "sq_ll")])
+    mean = floor_div(s, n)
+    return moments.select("*", mean.alias("mean"), (s - mean * n).cast(EXACT).alias("over_mean"),
+                          variance.alias("variance"), rest.alias("variance_rest"))
+
+
+def is_outlier(value: Column, deviations: int) -> Column:
+    """Whether ``value`` lies more than so many standard deviations above its mean, exact for
+    every valid size. Uses the columns of ``with_centred_moments``.
+
+    With y the distance from the truncated mean, r = over_mean and k = deviations squared,
+    the condition is n*y^2 > k*(n*variance + variance_rest) + 2*y*r - (k+1)*r^2/n. The
+    whole part y^2 - k*variance decides alone unless it is near zero, and only then are the
+    smaller terms multiplied out, so no product exceeds 38 digits."""
+    k = deviations ** 2
+    n, r = F.col("requests").cast(EXACT), F.col("over_mean")
+    y = (value.cast(EXACT) - F.col("mean")).cast(EXACT)
+    whole = (y * y - _dec(k) * F.col("variance")).cast(EXACT)
+    near = (whole * n - _dec(k) * F.col("variance_rest") - _dec(2) * y * r).cast(EXACT)
+    return (F.when(y <= 0, False)
+            .when(F.col("variance") > _dec((1 << 126) // k + 1), False)
+            .when(whole > _dec(1 << 65), True)
+            .when(whole < _dec(-(k + 1)), False)
+            .when(near > 0, True)
+            .when(near <= -_dec(k + 1) * n, False)
+            .otherwise(near * n > -_dec(k + 1) * r * r))
+
+
 
 
 def moments_to_stats(moments: DataFrame, keys: tuple[str, ...] = ("base_url",), with_requests: bool = False) -> DataFrame:

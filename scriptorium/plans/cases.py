@@ -219,10 +219,8 @@ def tagger_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("field").agg(F.count(F.lit(1)).alias("documents"))
     annotated = (flags.where(F.col("parseable")).select("field", "id").distinct()
                  .join(docs, "id", "left_semi").groupBy("field").agg(F.count(F.lit(1)).alias("annotated")))
-    parse_raw = raw.withColumn("parsed", F.from_json("annotation", en.ANNOTATION_SCHEMA,
-                                                     {"columnNameOfCorruptRecord": "_corrupt_record"}))
-    bad = F.col("annotation").isNotNull() & (F.col("parsed").isNull() | F.col("parsed._corrupt_record").isNotNull())
-    replies = parse_raw.groupBy("field").agg(
+    bad = F.col("annotation").isNotNull() & en.parse_reply(F.col("annotation")).isNull()
+    replies = raw.groupBy("field").agg(
         F.count(F.when(F.col("annotation").isNull(), 1)).alias("null_replies"),
         F.count(F.when(bad, 1)).alias("bad_json_replies"),
         F.count(F.lit(1)).alias("rows"))

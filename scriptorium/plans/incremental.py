@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scriptorium.functions.times import utc_day
 from scriptorium.operators import cases as cs
 from scriptorium.operators import entities as en
 from scriptorium.operators import index as ix
@@ -79,7 +80,7 @@ def _days(df: DataFrame, column: str) -> list[str]:
 def load_payload_stats(spark: SparkSession, tables_dir: str, state_dir: str, stop_after: int | None = None) -> DataFrame:
     """Loads the request log one UTC arrival day at a time into exact per-URL moments and
     returns the statistics after the last loaded day."""
-    log = read_table(spark, tables_dir, "request_log", balance=False).withColumn("received_day", F.to_date("received_at"))
+    log = read_table(spark, tables_dir, "request_log", balance=False).withColumn("received_day", utc_day(F.col("received_at")))
     days = _days(log, "received_day")
 
     def initial() -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scriptorium.functions.times import utc_day, utc_hour
 from scriptorium.operators import logstats as ls
 from scriptorium.sources.files import scan_delimited_log
-from scriptorium.sources.sinks import write_stats_text
+from scriptorium.sources.sinks import refuse_existing, write_stats_text
 from scriptorium.sources.tables import read_table
 
 KEEP = ("line_id", "shard", "logged_at", "received_at")
@@ -46,6 +47,7 @@ def write_payload_stats_from_folder(spark: SparkSession, log_dir: str, out_dir:
 
 
 def _write_stats(parsed: DataFrame, origin: tuple[str, ...], out_dir: str, quarantine_dir: str) -> DataFrame:
+    refuse_existing(parsed.sparkSession, out_dir, quarantine_dir)
     stats = ls.payload_stats(parsed)
     invalid = parsed.withColumn("reason", ls.invalid_reason(parsed)).where(~F.col("valid"))
     write_stats_text(stats, out_dir)
@@ -97,7 +99,7 @@ def log_ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     first arrival falls on that day. Both sides are partially aggregated, so a huge
     group never lands whole in one task.
     """
-    parsed = parsed_log(spark, tables_dir).withColumn("received_day", F.to_date("received_at"))
+    parsed = parsed_log(spark, tables_dir).withColumn("received_day", utc_day(F.col("received_at")))
     base = parsed.groupBy("shard", "received_day").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(~F.col("valid"), 1)).alias("invalid_lines"),
@@ -107,7 +109,7 @@ def log_ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     timed = parsed.where(F.col("logged_at").isNotNull())
     firsts = (timed.groupBy("shard", "logged_at", "line")
               .agg(F.min(F.struct("received_at", "line_id")).alias("first"))
-              .select("shard", F.to_date("first.received_at").alias("received_day"))
+              .select("shard", utc_day(F.col("first.received_at")).alias("received_day"))
               .groupBy("shard", "received_day").agg(F.count(F.lit(1)).alias("first_arrivals")))
     return (base.join(firsts, ["shard", "received_day"], "left")
             .select("shard", "received_day", "lines", "invalid_lines", "late_lines", "missing_time",
@@ -127,7 +129,7 @@ def payload_unit_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payload_stats_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per base URL and logging hour (UTC): requests, exact total, min, max, truncated mean."""
     valid = _valid(spark, tables_dir).where(F.col("logged_at").isNotNull()) \
-        .withColumn("hour_start", F.date_trunc("hour", "logged_at"))
+        .withColumn("hour_start", utc_hour(F.col("logged_at")))
     m = ls.payload_moments(valid, keys=("base_url", "hour_start"))
     return m.select("base_url", "hour_start", "requests", "total_bytes", "min_bytes", "max_bytes",
                     ls.truncated_mean(F.col("total_bytes"), F.col("requests")).cast("long").alias("mean_bytes"))
@@ -136,7 +138,7 @@ def payload_stats_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payload_stats_day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each URL's daily requests and truncated mean next to the previous day's."""
     valid = _valid(spark, tables_dir).where(F.col("logged_at").isNotNull()) \
-        .withColumn("day", F.to_date("logged_at"))
+        .withColumn("day", utc_day(F.col("logged_at")))
     daily = (valid.groupBy("base_url", "day")
              .agg(F.count(F.lit(1)).alias("requests"), F.sum(F.col("bytes").cast(ls.EXACT)).alias("total"))
              .select("base_url", "day", "requests",
@@ -185,30 +187,20 @@ def payload_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payload_outliers(spark: SparkSession, tables_dir: str, min_lines: int = 30) -> DataFrame:
     """Valid requests more than three population standard deviations above their URL's mean.
 
-    Decided on integers: with n lines, total s, sum of squares q and d = n*x - s, a line is
-    an outlier when d > 0 and d^2 > 9*(n*q - s^2). Exact decimals are used while these fit
-    38 digits (always, for sizes and counts of realistic logs); beyond that the comparison
-    falls back to doubles. Mean and deviation are reported as doubles.
-    """
+    Decided on integers for every valid size, see ``logstats.is_outlier``. Mean and deviation
+    are reported as doubles."""
     valid = _valid(spark, tables_dir)
-    m = ls.payload_moments(valid).where(F.col("requests") >= min_lines)
     n = F.col("requests").cast(ls.EXACT)
-    s = F.col("total_bytes")
-    q = ls.sum_of_squares(F.col("sq_hh"), F.col("sq_hl"), F.col("sq_ll"))
-    q_double = (F.col("sq_hh").cast("double") * float(1 << 62) + F.col("sq_hl").cast("double") * float(1 << 32)
-                + F.col("sq_ll").cast("double"))
-    mean = s.cast("double") / n.cast("double")
-    stats = m.select("base_url", F.col("requests").alias("n"), s.alias("s"),
-                     F.try_subtract(F.try_multiply(n, q), F.try_multiply(s, s)).alias("spread"),
-                     mean.alias("url_mean"),
-                     F.sqrt(F.greatest(F.lit(0.0), q_double / n.cast("double") - mean * mean)).alias("url_stddev"))
+    moments = ls.payload_moments(valid).where(F.col("requests") >= min_lines)
+    stats = ls.with_centred_moments(moments)
+    offset = F.col("over_mean").cast("double") / n.cast("double")
+    variance = (F.col("variance").cast("double") + F.col("variance_rest").cast("double") / n.cast("double")
+                - offset * offset)
+    stats = stats.select("base_url", "requests", "mean", "over_mean", "variance", "variance_rest",
+                         (F.col("mean").cast("double") + offset).alias("url_mean"),
+                         F.sqrt(F.greatest(F.lit(0.0), variance)).alias("url_stddev"))
     joined = valid.select("line_id", "base_url", "bytes").join(stats, "base_url")
-    d = F.try_subtract(F.try_multiply(F.col("n").cast(ls.EXACT), F.col("bytes").cast(ls.EXACT)), F.col("s"))
-    d2 = F.try_multiply(d, d)
-    nine_spread = F.try_multiply(F.lit(9).cast(ls.EXACT), F.col("spread"))
-    exact = F.when(d.isNotNull() & d2.isNotNull() & nine_spread.isNotNull(), (d > 0) & (d2 > nine_spread))
-    approx = (F.col("bytes") - F.col("url_mean")) > 3 * F.col("url_stddev")
-    return (joined.where(F.coalesce(exact, approx))
+    return (joined.where(ls.is_outlier(F.col("bytes"), deviations=3))
             .select("line_id", "base_url", "bytes", "url_mean", "url_stddev"))
 
 

@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def refuse_existing(spark: SparkSession, *paths: str) -> None:
+    """Raises ``FileExistsError`` if any output folder exists, before anything is written."""
+    for path in paths:
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        if target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target):
+            raise FileExistsError(f"{path} exists already")
+
+
 def write_ngram_tsv(index: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """``ngram TAB count TAB files`` lines sorted by n-gram, file names joined by two spaces."""
     out = index.orderBy("ngram").select(

@@ -9,6 +9,8 @@ to LF, resolves the predefined entities and rejects anything not well formed.
 
 from __future__ import annotations
 
+import codecs
+import html
 import re
 import sys
 import xml.etree.ElementTree as ET
@@ -93,3 +95,63 @@ _parse_udf = F.pandas_udf(_parse_batch, CASE_XML).asNondeterministic()
 def parse_case_xml(content: Column) -> Column:
     """Parsed fields of a case file's bytes as a struct (see ``CASE_XML``)."""
     return _parse_udf(content)
+
+
+SALVAGED_XML = T.StructType([f for f in CASE_XML if f.name in ("name", "austlii", "catchphrases", "sentences")])
+
+# Tags of the case layout; an element without its end tag ends where the next tag begins.
+_LAYOUT_TAG = re.compile(r"<(/?)(name|AustLII|catchphrases|catchphrase|sentences|sentence|case)(?:\s[^>]*?)?(/?)>")
+_INLINE_TAG = re.compile(r"<(?:[/!?\w][^>]*>?|$)")
+_REFERENCE = re.compile(r"&(?:#\d+|#[xX][0-9A-Fa-f]+|[A-Za-z]\w*);")
+
+
+def _as_windows_1252(error: UnicodeDecodeError) -> tuple[str, int]:
+    """Reads bytes that the encoding does not allow as Windows-1252, or Latin-1 where that
+    has no character; a character cut off by the end of the file is dropped."""
+    if error.reason == "unexpected end of data":
+        return "", error.end
+    bad = error.object[error.start:error.end]
+    return "".join(bytes([b]).decode("cp1252", "ignore") or chr(b) for b in bad), error.end
+
+
+def decode_leniently(content: bytes) -> str:
+    """The file's text by its byte-order mark or declaration, UTF-8 if it has neither.
+    Never fails: see ``_as_windows_1252`` for bytes that do not fit."""
+    codecs.register_error("as_windows_1252", _as_windows_1252)
+    if content[:2] in (codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE):
+        return content.decode("utf-16", "as_windows_1252")
+    content = content.removeprefix(codecs.BOM_UTF8)
+    declared = _DECLARED.match(content)
+    try:
+        return content.decode(declared[1].decode("ascii") if declared else "utf-8", "as_windows_1252")
+    except (LookupError, ValueError):  # no such encoding, or not one of this text
+        return content.decode("utf-8", "as_windows_1252")
+
+
+def _plain(body: str) -> str:
+    """Inline tags dropped, line ends as LF, character references resolved once."""
+    body = re.sub(r"\r\n?", "\n", _INLINE_TAG.sub("", body))
+    return _REFERENCE.sub(lambda m: html.unescape(m[0]), body)
+
+
+def salvage_case_document(content: bytes) -> dict:
+    """Whatever fields a truncated or malformed file still holds."""
+    found: dict[str, list[str]] = {}
+    parts = _LAYOUT_TAG.split(decode_leniently(content))
+    for closing, tag, empty, body in zip(parts[1::4], parts[2::4], parts[3::4], parts[4::4]):
+        if not closing and not empty:
+            found.setdefault(tag, []).append(_plain(body))
+    return {"name": "".join(found.get("name", [])), "austlii": "".join(found.get("AustLII", [])),
+            "catchphrases": found.get("catchphrase", []), "sentences": found.get("sentence", [])}
+
+
+def _salvage_batch(content: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([salvage_case_document(bytes(c)) for c in content], columns=SALVAGED_XML.fieldNames())
+
+
+_salvage_udf = F.pandas_udf(_salvage_batch, SALVAGED_XML).asNondeterministic()
+
+
+def salvage_case_xml(content: Column) -> Column:
+    """Salvaged fields of a broken case file's bytes as a struct (see ``SALVAGED_XML``)."""
+    return _salvage_udf(content)

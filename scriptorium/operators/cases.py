@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scriptorium.functions.text import (file_base_name, join_catchphrases, join_sentences,
                                         strip_control_chars)
-from scriptorium.functions.xml import parse_case_xml
+from scriptorium.functions.xml import parse_case_xml, salvage_case_xml
+from scriptorium.session import checkpointed
 
 DOCUMENT_TEXT = ["name", "austlii", "catchphrases", "sentences"]
 
@@ -55,74 +56,60 @@ def latest_versions(versions: DataFrame, order: tuple[str, ...] = ("batch_day",
     return best.select(key, *[F.col(f"v.{c}").alias(c) for c in cols])
 
 
-def ingest_status(parsed: DataFrame) -> DataFrame:
-    """Outcome per taken file: 'corrupt', 'indexed' (the winning version of its id) or
-    'superseded'. Only keys travel through the shuffle, never document text; they are
-    checkpointed once because both the winners and the join read them, and parsing
-    must not run twice."""
-    keys = parsed.select("path", "id", "batch_day", "corrupt").checkpoint()
-    winners = (keys.where(~F.col("corrupt")).groupBy("id")
-               .agg(F.max(F.struct("batch_day", "path")).alias("w"))
-               .select("id", F.col("w.path").alias("winner_path")))
-    joined = keys.join(winners, "id", "left")
-    status = (F.when(F.col("corrupt"), "corrupt")
-              .when(F.col("path") == F.col("winner_path"), "indexed")
-              .otherwise("superseded"))
-    return joined.select("path", "id", status.alias("status"))
-
+def revision_changes(parsed: DataFrame) -> DataFrame:
+    """What each version of a case changed against the one before it (by batch day, then
+    path): ``path, id, previous_path, field, text, change, copies``.
 
-# Predefined XML entities and numeric references decoded when salvaging text.
-_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&amp;", "&")]
+    A version's texts count once for it and once against its successor; what does not
+    cancel out has changed. Corrupt files are no versions, and empty texts do not count."""
+    def texts(field: str, column: Column) -> Column:
+        return F.transform(column, lambda t: F.struct(F.lit(field).alias("field"), t.alias("text")))
 
+    items = F.concat(texts("name", F.array("name")), texts("austlii", F.array(strip_control_chars(F.col("austlii")))),
+                     *[texts(f, F.transform(f, strip_control_chars)) for f in ("catchphrases", "sentences")])
+    order = Window.partitionBy("id").orderBy("batch_day", "path")
+    versions = parsed.where(~F.col("corrupt")).select(
+        "id", "path", F.lag("path").over(order).alias("before"), F.lead("path").over(order).alias("after"),
+        items.alias("items"))
 
-def _decode_declared(content: Column) -> Column:
-    """Bytes decoded by the XML declaration's encoding (UTF-8 unless it names Latin-1 or
-    ASCII), with a leading byte-order mark removed."""
-    head = F.decode(F.substring(content, 1, 200), "ISO-8859-1")
-    enc = F.upper(F.regexp_extract(head, r"""encoding\s*=\s*["']([A-Za-z0-9._-]+)["']""", 1))
-    latin = enc.isin("ISO-8859-1", "LATIN1", "LATIN-1", "ISO8859-1", "WINDOWS-1252", "CP1252")
-    text = (F.when(latin, F.decode(content, "ISO-8859-1"))
-            .when(enc.isin("US-ASCII", "ASCII"), F.decode(content, "US-ASCII"))
-            .otherwise(F.decode(content, "UTF-8")))
-    return F.regexp_replace(text, "^﻿", "")
+    def counted(later: str, earlier: str, n: int) -> Column:
+        return F.struct(F.col(later).alias("path"), F.col(earlier).alias("previous_path"), F.lit(n).alias("n"))
 
+    both = versions.select("id", "path", "before", "after", F.inline("items")).where("text <> ''").select(
+        "id", "field", "text", F.inline(F.array(counted("path", "before", 1), counted("after", "path", -1))))
+    changed = (both.where(F.col("path").isNotNull() & F.col("previous_path").isNotNull())
+               .groupBy("path", "id", "previous_path", "field", "text").agg(F.sum("n").alias("n")).where("n <> 0"))
+    return changed.select("path", "id", "previous_path", "field", "text",
+                          F.when(F.col("n") > 0, "added").otherwise("removed").alias("change"), F.abs("n").alias("copies"))
 
-def _salvage_text(raw: Column) -> Column:
-    """Inline tags dropped, CRLF and CR normalized to LF, entities decoded."""
-    t = F.regexp_replace(raw, r"<[^>]*>?", "")
-    t = F.regexp_replace(t, r"\r\n?", "\n")
-    for ent, ch in _ENTITIES[:-1]:
-        t = F.replace(t, F.lit(ent), F.lit(ch))
-    t = F.replace(t, F.lit("&amp;"), F.lit("&"))
-    return t
 
-
-# Elements of the case layout; an unclosed element ends where the next one begins.
-_STRUCTURE = "name|AustLII|catchphrases|catchphrase|sentences|sentence|case"
+def file_outcomes(keys: DataFrame, winners: DataFrame) -> DataFrame:
+    """Outcome of files (``path, id, corrupt``) given the path that won each id
+    (``id, winner_path``): 'corrupt', 'indexed' or 'superseded'."""
+    status = (F.when(F.col("corrupt"), "corrupt")
+              .when(F.col("path") == F.col("winner_path"), "indexed")
+              .otherwise("superseded"))
+    return keys.join(winners, "id", "left").select("path", "id", status.alias("status"))
 
 
-def _elements(text: Column, tag: str) -> Column:
-    """Texts of every ``tag`` element; one missing its end tag runs to the next layout
-    element (or the end of a truncated file). Inline markup inside is kept as text."""
-    pattern = rf"(?s)<{tag}(?:\s[^>]*)?>((?:(?!</{tag}>|</?(?:{_STRUCTURE})[\s>/]).)*)"
-    return F.transform(F.regexp_extract_all(text, F.lit(pattern), 1), _salvage_text)
+def ingest_status(parsed: DataFrame) -> DataFrame:
+    """Outcome per taken file of one build. Only keys travel through the shuffle, never
+    document text; they are checkpointed because both the winners and the join read
+    them, and parsing must not run twice."""
+    keys = checkpointed(parsed.select("path", "id", "batch_day", "corrupt"))
+    winners = (keys.where(~F.col("corrupt")).groupBy("id")
+               .agg(F.max(F.struct("batch_day", "path")).alias("w"))
+               .select("id", F.col("w.path").alias("winner_path")))
+    return file_outcomes(keys, winners)
 
 
-def salvage_case_fields(parsed_files: DataFrame) -> DataFrame:
-    """Best-effort fields of files that failed strict parsing (corrupt, non-empty).
+def salvage_case_fields(corrupt_files: DataFrame) -> DataFrame:
+    """Best-effort fields of files that failed strict parsing (empty files are left out).
 
-    Elements are found by pattern in the decoded text, so an unclosed tag or a missing
-    end of file loses only what is really missing: an element without its end tag runs to
-    the next element of the same kind or to the end of the text."""
-    text = _decode_declared(F.col("content"))
-    names = _elements(F.col("text"), "name")
-    urls = _elements(F.col("text"), "AustLII")
-    salvaged = parsed_files.where(F.length("content") > 0).withColumn("text", text).select(
-        "path", "id",
-        F.array_join(names, "").alias("name"),
-        F.array_join(urls, "").alias("austlii"),
-        _elements(F.col("text"), "catchphrase").alias("catchphrases"),
-        _elements(F.col("text"), "sentence").alias("sentences"))
+    Layout elements are found by their tags, so an unclosed tag or a missing end of file
+    loses only what is really missing; ``recovered`` tells whether any text was found."""
+    salvaged = corrupt_files.where(F.length("content") > 0).select(
+        "path", "id", salvage_case_xml(F.col("content")).alias("x")).select("path", "id", "x.*")
     return salvaged.withColumn(
         "recovered", (F.col("name") != "") | (F.col("austlii") != "") | (F.size("catchphrases") > 0)
         | (F.size("sentences") > 0))

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scriptorium.functions.text import word_runs
-from scriptorium.operators.joins import sized_broadcast
 
 # Entity buckets in the order a label is tested against them.
 BUCKETS = ["PERSON", "LOCATION", "ORGANIZATION"]
@@ -58,9 +57,8 @@ def field_tokens(docs: DataFrame, fields: Sequence[str] = TAGGED_FIELDS) -> Data
 def tag_with_gazetteer(docs: DataFrame, entities: DataFrame, fields: Sequence[str] = TAGGED_FIELDS) -> DataFrame:
     """Token occurrences equal to a gazetteer token, once per bucket it has there.
 
-    The gazetteer side is broadcast after a size check, so tokens are matched inside
-    the tasks that produced them and nothing is shuffled."""
-    return field_tokens(docs, fields).join(sized_broadcast(entities), "token").select(
+    Spark broadcasts a gazetteer under its size threshold and shuffles a larger one."""
+    return field_tokens(docs, fields).join(entities, "token").select(
         "id", "field", "position", "token", "bucket")
 
 
@@ -71,61 +69,9 @@ def entity_sets(tagged: DataFrame, key: str = "id") -> DataFrame:
         for b in BUCKETS])
 
 
-# Gazetteers up to this many (token, bucket) pairs are matched as literal arrays inside
-# each row; larger ones go through a join.
-LOOKUP_MAX_PAIRS = 200_000
-
-
-def gazetteer_lookup(entities: DataFrame, max_pairs: int = LOOKUP_MAX_PAIRS) -> dict[str, list[str]] | None:
-    """Tokens per bucket when the gazetteer has at most ``max_pairs`` pairs (checked with a
-    bounded count before anything is collected), else None."""
-    if entities.limit(max_pairs + 1).count() > max_pairs:
-        return None
-    out = {b: [] for b in BUCKETS}
-    for row in entities.select("token", "bucket").collect():
-        out[row["bucket"]].append(row["token"])
-    return out
-
-
-def _sql_string(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _members_of(array_col: str, values: list[str]) -> Column:
-    """Elements of ``array_col`` found in ``values``. The list is one ``IN`` predicate,
-    which the optimizer turns into a hash set built once per task, so each row costs
-    time in its own length, not the list's; it is passed as one SQL string because
-    building literals one by one from Python is far slower for long lists."""
-    if not values:
-        return empty_strings()
-    return F.expr(f"filter(`{array_col}`, t -> t IN ({','.join(map(_sql_string, sorted(values)))}))")
-
-
-def entity_sets_by_lookup(docs: DataFrame, lookup: dict[str, list[str]],
-                          fields: Sequence[str] = TAGGED_FIELDS) -> DataFrame:
-    """Adds the three entity arrays row by row: the distinct letter/digit runs of the
-    tagged fields that are in each bucket's token list. No shuffle and no join."""
-    runs = F.array_distinct(F.flatten(F.array(*[word_runs(F.coalesce(F.col(f), F.lit(""))) for f in fields])))
-    tokens = "_entity_runs"
-    with_runs = docs.withColumn(tokens, runs)
-    out = with_runs.select(*docs.columns, *[
-        F.array_sort(_members_of(tokens, lookup[b])).alias(ENTITY_COLUMNS[b]) for b in BUCKETS])
-    return out
-
-
-_UNCHECKED = object()
-
-
-def tag_documents(docs: DataFrame, entities: DataFrame, fields: Sequence[str] = TAGGED_FIELDS,
-                  lookup=_UNCHECKED) -> DataFrame:
-    """Documents with their gazetteer entity arrays: literal lookup inside each row for
-    a gazetteer of checked size, otherwise token explode, join and regroup by id.
-
-    ``lookup`` may pass the result of ``gazetteer_lookup`` computed once for many batches."""
-    if lookup is _UNCHECKED:
-        lookup = gazetteer_lookup(entities)
-    if lookup is not None:
-        return entity_sets_by_lookup(docs, lookup, fields)
+def tag_documents(docs: DataFrame, entities: DataFrame, fields: Sequence[str] = TAGGED_FIELDS) -> DataFrame:
+    """Documents with their gazetteer entity arrays. ``docs`` is read twice, for its tokens
+    and for its rows, so it should be stored if it is costly to compute."""
     return attach_entities(docs, entity_sets(tag_with_gazetteer(docs, entities, fields)))
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scriptorium.functions.text import format_entity_list, index_terms
-from scriptorium.operators.joins import sized_broadcast
 
 INDEX_FIELDS = ["id", "austlii", "name", "catchphrases", "sentences", "person", "location", "organization"]
 ENTITY_FIELDS = ["person", "location", "organization"]
@@ -41,49 +40,83 @@ def term_document_frequency(postings: DataFrame) -> DataFrame:
                                                  F.sum("tf").alias("occurrences"))
 
 
-def _request_terms(requests: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Each request expanded to (request_id, field, term) with its matching mode.
+# What makes two searches the same: where, for which terms, and whether all must occur.
+QUERY = ["scope", "terms", "match_all"]
+ALL_FIELDS = "*"
 
-    A known field searches itself, a null field searches all fields, anything else
-    searches nothing; no terms means no match."""
-    chosen = (F.when(F.col("field").isNull(), F.array(*[F.lit(f) for f in fields]))
-              .when(F.col("field").isin(*fields), F.array(F.col("field")))
-              .otherwise(F.array().cast("array<string>")))
-    terms = F.array_distinct(index_terms(F.col("query")))
-    req = requests.select("request_id", chosen.alias("fields"), terms.alias("terms"),
-                          F.coalesce(F.lower(F.col("match")) == "all", F.lit(False)).alias("match_all"))
-    req = req.select("request_id", "match_all", F.size("terms").alias("n_terms"),
-                     F.explode("fields").alias("field"), "terms")
-    return req.select("request_id", "match_all", "n_terms", "field", F.explode("terms").alias("term"))
 
+def search_queries(requests: DataFrame, fields: Sequence[str] = INDEX_FIELDS) -> DataFrame:
+    """``request_id`` and the columns of ``QUERY``. ``scope`` is a field, ``*`` for all of
+    them (null field), or null where the field is unknown, which matches nothing. Terms
+    are distinct and sorted; a search without terms matches nothing."""
+    terms = F.array_sort(F.array_distinct(index_terms(F.col("query"))))
+    scope = F.when(F.col("field").isNull(), ALL_FIELDS).when(F.col("field").isin(*fields), F.col("field"))
+    match_all = F.coalesce((F.lower(F.col("match")) == "all") & (F.size(terms) > 1), F.lit(False))
+    return requests.select("request_id", scope.alias("scope"), terms.alias("terms"), match_all.alias("match_all"))
 
-def matching_documents(postings: DataFrame, requests: DataFrame, fields: Sequence[str] = INDEX_FIELDS) -> DataFrame:
-    """``request_id, id`` for every document matching a request ('any' or 'all' terms).
 
-    The request side is broadcast after a size check, so postings are filtered where they
-    are stored instead of being shuffled to the requests."""
-    req = sized_broadcast(_request_terms(requests, fields))
-    hits = postings.select("field", "term", "id").join(req, ["field", "term"])
-    per_doc = hits.groupBy("request_id", "id", "match_all", "n_terms").agg(
-        F.count_distinct("term").alias("found"))
-    return (per_doc.where(~F.col("match_all") | (F.col("found") == F.col("n_terms")))
-            .select("request_id", "id"))
+def _query_terms(queries: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Each distinct search once for every field and term that it looks up."""
+    distinct = queries.where(F.col("scope").isNotNull()).select(*QUERY).distinct()
+    every = F.array(*[F.lit(f) for f in fields])
+    looked_in = F.when(F.col("scope") == ALL_FIELDS, every).otherwise(F.array("scope"))
+    return distinct.select(*QUERY, F.explode(looked_in).alias("field")).select(
+        *QUERY, "field", F.explode("terms").alias("term"))
+
+
+def searched_postings(postings: DataFrame, queries: DataFrame, fields: Sequence[str] = INDEX_FIELDS) -> DataFrame:
+    """``scope, field, term, id``: the postings of every searched term, once for each
+    scope it is searched in, however many requests ask for it."""
+    asked = _query_terms(queries, fields).select("scope", "field", "term").distinct()
+    return postings.select("field", "term", "id").join(asked, ["field", "term"])
+
+
+def _matches_of_several_terms(found: DataFrame, queries: DataFrame) -> DataFrame:
+    """``QUERY, id, fields``: for each distinct search of two terms or more, its matching
+    documents and the fields that hold one of the terms."""
+    several = queries.where(F.size("terms") > 1).select(*QUERY).distinct()
+    wanted = several.select(*QUERY, F.explode("terms").alias("term"))
+    per_doc = found.join(wanted, ["scope", "term"]).groupBy(*QUERY, "id").agg(
+        F.size(F.collect_set("term")).alias("n_found"), F.collect_set("field").alias("fields"))
+    return per_doc.where(~F.col("match_all") | (F.col("n_found") == F.size("terms"))).select(*QUERY, "id", "fields")
+
+
+def _as_query(found: DataFrame, *columns) -> DataFrame:
+    """Results of single terms with the columns of ``QUERY``."""
+    return found.select("scope", F.array("term").alias("terms"), F.lit(False).alias("match_all"), *columns)
 
 
 def search_index(postings: DataFrame, requests: DataFrame, page: int = 10,
                  fields: Sequence[str] = INDEX_FIELDS) -> DataFrame:
     """One row per request: ``hits`` and ``first_ids``, the ``page`` smallest matching ids.
 
-    The first page uses ``row_number() <= page``, which Spark plans as a group limit
-    applied before and after the shuffle, so no request's full hit list is collected."""
-    matches = matching_documents(postings, requests, fields)
-    hits = matches.groupBy("request_id").agg(F.count(F.lit(1)).alias("hits"))
-    w = Window.partitionBy("request_id").orderBy("id")
-    first = (matches.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= page)
-             .groupBy("request_id").agg(F.array_sort(F.collect_list("id")).alias("first_ids")))
-    return (requests.select("request_id").join(hits, "request_id", "left").join(first, "request_id", "left")
-            .select("request_id", F.coalesce("hits", F.lit(0)).cast("long").alias("hits"),
-                    F.coalesce("first_ids", F.array().cast("array<string>")).alias("first_ids")))
+    Every distinct search is answered once: one of a single term from that term's
+    postings, only others by combining terms for each document. The first page uses
+    ``row_number() <= page``, which Spark plans as a group limit applied before and after
+    the shuffle, so no full hit list is collected."""
+    queries = search_queries(requests, fields)
+    found = searched_postings(postings, queries, fields)
+    matches = _as_query(found, "id").distinct().unionByName(
+        _matches_of_several_terms(found, queries).select(*QUERY, "id"))
+    hits = matches.groupBy(*QUERY).agg(F.count(F.lit(1)).alias("hits"))
+    order = Window.partitionBy(*QUERY).orderBy("id")
+    first = (matches.withColumn("rn", F.row_number().over(order)).where(F.col("rn") <= page)
+             .groupBy(*QUERY).agg(F.array_sort(F.collect_list("id")).alias("first_ids")))
+    return queries.join(hits.join(first, QUERY), QUERY, "left").select(
+        "request_id", F.coalesce("hits", F.lit(0)).cast("long").alias("hits"),
+        F.coalesce("first_ids", F.array().cast("array<string>")).alias("first_ids"))
+
+
+def hits_by_field(postings: DataFrame, requests: DataFrame, fields: Sequence[str] = INDEX_FIELDS) -> DataFrame:
+    """``request_id, field, hits``: of the documents that match a request, how many hold
+    one of its terms in each field."""
+    queries = search_queries(requests, fields)
+    found = searched_postings(postings, queries, fields)
+    count = F.count(F.lit(1)).alias("hits")
+    single = _as_query(found.groupBy("scope", "term", "field").agg(count), "field", "hits")
+    several = _matches_of_several_terms(found, queries).select(*QUERY, F.explode("fields").alias("field"))
+    return queries.join(single.unionByName(several.groupBy(*QUERY, "field").agg(count)), QUERY).select(
+        "request_id", "field", "hits")
 
 
 def ranked_search(postings: DataFrame, requests: DataFrame, page: int = 10, k1: float = 1.2, b: float = 0.75,
@@ -92,24 +125,25 @@ def ranked_search(postings: DataFrame, requests: DataFrame, page: int = 10, k1:
 
     Field lengths and document frequencies come from the postings; a document's score
     sums the BM25 weights of the query terms over the searched fields. 'all' requests
-    keep only documents holding every term. Document frequencies are counted only for
-    the searched terms, from the postings those terms select."""
+    keep only documents holding every term. Each distinct search is ranked once, and
+    document frequencies are counted only for the searched terms."""
     lengths = postings.groupBy("field", "id").agg(F.sum("tf").alias("dl"))
     field_stats = lengths.groupBy("field").agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avgdl"))
-    req = sized_broadcast(_request_terms(requests, fields))
-    matched = postings.join(sized_broadcast(req.select("field", "term").distinct()), ["field", "term"])
+    queries = search_queries(requests, fields)
+    wanted = _query_terms(queries, fields)
+    matched = postings.join(wanted.select("field", "term").distinct(), ["field", "term"])
     df_ = matched.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
-    hits = (matched.join(req, ["field", "term"]).join(lengths, ["field", "id"])
-            .join(F.broadcast(field_stats), "field").join(df_, ["field", "term"]))
+    found = (matched.join(lengths, ["field", "id"]).join(F.broadcast(field_stats), "field")
+             .join(df_, ["field", "term"]))
     idf = F.log(F.lit(1.0) + (F.col("n_docs") - F.col("df") + 0.5) / (F.col("df") + 0.5))
     weight = idf * F.col("tf") * (k1 + 1) / (F.col("tf") + k1 * (1 - b + b * F.col("dl") / F.col("avgdl")))
-    scored = (hits.withColumn("w", weight)
-              .groupBy("request_id", "id", "match_all", "n_terms")
-              .agg(F.sum("w").alias("score"), F.count_distinct("term").alias("found"))
-              .where(~F.col("match_all") | (F.col("found") == F.col("n_terms"))))
-    w = Window.partitionBy("request_id").orderBy(F.col("score").desc(), F.col("id"))
-    return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= page)
-            .select("request_id", F.col("rank").cast("int"), "id", "score"))
+    weighted = found.select("field", "term", "id", weight.alias("w"))
+    scored = (weighted.join(wanted, ["field", "term"]).groupBy(*QUERY, "id")
+              .agg(F.sum("w").alias("score"), F.count_distinct("term").alias("n_found"))
+              .where(~F.col("match_all") | (F.col("n_found") == F.size("terms"))))
+    order = Window.partitionBy(*QUERY).orderBy(F.col("score").desc(), F.col("id"))
+    best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= page)
+    return queries.join(best, QUERY).select("request_id", F.col("rank").cast("int"), "id", "score")
 
 
 def documents_to_json(docs: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from scriptorium.functions.text import split_lines
 from scriptorium.operators import cases as cs
 from scriptorium.operators import entities as en
 from scriptorium.operators import index as ix
+from scriptorium.session import checkpointed
 from scriptorium.sources.files import _require_path, scan_xml_files
 from scriptorium.sources.sinks import write_json_lines
 from scriptorium.sources.tables import read_table, table_path
@@ -22,26 +23,23 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _entities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return en.gazetteer_entities(read_table(spark, tables_dir, "gazetteer", balance=False))
+    return en.gazetteer_entities(read_table(spark, tables_dir, "gazetteer"))
 
 
 def parsed_case_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cs.extract_case_fields(_files(spark, tables_dir))
 
 
-def index_documents(cleaned_winners: DataFrame, entities: DataFrame, lookup=None) -> DataFrame:
-    """Winning cleaned documents tagged by gazetteer lookup: the eight index fields.
-    ``lookup`` reuses a gazetteer lookup already checked and collected."""
-    if lookup is None:
-        return en.tag_documents(cleaned_winners, entities).select(*DOC_COLUMNS)
-    return en.tag_documents(cleaned_winners, entities, lookup=lookup).select(*DOC_COLUMNS)
+def index_documents(cleaned_winners: DataFrame, entities: DataFrame) -> DataFrame:
+    """Winning cleaned documents tagged by gazetteer lookup: the eight index fields."""
+    return en.tag_documents(cleaned_winners, entities).select(*DOC_COLUMNS)
 
 
 def documents_from_files(files: DataFrame, entities: DataFrame) -> DataFrame:
-    """case_files rows -> the index documents (one winner per id)."""
+    """case_files rows -> the index documents (one winner per id). The winners are
+    checkpointed, so each file is parsed once."""
     cleaned = cs.clean_case_fields(cs.extract_case_fields(files))
-    winners = cs.latest_versions(cleaned)
-    return index_documents(winners, entities)
+    return index_documents(checkpointed(cs.latest_versions(cleaned)), entities)
 
 
 def winning_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,6 +147,11 @@ def case_field_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
         missing("has_sentences").alias("missing_sentences"))
 
 
+def case_revision_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Texts added and removed each time a case arrived again as a revised document."""
+    return cs.revision_changes(parsed_case_files(spark, tables_dir))
+
+
 def ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of every taken file: indexed, superseded or corrupt."""
     return cs.ingest_status(parsed_case_files(spark, tables_dir))
@@ -211,7 +214,7 @@ def tagger_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tagged field: documents, annotated documents and unusable, repeated and orphan replies.
 
     The winning ids are checkpointed once, since three counts read them."""
-    docs = winning_documents(spark, tables_dir).select("id").checkpoint()
+    docs = checkpointed(winning_documents(spark, tables_dir).select("id"))
     raw = read_table(spark, tables_dir, "tagger_output")
     flags = en.parse_annotations(raw).select("id", "field", "parseable")
     fields = spark.createDataFrame([(f,) for f in en.TAGGED_FIELDS], "field string")
@@ -281,7 +284,7 @@ def term_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stored_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The postings built once and checkpointed, as a stored index is: searches read them
     several times without parsing the case files again."""
-    return build_inverted_index(spark, tables_dir).checkpoint()
+    return checkpointed(build_inverted_index(spark, tables_dir))
 
 
 def case_search(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -289,6 +292,11 @@ def case_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ix.search_index(stored_postings(spark, tables_dir), read_table(spark, tables_dir, "search_requests"))
 
 
+def case_search_hits_by_field(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored search and index field, the matching documents that answer it there."""
+    return ix.hits_by_field(stored_postings(spark, tables_dir), read_table(spark, tables_dir, "search_requests"))
+
+
 def case_search_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best ten documents per field search, ranked by BM25."""
     return ix.ranked_search(stored_postings(spark, tables_dir), read_table(spark, tables_dir, "search_requests"))

@@ -26,21 +26,16 @@ from scriptorium.operators import entities as en
 from scriptorium.operators import index as ix
 from scriptorium.operators import logstats as ls
 from scriptorium.sources.tables import read_table
+from scriptorium.streaming.tables import exists
 
 _COMMIT = T.StructType([T.StructField("seq", T.LongType()), T.StructField("batch", T.StringType()),
                         T.StructField("version", T.StringType())])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def committed_batches(spark: SparkSession, state_dir: str) -> list[tuple[int, str, str]]:
     """(seq, batch, version) of every applied batch, in order (one row per batch)."""
     path = f"{state_dir}/applied"
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return []
     rows = spark.read.schema(_COMMIT).parquet(path).collect()
     return sorted((r["seq"], r["batch"], r["version"]) for r in rows)
@@ -80,7 +75,7 @@ def _days(df: DataFrame, column: str) -> list[str]:
 def load_payload_stats(spark: SparkSession, tables_dir: str, state_dir: str, stop_after: int | None = None) -> DataFrame:
     """Loads the request log one UTC arrival day at a time into exact per-URL moments and
     returns the statistics after the last loaded day."""
-    log = read_table(spark, tables_dir, "request_log", balance=False).withColumn("received_day", utc_day(F.col("received_at")))
+    log = read_table(spark, tables_dir, "request_log").withColumn("received_day", utc_day(F.col("received_at")))
     days = _days(log, "received_day")
 
     def initial() -> DataFrame:
@@ -110,20 +105,18 @@ def load_case_index(spark: SparkSession, tables_dir: str, state_dir: str, stop_a
 
     Each day's taken, non-corrupt files become documents by the index rules (greatest path
     wins within the day) and replace stored documents with the same id."""
-    files = read_table(spark, tables_dir, "case_files", balance=False)
-    entities = en.gazetteer_entities(read_table(spark, tables_dir, "gazetteer", balance=False))
+    files = read_table(spark, tables_dir, "case_files")
+    entities = en.gazetteer_entities(read_table(spark, tables_dir, "gazetteer"))
     days = _days(files, "batch_day")
-    lookup = en.gazetteer_lookup(entities)
 
     def initial() -> DataFrame:
         stored = read_table(spark, tables_dir, "indexed_cases").select(*ix.INDEX_FIELDS)
         return stored.withColumn("last_batch_day", F.lit(None).cast("date"))
 
     def step(state: DataFrame, day: str) -> DataFrame:
-        from scriptorium.plans.cases import index_documents
+        from scriptorium.plans.cases import documents_from_files
         batch = files.where(F.col("batch_day") == F.lit(day).cast("date"))
-        winners = cs.latest_versions(cs.clean_case_fields(cs.extract_case_fields(batch)))
-        docs = index_documents(winners, entities, lookup).withColumn("last_batch_day", F.lit(day).cast("date"))
+        docs = documents_from_files(batch, entities).withColumn("last_batch_day", F.lit(day).cast("date"))
         return ix.upsert_documents(state, docs, fields=_INDEX_STATE).select(*_INDEX_STATE)
 
     return apply_batches(spark, state_dir, days, initial, step, stop_after).select(*_INDEX_STATE)

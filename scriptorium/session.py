@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -64,6 +64,12 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, for plans that read it several times."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -11,27 +11,9 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, balance: bool = True) -> DataFrame:
-    """One input table, read with its declared schema (column pruning and filter
-    pushdown still reach the Parquet scan).
-
-    With ``balance``, a scan that yields fewer partitions than the cluster's default
-    parallelism (a small table stored as one row group is read by a single task) is
-    spread round-robin over that many partitions, so the per-row work after it (tokenizing,
-    parsing) uses every core. Large inputs already have many splits and are left alone.
-    """
-    df = spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
-    if balance:
-        df = balanced(df)
-    return df
-
-
-def balanced(df: DataFrame) -> DataFrame:
-    """Spreads an input with fewer partitions than the default parallelism."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One input table, read with its declared schema."""
+    return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:

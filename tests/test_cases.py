@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from scriptorium.functions.xml import parse_case_document
+from scriptorium.functions.xml import parse_case_document, salvage_case_document
 from scriptorium.operators import cases as cs
 from scriptorium.operators import entities as en
 from scriptorium.operators import index as ix
@@ -190,17 +190,6 @@ def test_entity_cooccurrence_counts_documents(spark, sf001):
     assert got == expected
 
 
-def test_lookup_and_join_tagging_agree(spark, sf001):
-    winners = cases.winning_documents(spark, sf001)
-    entities = cases.gazetteer_entities(spark, sf001)
-    lookup = en.entity_sets_by_lookup(winners, en.gazetteer_lookup(entities)).select("id", "person", "location",
-                                                                                      "organization")
-    joined = en.attach_entities(winners, en.entity_sets(en.tag_with_gazetteer(winners, entities))).select(
-        "id", "person", "location", "organization")
-    assert sorted(map(tuple, lookup.collect())) == sorted(map(tuple, joined.collect()))
-    assert en.gazetteer_lookup(entities, max_pairs=10) is None
-
-
 def _tables(folder):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     rows = duckdb.sql(f"select path, batch_day, content from '{tables}/case_files.parquet'").fetchall()
@@ -270,11 +259,68 @@ def test_salvage_of_broken_files(spark):
     assert got["b"]["sentences"] == ["First.", "Sec"] and got["b"]["recovered"]
 
 
-def test_lookup_tokens_with_quotes_and_backslashes(spark):
-    docs = spark.createDataFrame([("1", "O'Brien met Smith", "in Perth")], "id string, catchphrases string, sentences string")
-    lookup = {"PERSON": ["O'Brien", "Smith", "back\\slash", "Brien"], "LOCATION": ["Perth"], "ORGANIZATION": []}
-    got = en.entity_sets_by_lookup(docs, lookup).first()
-    assert got["person"] == ["Brien", "Smith"] and got["location"] == ["Perth"] and got["organization"] == []
+@pytest.mark.parametrize("content, name", [
+    (b"<case><name>Soci\xe9t\xe9 <i>X</i>", "Société X"),                                    # undeclared Latin-1
+    (b'<?xml version="1.0" encoding="windows-1252"?><case><name>\x93A\x94', "\u201cA\u201d"),
+    (b"<case><name>O&#39;Brien &amp;lt; B</name>", "O'Brien &lt; B"),                          # resolved once
+    ("<case><name>Café".encode()[:-1], "Caf"),                                               # cut inside a letter
+    (b'<?xml version="1.0" encoding="no-such"?><case><name>A < B</name>', "A < B"),
+])
+def test_salvage_survives_bytes_that_do_not_fit(content, name):
+    assert salvage_case_document(content)["name"] == name
+
+
+def test_tagging_matches_whole_tokens_exactly(spark):
+    docs = spark.createDataFrame([("1", "O'Brien met Smith", "in Perth"), ("2", None, "")],
+                                 "id string, catchphrases string, sentences string")
+    entities = spark.createDataFrame([("O'Brien", "PERSON"), ("Smith", "PERSON"), ("Brien", "PERSON"), ("Perth", "LOCATION")],
+                                     "token string, bucket string")
+    got = {r["id"]: r for r in en.tag_documents(docs, entities).collect()}
+    assert got["1"]["person"] == ["Brien", "Smith"] and got["1"]["location"] == ["Perth"] and got["1"]["organization"] == []
+    assert got["2"]["person"] == got["2"]["location"] == []
+
+
+def _search_by_hand(docs, request):
+    """Matching ids, and per field the matching ids that hold a term there."""
+    terms = set(re.findall(r"[^\W_]+", (request["query"] or "").lower()))
+    fields = ix.INDEX_FIELDS if request["field"] is None else [f for f in ix.INDEX_FIELDS if f == request["field"]]
+    held = {i: {f: terms & words[f] for f in fields} for i, words in docs.items()}
+    match_all = (request["match"] or "").lower() == "all"
+    hits = {i for i, found in held.items()
+            if (union := set().union(*found.values())) and (not match_all or union == terms)}
+    return hits, {f: n for f in fields if (n := sum(bool(held[i][f]) for i in hits))}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_searches_match_brute_force(spark, folder, request):
+    tables = request.getfixturevalue(folder)
+    docs = {r["id"]: {f: set(re.findall(r"[^\W_]+", (" ".join(r[f]) if isinstance(r[f], list) else r[f] or "").lower()))
+                      for f in ix.INDEX_FIELDS} for r in cases.case_index(spark, tables).collect()}
+    found = {r["request_id"]: r for r in cases.case_search(spark, tables).collect()}
+    by_field = {}
+    for r in cases.case_search_hits_by_field(spark, tables).collect():
+        by_field.setdefault(r["request_id"], {})[r["field"]] = r["hits"]
+    requests = spark.read.parquet(f"{tables}/search_requests.parquet").collect()
+    assert len(found) == len(requests)
+    for r in requests:
+        hits, fields = _search_by_hand(docs, r)
+        assert found[r["request_id"]]["hits"] == len(hits), r
+        assert found[r["request_id"]]["first_ids"] == sorted(hits)[:10], r
+        assert by_field.get(r["request_id"], {}) == fields, r
+
+
+def test_revision_changes(spark):
+    def case(name, *sentences):
+        body = "".join(f"<sentence>{s}</sentence>" for s in sentences)
+        return f"<case><name>{name}</name><sentences>{body}</sentences></case>".encode()
+
+    files = _files(spark, [("/d/1/a.xml", "2026-02-02", case("A", "x", "x", "y", "")), ("/d/2/a.xml", "2026-02-03", b"<case>"),
+                           ("/d/3/a.xml", "2026-02-04", case("A", "y", "x")), ("/d/4/a.xml", "2026-02-05", case("B", "x", "y")),
+                           ("/d/1/b.xml", "2026-02-02", case("B", "z"))])
+    got = sorted(map(tuple, cs.revision_changes(cs.extract_case_fields(files)).collect()))
+    assert got == [("/d/3/a.xml", "a", "/d/1/a.xml", "sentences", "x", "removed", 1),
+                   ("/d/4/a.xml", "a", "/d/3/a.xml", "name", "A", "removed", 1),
+                   ("/d/4/a.xml", "a", "/d/3/a.xml", "name", "B", "added", 1)]
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])

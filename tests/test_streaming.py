@@ -8,7 +8,9 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from scriptorium.operators import logstats as ls
 from scriptorium.plans import cases, corpus, incremental, logs
+from scriptorium.schemas import CASE_FILES
 from scriptorium.sources.tables import read_table
 from scriptorium.streaming import cases as case_stream
 from scriptorium.streaming import corpus as corpus_stream
@@ -70,6 +72,17 @@ def test_payload_stream_survives_restart_and_quarantines(spark, sf001, scratch):
     assert rows_of(quarantine.collect()) == rows_of(logs.invalid_log_lines(spark, sf001).collect())
 
 
+def _hourly(log):
+    """Hourly totals of the lines that arrived within two hours, with the latest of their times."""
+    kept = ls.parse_log_lines(log, keep=("logged_at", "received_at")).where(
+        F.col("valid") & F.col("logged_at").isNotNull()
+        & (F.col("received_at") <= F.col("logged_at") + F.expr("INTERVAL 2 HOURS")))
+    latest = kept.agg(F.max("logged_at").alias("latest"))
+    return kept.groupBy("base_url", F.date_trunc("hour", "logged_at").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("requests"), F.sum(F.col("bytes").cast("decimal(38,0)")).alias("total_bytes")).join(
+        F.broadcast(latest))
+
+
 def test_window_stream_emits_each_window_once(spark, sf001, scratch):
     log = read_table(spark, sf001, "request_log")
     parts = _land(log, f"{scratch}/parts", 3, "received_at")
@@ -78,6 +91,9 @@ def test_window_stream_emits_each_window_once(spark, sf001, scratch):
     work = f"{scratch}/work"
     _copy_into(parts[:2], landing)
     early = log_stream.run_hourly_window_stream(spark, landing, work, finish=False).collect()
+    closed = _hourly(spark.read.parquet(landing))
+    assert rows_of(early) == rows_of(closed.where("window_start + INTERVAL 1 HOUR <= latest - INTERVAL 2 HOURS")
+                                     .drop("latest").collect())
     _copy_into(parts[2:], landing)
     final = log_stream.run_hourly_window_stream(spark, landing, work)
     keys = [(r["base_url"], r["window_start"]) for r in final.collect()]
@@ -85,12 +101,10 @@ def test_window_stream_emits_each_window_once(spark, sf001, scratch):
     final_map = {(r["base_url"], r["window_start"]): (r["requests"], r["total_bytes"]) for r in final.collect()}
     for r in early:
         assert final_map[(r["base_url"], r["window_start"])] == (r["requests"], r["total_bytes"])
-    parsed = logs.parsed_log(spark, sf001).where(
-        F.col("valid") & F.col("logged_at").isNotNull()
-        & (F.col("received_at") <= F.col("logged_at") + F.expr("INTERVAL 2 HOURS")))
-    expected = parsed.groupBy("base_url", F.date_trunc("hour", "logged_at").alias("window_start")).agg(
-        F.count(F.lit(1)).alias("requests"), F.sum(F.col("bytes").cast("decimal(38,0)")).alias("total_bytes"))
+    expected = _hourly(log).drop("latest")
     assert rows_of(final.collect()) == rows_of(expected.collect())
+    again = log_stream.run_hourly_window_stream(spark, landing, work)
+    assert rows_of(again.collect()) == rows_of(expected.collect())
 
 
 def test_case_stream_equals_batch_index(spark, sf001, scratch):
@@ -109,6 +123,20 @@ def test_case_stream_equals_batch_index(spark, sf001, scratch):
     assert reports.select("path").distinct().count() == reports.count()
 
 
+def test_case_stream_reports_a_late_older_version_as_superseded(spark, scratch):
+    files = spark.createDataFrame([
+        ("/d/2/a.xml", dt.date(2026, 2, 3), dt.datetime(2026, 2, 3), 25, bytearray(b"<case><name>B</name></case>")),
+        ("/d/1/a.xml", dt.date(2026, 2, 2), dt.datetime(2026, 2, 2), 25, bytearray(b"<case><name>A</name></case>")),
+    ], CASE_FILES)
+    gaz = spark.createDataFrame([], "token string, label string")
+    for path in ("/d/2/a.xml", "/d/1/a.xml"):
+        files.where(F.col("path") == path).write.mode("append").parquet(f"{scratch}/landing")
+        got = case_stream.run_case_index_stream(spark, f"{scratch}/landing", gaz, f"{scratch}/work")
+    assert [r["name"] for r in got.collect()] == ["B"]
+    reports = spark.read.parquet(f"{scratch}/work/ingest_report/*/v*")
+    assert {r["path"]: r["status"] for r in reports.collect()} == {"/d/2/a.xml": "indexed", "/d/1/a.xml": "superseded"}
+
+
 def test_case_index_incremental_resumes(spark, sf001, scratch):
     state = f"{scratch}/state"
     partial = incremental.load_case_index(spark, sf001, state, stop_after=4)

@@ -11,12 +11,14 @@ still reaches its reducer as one partial row per map task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scriptorium.functions.text import ngrams, tokenize
-from scriptorium.session import shared_dir
+from scriptorium.operators.joins import join_counted
+from scriptorium.session import checkpointed
 
 
 def check_order(n: int) -> int:
@@ -106,54 +108,70 @@ def count_spectrum(counts: DataFrame) -> DataFrame:
     return counts.groupBy("count").agg(F.count(F.lit(1)).alias("ngrams"))
 
 
-def _grams_with_last(tokens: Column, n: int) -> Column:
-    starts = F.sequence(F.lit(1), F.size(tokens) - F.lit(n - 1))
-    return F.transform(starts, lambda i: F.struct(
-        i.alias("p"), F.array_join(F.slice(tokens, i, n), " ").alias("gram"),
-        F.element_at(tokens, i + F.lit(n - 1)).alias("last")))
+def _spans(runs: DataFrame, n: int) -> DataFrame:
+    """Every stretch of ``n`` to ``2n`` tokens that starts and ends with a frequent n-gram.
+
+    The numbers of these two n-grams, which touch or overlap, and the length ``n`` identify
+    its text. ``before`` and ``after`` are hashes of the tokens around it (null at the ends
+    of a line)."""
+    starts = runs.select("lid", "m", "_toks", "at", F.explode(F.sequence(F.lit(1), F.size("at"))).alias("i"))
+    ends = starts.select("lid", "m", "_toks", F.element_at("at", F.col("i")).alias("start"),
+                         F.inline(F.slice("at", F.col("i"), F.lit(n + 1))))
+    length = F.lit(n) + F.col("p") - F.col("start.p")
+
+    def token_hash(index: Column) -> Column:
+        token = F.get("_toks", index)
+        return F.when(token.isNotNull(), F.xxhash64(token))
+
+    return ends.where(length <= 2 * n).select(
+        "lid", "m", F.col("start.p").alias("p"), F.col("start.id").alias("a"), F.col("id").alias("b"),
+        length.alias("n"), token_hash(F.col("start.p") - 1).alias("before"),
+        token_hash(F.col("start.p") + length).alias("after"))
+
+
+def _same_token(column: str) -> Column:
+    """Whether every row of a group has a neighbour in ``column``, and always the same."""
+    return (F.count(column) == F.count(F.lit(1))) & (F.min(column) == F.max(column))
 
 
 def closed_repeated_phrases(lines: DataFrame, min_n: int = 4, min_count: int = 3,
                             line_col: str = "line") -> DataFrame:
-    """Closed n-grams of every length ``>= min_n`` occurring at least ``min_count`` times.
+    """Closed n-grams of every length ``>= min_n`` occurring at least ``min_count`` times:
+    ``ngram, n, count``.
 
     An n-gram is closed when no one-token extension to the left or right has the same
-    count. Level-wise search: identical lines are first collapsed into one weighted row;
-    a frequent (n+1)-gram at position p needs frequent n-grams at p and p+1, so each
-    level joins the previous level's frequent occurrences with themselves shifted by
-    one and counts the survivors. Each level is checkpointed to cut lineage; the loop
-    ends when a level has no frequent n-gram.
+    count, that is, when its occurrences do not all have the same neighbour on either side.
+    Identical lines are first collapsed into one weighted row. Frequent n-grams get numbers;
+    each round finds the frequent phrases of n to 2n tokens from pairs of such numbers and
+    then doubles n, so the number of rounds grows with the logarithm of the longest phrase.
     """
     check_order(min_n)
-    shared_dir(lines.sparkSession)
-    weighted = (lines.groupBy(line_col).agg(F.count(F.lit(1)).alias("m"))
-                .select("m", tokenize(F.col(line_col)).alias("_toks"))
-                .where(F.size("_toks") >= min_n)
-                .withColumn("lid", F.monotonically_increasing_id())
-                .checkpoint())
-    occ = weighted.select("lid", "m", F.inline(_grams_with_last(F.col("_toks"), min_n)))
-    counts = occ.groupBy("gram").agg(F.sum("m").alias("c")).where(F.col("c") >= min_count)
-    freq = occ.join(counts, "gram").checkpoint()
-    results = []
-    n = min_n
+    weighted = checkpointed(lines.groupBy(line_col).agg(F.count(F.lit(1)).alias("m"))
+                            .select("m", tokenize(F.col(line_col)).alias("_toks"))
+                            .where(F.size("_toks") >= min_n)
+                            .withColumn("lid", F.monotonically_increasing_id()))
+    totals = [F.sum("m").alias("count"), F.count(F.lit(1)).alias("rows")]
+    frequent = F.col("count") >= min_count
+
+    grams = weighted.select("lid", "m", F.posexplode(ngrams(F.col("_toks"), min_n)).alias("p", "gram"))
+    names = checkpointed(grams.groupBy("gram").agg(*totals).where(frequent)
+                         .select("gram", "rows", F.monotonically_increasing_id().alias("id")))
+    found = join_counted(grams, names, ["gram"], spread_by="lid")
+    n, closed = min_n, []
     while True:
-        a = freq.select("lid", "p", "m", F.col("gram").alias("ga"), F.col("c").alias("ca"))
-        b = freq.select("lid", (F.col("p") - 1).alias("p"), F.col("gram").alias("gb"), "last",
-                        F.col("c").alias("cb"))
-        cand = a.join(b, ["lid", "p"]).withColumn("gram", F.concat_ws(" ", "ga", "last"))
-        cand_counts = cand.groupBy("gram").agg(F.sum("m").alias("c")).where(F.col("c") >= min_count)
-        nxt = cand.join(cand_counts, "gram").checkpoint()
-        not_closed = (nxt.where(F.col("c") == F.col("ca")).select(F.col("ga").alias("gram"))
-                      .union(nxt.where(F.col("c") == F.col("cb")).select(F.col("gb").alias("gram"))))
-        level = freq.select("gram", "c").distinct()
-        closed = level.join(not_closed, "gram", "left_anti").select(
-            F.col("gram").alias("ngram"), F.lit(n).cast("int").alias("n"), F.col("c").alias("count"))
-        results.append(closed)
-        n += 1
-        if nxt.isEmpty():
+        at = found.groupBy("lid").agg(F.array_sort(F.collect_list(F.struct("p", "id"))).alias("at"))
+        spans = _spans(checkpointed(weighted.join(at, "lid")), n)
+        phrases = checkpointed(
+            spans.groupBy("a", "b", "n")
+            .agg(*totals, F.min("lid").alias("lid"), F.min_by("p", "lid").alias("p"),
+                 (~_same_token("before") & ~_same_token("after")).alias("closed"))
+            .where(frequent).withColumn("id", F.monotonically_increasing_id()))
+        closed.append(phrases.where(F.col("closed") & (F.col("n") < 2 * n)).select("lid", "p", "n", "count"))
+        doubled = phrases.where(F.col("n") == 2 * n).select("a", "b", "rows", "id")
+        if doubled.isEmpty():
             break
-        freq = nxt.select("gram", "lid", "m", "p", "last", "c")
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+        found = join_counted(spans.where(F.col("n") == 2 * n), doubled, ["a", "b"], spread_by="lid")
+        n *= 2
+    text = F.array_join(F.slice("_toks", F.col("p") + 1, F.col("n")), " ")
+    return (reduce(DataFrame.unionByName, closed).join(weighted, "lid")
+            .select(text.alias("ngram"), F.col("n").cast("int").alias("n"), "count"))

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scriptorium.operators import ngrams as ng
+from scriptorium.operators.joins import join_counted
 from scriptorium.operators.sketches import heavy_hitters
 from scriptorium.plans import corpus
 from scriptorium.sources.sinks import write_ngram_tsv
@@ -130,6 +131,31 @@ def test_closed_phrases_match_brute_force(spark):
     assert got == expected
 
 
+def test_closed_phrases_of_a_long_repeated_line(spark):
+    # Made-up words: one long line three times, and a part of it in two other lines.
+    words = [f"w{i}" for i in range(500)]
+    rows = [("f.txt", i, " ".join(words)) for i in range(3)]
+    rows += [("g.txt", 1, " ".join(["x"] + words[100:230] + ["y"])), ("g.txt", 2, " ".join(words[100:230]))]
+    got = {(r["ngram"], r["n"], r["count"]) for r in ng.closed_repeated_phrases(_lines(spark, rows), 4, 3).collect()}
+    assert got == {(" ".join(words), 500, 3), (" ".join(words[100:230]), 130, 5)}
+
+
+def test_closed_phrases_of_one_repeated_word(spark):
+    rows = [("f.txt", 1, "a " * 30), ("f.txt", 2, "b a a a a a"), ("f.txt", 3, ""), ("f.txt", 4, None)]
+    got = {r["n"]: r["count"] for r in ng.closed_repeated_phrases(_lines(spark, rows), 4, 3).collect()}
+    assert got == {n: 31 - n + max(0, 6 - n) for n in range(4, 29)}
+
+
+def test_hot_keys_join_like_others(spark):
+    rows = spark.createDataFrame([("hot" if i % 3 else f"k{i % 90}", i) for i in range(6000)] + [(None, -1)],
+                                 "key string, i int")
+    lookup = rows.groupBy("key").agg(F.count("i").alias("rows"), F.max("i").alias("latest"))
+    got = join_counted(rows, lookup, ["key"], spread_by="i")
+    assert got.count() == 6000 and got.select("i").distinct().count() == 6000
+    assert got.columns == ["key", "i", "rows", "latest"]
+    assert {r["latest"] for r in got.where("key = 'hot'").collect()} == {5999}
+
+
 def test_heavy_hitter_bounds(spark, sf001):
     occ = ng.explode_ngrams(corpus._lines(spark, sf001), 3, keep=[])
     exact = {r["ngram"]: r["count"] for r in ng.ngram_count(occ).collect()}

@@ -3,6 +3,9 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +14,13 @@ from scriptorium.operators import cases as cs
 from scriptorium.operators import entities as en
 from scriptorium.operators import index as ix
 from scriptorium.session import checkpointed
+from scriptorium.sources.changes import apply_changes, read_changes
 from scriptorium.sources.files import _require_path, scan_xml_files
 from scriptorium.sources.sinks import write_json_lines
 from scriptorium.sources.tables import read_table, table_path
 
 DOC_COLUMNS = ix.INDEX_FIELDS
+log = logging.getLogger(__name__)
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,17 +104,13 @@ def replace_index(spark: SparkSession, docs: DataFrame, store_dir: str) -> str:
     committed version. Earlier versions are left in place, never deleted. Returns the
     new version's path."""
     from scriptorium.schemas import CASE_DOCUMENT
-    from scriptorium.streaming.tables import commit_version, commits
-    done = commits(spark, store_dir)
-    commit_version(spark, store_dir, done[-1][0] + 1 if done else 0, docs.to(CASE_DOCUMENT))
-    return commits(spark, store_dir)[-1][1]
+    return apply_changes(spark, store_dir, uuid.uuid4().hex, docs.to(CASE_DOCUMENT), replace=True)
 
 
 def read_index(spark: SparkSession, store_dir: str) -> DataFrame:
     """The current documents of a store written by ``replace_index`` (empty if none)."""
     from scriptorium.schemas import CASE_DOCUMENT
-    from scriptorium.streaming.tables import current
-    return current(spark, store_dir, CASE_DOCUMENT)
+    return read_changes(spark, store_dir, CASE_DOCUMENT)
 
 
 def case_file_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -406,6 +407,8 @@ def train_entity_tagger(spark: SparkSession, tables_dir: str, model_dir: str):
         "held_out", F.col("id").endswith("0")).checkpoint()
     model = tg.fit_tagger(rows.where(~F.col("held_out")))
     quality = tg.evaluate(tg.predict_buckets(model, rows.where(F.col("held_out"))))
+    log.info("entity tagger in %s: held-out macro-F1 %.3f, false-entity rate %.3f",
+             model_dir, quality.macro_f1, quality.false_entity_rate)
     model.write().save(f"{model_dir}/model")
     spark.createDataFrame([(quality.macro_f1, quality.false_entity_rate, *[quality.per_bucket_f1[b]
                                                                           for b in tg.ENTITY_LABELS])],
@@ -414,12 +417,15 @@ def train_entity_tagger(spark: SparkSession, tables_dir: str, model_dir: str):
     return model, quality
 
 
-def learned_entity_tagger(spark: SparkSession, tables_dir: str) -> DataFrame:
+def learned_entity_tagger(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Buckets predicted by the learned tagger for every token of the cases the stored
-    tagger never saw (no usable reply)."""
+    tagger never saw (no usable reply).
+
+    The model and its held-out quality are saved in ``model_dir``, or else in a new folder
+    under the shared one; the log names it together with the quality."""
     from scriptorium.operators import tagger as tg
     from scriptorium.session import new_run_dir
-    model, _ = train_entity_tagger(spark, tables_dir, new_run_dir(spark, "entity-tagger"))
+    model, _ = train_entity_tagger(spark, tables_dir, model_dir or new_run_dir(spark, "entity-tagger"))
     seen = en.parse_annotations(read_table(spark, tables_dir, "tagger_output")).where(F.col("parseable")).select("id")
     unseen = winning_documents(spark, tables_dir).join(seen, "id", "left_anti")
     rows = tg.document_rows(unseen)

@@ -1,70 +1,33 @@
-"""Batch-by-batch loads into stored state, restartable and idempotent.
+"""Day-by-day loads into stored tables, restartable and idempotent.
 
-State lives under one folder:
-
-* ``versions/<n>-<token>/``: the full state after the n-th applied batch, written to a
-  new folder every time, so a load never writes over what it reads;
-* ``applied/``: one small commit record per applied batch (batch key, version path),
-  appended only after the version is completely written.
-
-A load lists the committed batches first, skips them (reapplying a batch changes
-nothing) and resumes at the first batch not yet applied.
+Each day stores only its own rows as one change set (see ``sources/changes.py``), and the
+rows of all days are combined when the table is read. A load skips the days already
+applied and resumes at the first one that is not.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from scriptorium.functions.times import utc_day
 from scriptorium.operators import cases as cs
 from scriptorium.operators import entities as en
 from scriptorium.operators import index as ix
 from scriptorium.operators import logstats as ls
+from scriptorium.sources.changes import applied_batches, apply_changes, read_changes
 from scriptorium.sources.tables import read_table
-from scriptorium.streaming.tables import exists
-
-_COMMIT = T.StructType([T.StructField("seq", T.LongType()), T.StructField("batch", T.StringType()),
-                        T.StructField("version", T.StringType())])
-
-
-def committed_batches(spark: SparkSession, state_dir: str) -> list[tuple[int, str, str]]:
-    """(seq, batch, version) of every applied batch, in order (one row per batch)."""
-    path = f"{state_dir}/applied"
-    if not exists(spark, path):
-        return []
-    rows = spark.read.schema(_COMMIT).parquet(path).collect()
-    return sorted((r["seq"], r["batch"], r["version"]) for r in rows)
-
-
-def apply_batches(spark: SparkSession, state_dir: str, batches: Sequence[str],
-                  initial: Callable[[], DataFrame], step: Callable[[DataFrame, str], DataFrame],
-                  stop_after: int | None = None) -> DataFrame:
-    """Applies ``step(state, batch)`` for every batch not yet committed, in the given order,
-    and returns the state after the last one. ``stop_after`` ends the run early (as a stop
-    would); calling again resumes."""
-    done = committed_batches(spark, state_dir)
-    applied = {b for _, b, _ in done}
-    state = spark.read.parquet(done[-1][2]) if done else initial()
-    seq = done[-1][0] if done else 0
-    ran = 0
-    for batch in batches:
-        if batch in applied:
-            continue
-        if stop_after is not None and ran >= stop_after:
-            break
-        seq += 1
-        version = f"{state_dir}/versions/{seq:06d}-{uuid.uuid4().hex[:8]}"
-        step(state, batch).write.mode("errorifexists").parquet(version)
-        spark.createDataFrame([(seq, batch, version)], _COMMIT).coalesce(1) \
-            .write.mode("append").parquet(f"{state_dir}/applied")
-        state = spark.read.parquet(version)
-        ran += 1
-    return state
+
+
+def apply_batches(spark: SparkSession, state_dir: str, batches: Sequence[str], changes: Callable[[str], DataFrame],
+                  combine: Callable[[DataFrame], DataFrame], stop_after: int | None = None) -> None:
+    """Stores ``changes(batch)`` for every batch not yet applied, in the given order.
+    ``stop_after`` ends the run early (as a stop would); calling again resumes."""
+    applied = set(applied_batches(spark, state_dir))
+    for batch in [b for b in batches if b not in applied][:stop_after]:
+        apply_changes(spark, state_dir, batch, changes(batch), combine=combine)
 
 
 def _days(df: DataFrame, column: str) -> list[str]:
@@ -75,20 +38,17 @@ def _days(df: DataFrame, column: str) -> list[str]:
 def load_payload_stats(spark: SparkSession, tables_dir: str, state_dir: str, stop_after: int | None = None) -> DataFrame:
     """Loads the request log one UTC arrival day at a time into exact per-URL moments and
     returns the statistics after the last loaded day."""
-    log = read_table(spark, tables_dir, "request_log").withColumn("received_day", utc_day(F.col("received_at")))
-    days = _days(log, "received_day")
+    log = read_table(spark, tables_dir, "request_log")
+    days = _days(log.select(utc_day(F.col("received_at")).alias("received_day")), "received_day")
 
-    def initial() -> DataFrame:
-        return spark.createDataFrame([], "base_url string, " + ls.MOMENTS_SCHEMA)
+    def moments_of(day: str) -> DataFrame:
+        start = F.lit(f"{day}T00:00:00Z").cast("timestamp")
+        batch = log.where((F.col("received_at") >= start) & (F.col("received_at") < start + F.expr("INTERVAL 24 HOURS")))
+        return ls.payload_moments(ls.parse_log_lines(batch).where(F.col("valid")))
 
-    def step(state: DataFrame, day: str) -> DataFrame:
-        start = F.lit(day).cast("timestamp")
-        batch = log.where((F.col("received_at") >= start) & (F.col("received_at") < start + F.expr("INTERVAL 1 DAY")))
-        moments = ls.payload_moments(ls.parse_log_lines(batch).where(F.col("valid")))
-        return ls.merge_moments(state.unionByName(moments))
-
-    state = apply_batches(spark, state_dir, days, initial, step, stop_after)
-    return ls.moments_to_stats(state, with_requests=True)
+    apply_batches(spark, state_dir, days, moments_of, ls.merge_moments, stop_after)
+    moments = ls.merge_moments(read_changes(spark, state_dir, "base_url string, " + ls.MOMENTS_SCHEMA))
+    return ls.moments_to_stats(moments, with_requests=True)
 
 
 def payload_stats_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,26 +60,29 @@ def payload_stats_incremental(spark: SparkSession, tables_dir: str) -> DataFrame
 _INDEX_STATE = ix.INDEX_FIELDS + ["last_batch_day"]
 
 
+def _latest_documents(stored: DataFrame) -> DataFrame:
+    return cs.latest_versions(stored, order=("last_batch_day",)).select(*_INDEX_STATE)
+
+
 def load_case_index(spark: SparkSession, tables_dir: str, state_dir: str, stop_after: int | None = None) -> DataFrame:
-    """Applies the case-file batches one day at a time, oldest first, onto the stored index.
+    """Applies the case-file batches one day at a time, oldest first, to the stored index.
 
     Each day's taken, non-corrupt files become documents by the index rules (greatest path
-    wins within the day) and replace stored documents with the same id."""
+    wins within the day) and replace documents of the same id from the days before and
+    from the index that was there at the start."""
+    from scriptorium.plans.cases import documents_from_files
     files = read_table(spark, tables_dir, "case_files")
     entities = en.gazetteer_entities(read_table(spark, tables_dir, "gazetteer"))
-    days = _days(files, "batch_day")
-
-    def initial() -> DataFrame:
-        stored = read_table(spark, tables_dir, "indexed_cases").select(*ix.INDEX_FIELDS)
-        return stored.withColumn("last_batch_day", F.lit(None).cast("date"))
+    before = (read_table(spark, tables_dir, "indexed_cases").select(*ix.INDEX_FIELDS)
+              .withColumn("last_batch_day", F.lit(None).cast("date")))
 
-    def step(state: DataFrame, day: str) -> DataFrame:
-        from scriptorium.plans.cases import documents_from_files
+    def documents_of(day: str) -> DataFrame:
         batch = files.where(F.col("batch_day") == F.lit(day).cast("date"))
-        docs = documents_from_files(batch, entities).withColumn("last_batch_day", F.lit(day).cast("date"))
-        return ix.upsert_documents(state, docs, fields=_INDEX_STATE).select(*_INDEX_STATE)
+        return documents_from_files(batch, entities).withColumn("last_batch_day", F.lit(day).cast("date"))
 
-    return apply_batches(spark, state_dir, days, initial, step, stop_after).select(*_INDEX_STATE)
+    apply_batches(spark, state_dir, _days(files, "batch_day"), documents_of, _latest_documents, stop_after)
+    loaded = read_changes(spark, state_dir, before.schema)
+    return _latest_documents(before.unionByName(loaded))
 
 
 def case_index_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from scriptorium.functions.times import utc_day, utc_hour
 from scriptorium.operators import logstats as ls
+from scriptorium.operators.joins import join_counted
+from scriptorium.session import checkpointed
 from scriptorium.sources.files import scan_delimited_log
 from scriptorium.sources.sinks import refuse_existing, write_stats_text
 from scriptorium.sources.tables import read_table
@@ -188,7 +190,7 @@ def payload_outliers(spark: SparkSession, tables_dir: str, min_lines: int = 30)
     """Valid requests more than three population standard deviations above their URL's mean.
 
     Decided on integers for every valid size, see ``logstats.is_outlier``. Mean and deviation
-    are reported as doubles."""
+    are reported as doubles. The lines of a very busy URL are split over several tasks."""
     valid = _valid(spark, tables_dir)
     n = F.col("requests").cast(ls.EXACT)
     moments = ls.payload_moments(valid).where(F.col("requests") >= min_lines)
@@ -196,10 +198,12 @@ def payload_outliers(spark: SparkSession, tables_dir: str, min_lines: int = 30)
     offset = F.col("over_mean").cast("double") / n.cast("double")
     variance = (F.col("variance").cast("double") + F.col("variance_rest").cast("double") / n.cast("double")
                 - offset * offset)
-    stats = stats.select("base_url", "requests", "mean", "over_mean", "variance", "variance_rest",
-                         (F.col("mean").cast("double") + offset).alias("url_mean"),
-                         F.sqrt(F.greatest(F.lit(0.0), variance)).alias("url_stddev"))
-    joined = valid.select("line_id", "base_url", "bytes").join(stats, "base_url")
+    stats = checkpointed(stats.select(
+        "base_url", "requests", "mean", "over_mean", "variance", "variance_rest",
+        (F.col("mean").cast("double") + offset).alias("url_mean"),
+        F.sqrt(F.greatest(F.lit(0.0), variance)).alias("url_stddev")))
+    joined = join_counted(valid.select("line_id", "base_url", "bytes"), stats, ["base_url"],
+                          spread_by="line_id", count="requests")
     return (joined.where(ls.is_outlier(F.col("bytes"), deviations=3))
             .select("line_id", "base_url", "bytes", "url_mean", "url_stddev"))
 

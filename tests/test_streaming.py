@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from scriptorium.operators import logstats as ls
 from scriptorium.plans import cases, corpus, incremental, logs
 from scriptorium.schemas import CASE_FILES
+from scriptorium.sources import changes
 from scriptorium.sources.tables import read_table
 from scriptorium.streaming import cases as case_stream
 from scriptorium.streaming import corpus as corpus_stream
@@ -18,6 +19,24 @@ from scriptorium.streaming import logs as log_stream
 from tests.oracle import rows_of
 
 
+def test_a_batch_writes_only_its_own_rows_and_only_once(spark, scratch):
+    table, schema = f"{scratch}/totals", "key string, n long"
+
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    assert changes.read_changes(spark, table, schema).count() == 0
+    for batch in range(7):
+        rows = spark.createDataFrame([("all", 1), (f"k{batch}", batch)], schema)
+        path = changes.apply_changes(spark, table, str(batch), rows, combine=add_up, combine_after=3)
+        assert spark.read.parquet(path).count() == 2
+        assert changes.apply_changes(spark, table, str(batch), rows, combine=add_up, combine_after=3) == path
+        got = {r["key"]: r["n"] for r in add_up(changes.read_changes(spark, table, schema)).collect()}
+        assert got == {"all": batch + 1} | {f"k{b}": b for b in range(batch + 1)}
+    assert changes.applied_batches(spark, table) == [str(b) for b in range(7)]
+    assert changes.read_changes(spark, table, schema).count() < 14
+
+
 def _land(df, folder, parts: int, order: str) -> list[str]:
     """Writes ``df`` as ``parts`` Parquet files, one folder per arrival, in ``order``."""
     ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order))).cache()
@@ -119,7 +138,8 @@ def test_case_stream_equals_batch_index(spark, sf001, scratch):
     _copy_into(parts[1:], landing)
     got = case_stream.run_case_index_stream(spark, landing, gaz, work)
     assert rows_of(got.collect()) == rows_of(cases.case_index(spark, sf001).collect())
-    reports = spark.read.parquet(f"{work}/ingest_report/*/v*")
+    reports = case_stream.stream_report(spark, work)
+    assert reports.count() == files.where("path like '%.xml'").count()
     assert reports.select("path").distinct().count() == reports.count()
 
 
@@ -133,14 +153,14 @@ def test_case_stream_reports_a_late_older_version_as_superseded(spark, scratch):
         files.where(F.col("path") == path).write.mode("append").parquet(f"{scratch}/landing")
         got = case_stream.run_case_index_stream(spark, f"{scratch}/landing", gaz, f"{scratch}/work")
     assert [r["name"] for r in got.collect()] == ["B"]
-    reports = spark.read.parquet(f"{scratch}/work/ingest_report/*/v*")
+    reports = case_stream.stream_report(spark, f"{scratch}/work")
     assert {r["path"]: r["status"] for r in reports.collect()} == {"/d/2/a.xml": "indexed", "/d/1/a.xml": "superseded"}
 
 
 def test_case_index_incremental_resumes(spark, sf001, scratch):
     state = f"{scratch}/state"
     partial = incremental.load_case_index(spark, sf001, state, stop_after=4)
-    assert len(incremental.committed_batches(spark, state)) == 4
+    assert len(changes.applied_batches(spark, state)) == 4
     final = incremental.load_case_index(spark, sf001, state)
     again = incremental.load_case_index(spark, sf001, state)
     upserted = cases.upsert_case_documents(spark, sf001).drop("origin")
@@ -150,7 +170,7 @@ def test_case_index_incremental_resumes(spark, sf001, scratch):
     kept = final.where(F.col("last_batch_day").isNull()).select("id")
     new_ids = cases.case_index(spark, sf001).select("id")
     assert kept.join(new_ids, "id").count() == 0
-    days = [b for _, b, _ in incremental.committed_batches(spark, state)]
+    days = changes.applied_batches(spark, state)
     assert days == sorted(days) and len(days) == len(set(days))
     assert dt.date.fromisoformat(days[-1])
 

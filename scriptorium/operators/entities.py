@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scriptorium.functions.text import word_runs
+from scriptorium.functions.text import WORD_PATTERN, word_runs
 
 # Entity buckets in the order a label is tested against them.
 BUCKETS = ["PERSON", "LOCATION", "ORGANIZATION"]
@@ -62,6 +62,28 @@ def tag_with_gazetteer(docs: DataFrame, entities: DataFrame, fields: Sequence[st
         "id", "field", "position", "token", "bucket")
 
 
+def full_names(docs: DataFrame, entities: DataFrame, fields: Sequence[str] = TAGGED_FIELDS) -> DataFrame:
+    """Names of neighbouring entity tokens: ``bucket, name, mentions, documents``.
+
+    Tokens of one bucket with only spaces between them form one name, as long as possible;
+    ``mentions`` counts that full name alone, not longer ones that hold it."""
+    texts = F.inline(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("text")) for f in fields]))
+    between = F.split("text", WORD_PATTERN, -1)
+    tokens = F.zip_with(word_runs(F.col("text")), F.slice(between, F.lit(1), F.size(between) - 1),
+                        lambda token, gap: F.struct(token.alias("token"), gap.rlike("^ +$").alias("follows")))
+    rows = docs.select("id", texts).select("id", "field", F.posexplode(tokens).alias("position", "t"))
+    tagged = rows.select("id", "field", "position", "t.*").join(entities, "token")
+    in_text = Window.partitionBy("id", "field", "bucket").orderBy("position")
+    goes_on = F.col("follows") & (F.lag("position").over(in_text) == F.col("position") - 1)
+    starts = tagged.withColumn("starts", F.when(goes_on, 0).otherwise(1))
+    numbered = starts.withColumn("nth", F.sum("starts").over(in_text))
+    parts = F.array_sort(F.collect_list(F.struct("position", "token")))
+    names = numbered.groupBy("id", "field", "bucket", "nth").agg(F.array_join(parts["token"], " ").alias("name"))
+    per_document = names.groupBy("bucket", "name", "id").agg(F.count(F.lit(1)).alias("mentions"))
+    return per_document.groupBy("bucket", "name").agg(F.sum("mentions").alias("mentions"),
+                                                      F.count(F.lit(1)).alias("documents"))
+
+
 def entity_sets(tagged: DataFrame, key: str = "id") -> DataFrame:
     """Per key, the distinct tokens of each bucket, sorted by code point."""
     return tagged.groupBy(key).agg(*[

@@ -8,7 +8,7 @@ loads merge with new ones by addition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scriptorium.functions.payload import field, log_fields, payload_bytes, payload_unit, payload_well_formed
@@ -170,3 +170,39 @@ def payload_stats(parsed: DataFrame, with_requests: bool = False) -> DataFrame:
     """Per base URL statistics over the valid lines of a parsed log."""
     valid = parsed.where(F.col("valid"))
     return moments_to_stats(payload_moments(valid), with_requests=with_requests)
+
+
+def busiest_windows(requests: DataFrame, key: str = "base_url", at: str = "logged_at", value: str = "bytes",
+                    seconds: int = 3600) -> DataFrame:
+    """For each key, the window of this length with the largest sum of ``value``, wherever it
+    starts: ``key, window_start, total_bytes, requests``. Ties go to the earliest start.
+
+    A window is a difference of two running totals, one before its first request and one
+    at its end. Time is cut into pieces of a window's length, and each piece is totalled
+    together with the next one, so even the busiest key is spread over many tasks."""
+    length = seconds * 1_000_000
+    moments = requests.groupBy(key, F.unix_micros(at).alias("at")).agg(
+        F.sum(F.col(value).cast(EXACT)).cast(EXACT).alias("bytes"), F.count(F.lit(1)).alias("n"))
+    piece, nothing = F.floor(F.col("at") / length), F.lit(0).cast(EXACT)
+
+    def event(piece: Column, time: Column, start: Column, ends: bool, amount: Column, n: Column) -> Column:
+        return F.struct(piece.alias("piece"), time.alias("time"), start.alias("start"), F.lit(ends).alias("ends"),
+                        amount.alias("bytes"), n.alias("n"))
+
+    now, amount, n = F.col("at"), F.col("bytes"), F.col("n")
+    events = moments.select(key, F.inline(F.array(
+        event(piece, now, now, False, amount, n),
+        event(piece - 1, now, F.lit(None).cast("long"), False, amount, n),
+        event(piece, now + length, now, True, nothing, F.lit(0).cast("long")))))
+    so_far = (Window.partitionBy(key, "piece").orderBy("time", F.desc("ends"))
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    totals = events.select(key, "start", "ends", F.sum("bytes").over(so_far).alias("sum_to"),
+                           F.sum("n").over(so_far).alias("n_to"), "bytes", "n").where(F.col("start").isNotNull())
+
+    def between(to: str, own: str) -> Column:
+        return F.max(F.when(F.col("ends"), F.col(to))) - F.max(F.when(~F.col("ends"), F.col(to) - F.col(own)))
+
+    windows = totals.groupBy(key, "start").agg(between("sum_to", "bytes").cast(EXACT).alias("total_bytes"),
+                                               between("n_to", "n").alias("requests"))
+    best = windows.groupBy(key).agg(F.max(F.struct("total_bytes", (-F.col("start")).alias("before"), "requests")).alias("w"))
+    return best.select(key, F.timestamp_micros(-F.col("w.before")).alias("window_start"), "w.total_bytes", "w.requests")

@@ -108,6 +108,40 @@ def count_spectrum(counts: DataFrame) -> DataFrame:
     return counts.groupBy("count").agg(F.count(F.lit(1)).alias("ngrams"))
 
 
+def _surprise(observed: Column, expected: Column) -> Column:
+    return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
+
+
+def word_collocations(lines: DataFrame, min_count: int = 2, min_score: float = 10.83,
+                      line_col: str = "line") -> DataFrame:
+    """Neighbouring words that stand together more often than chance would have it:
+    ``first_word, second_word, count, score``.
+
+    The score is the log-likelihood ratio of the pair's two-by-two table; 10.83 is reached
+    by chance in one case of a thousand. Pairs are counted before anything is joined, and
+    the pairs of a very common word are split over several tasks."""
+    toks = F.col("_toks")
+    rest = F.greatest(F.size(toks) - 1, F.lit(0))
+    neighbours = F.zip_with(F.slice(toks, F.lit(1), rest), F.slice(toks, F.lit(2), rest),
+                            lambda a, b: F.struct(a.alias("first_word"), b.alias("second_word")))
+    pairs = with_tokens(lines, [], line_col).where(F.size(toks) > 1).select(F.inline(neighbours))
+    pairs = checkpointed(pairs.groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("count")))
+    total = pairs.agg(F.sum("count")).first()[0] or 0
+    found = filter_min_count(pairs, min_count)
+    for word, other, n in (("first_word", "second_word", "begins"), ("second_word", "first_word", "ends")):
+        per_word = checkpointed(pairs.groupBy(word).agg(
+            F.sum("count").alias(n), F.count_if(F.col("count") >= min_count).alias("rows")).where("rows > 0"))
+        found = join_counted(found, per_word, [word], spread_by=other).drop("rows")
+    a, r, c, all_ = F.col("count"), F.col("begins"), F.col("ends"), F.lit(total)
+    exact = "decimal(19,0)"
+    likelier = a.cast(exact) * all_.cast(exact) > r.cast(exact) * c.cast(exact)
+    rd, cd, nd = r.cast("double"), c.cast("double"), all_.cast("double")
+    score = 2 * (_surprise(a, rd * cd / nd) + _surprise(r - a, rd * (nd - cd) / nd)
+                 + _surprise(c - a, (nd - rd) * cd / nd) + _surprise(all_ - r - c + a, (nd - rd) * (nd - cd) / nd))
+    return (found.where(likelier).select("first_word", "second_word", "count", score.alias("score"))
+            .where(F.col("score") >= min_score))
+
+
 def _spans(runs: DataFrame, n: int) -> DataFrame:
     """Every stretch of ``n`` to ``2n`` tokens that starts and ends with a frequent n-gram.
 

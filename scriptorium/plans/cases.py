@@ -173,6 +173,11 @@ def tag_entities_gazetteer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return en.tag_with_gazetteer(winning_documents(spark, tables_dir), _entities(spark, tables_dir))
 
 
+def entity_full_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People, places and organizations by their full names, with mentions and documents."""
+    return en.full_names(winning_documents(spark, tables_dir), _entities(spark, tables_dir))
+
+
 def flatten_annotations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per token of the usable stored tagger replies."""
     return en.flatten_annotations(read_table(spark, tables_dir, "tagger_output"))

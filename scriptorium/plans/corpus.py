@@ -76,6 +76,11 @@ def ngram_index_multi_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ng.multi_order_index(_lines(spark, tables_dir), [1, 2, 3, 4, 5], 2)
 
 
+def word_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word pairs that stand next to each other far more often than chance would have it."""
+    return ng.word_collocations(_lines(spark, tables_dir))
+
+
 def repeated_phrases_all_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed phrases of four or more tokens occurring at least three times."""
     return ng.closed_repeated_phrases(_lines(spark, tables_dir), min_n=4, min_count=3)

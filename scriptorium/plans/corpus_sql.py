@@ -69,3 +69,17 @@ g as (select file, unnest({_grams(3, _TOKENS)}) as ngram from l)
 select ngram, count(*) as count, list_sort(list(distinct file) filter (where file is not null)) as files
 from g group by ngram having count(*) >= 3
 """
+
+WORD_COLLOCATIONS_SQL = f"""
+with l as (select {_TOKENS} as t from corpus_lines),
+o as (select unnest(t[1:len(t) - 1]) as first_word, unnest(t[2:len(t)]) as second_word from l where len(t) > 1),
+p as (select first_word, second_word, count(*)::double as a from o group by all),
+m as (select *, sum(a) over (partition by first_word) as r, sum(a) over (partition by second_word) as c,
+        sum(a) over () as n from p),
+s as (select *, 2 * (a * ln(a / (r * c / n))
+        + case when r > a then (r - a) * ln((r - a) / (r * (n - c) / n)) else 0 end
+        + case when c > a then (c - a) * ln((c - a) / ((n - r) * c / n)) else 0 end
+        + case when n - r - c + a > 0 then (n - r - c + a) * ln((n - r - c + a) / ((n - r) * (n - c) / n)) else 0 end)
+        as score from m)
+select first_word, second_word, a::bigint as count, score from s where a >= 2 and a * n > r * c and score >= 10.83
+"""

@@ -17,12 +17,13 @@ from scriptorium.operators import cases as cs
 from scriptorium.operators import entities as en
 from scriptorium.operators import index as ix
 from scriptorium.operators import logstats as ls
+from scriptorium.session import checkpointed, new_run_dir
 from scriptorium.sources.changes import applied_batches, apply_changes, read_changes
 from scriptorium.sources.tables import read_table
 
 
 def apply_batches(spark: SparkSession, state_dir: str, batches: Sequence[str], changes: Callable[[str], DataFrame],
-                  combine: Callable[[DataFrame], DataFrame], stop_after: int | None = None) -> None:
+                  combine: Callable[[DataFrame], DataFrame] | None = None, stop_after: int | None = None) -> None:
     """Stores ``changes(batch)`` for every batch not yet applied, in the given order.
     ``stop_after`` ends the run early (as a stop would); calling again resumes."""
     applied = set(applied_batches(spark, state_dir))
@@ -53,7 +54,6 @@ def load_payload_stats(spark: SparkSession, tables_dir: str, state_dir: str, sto
 
 def payload_stats_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-URL statistics kept current by daily loads into stored running moments."""
-    from scriptorium.session import new_run_dir
     return load_payload_stats(spark, tables_dir, new_run_dir(spark, "payload-stats-state"))
 
 
@@ -87,5 +87,32 @@ def load_case_index(spark: SparkSession, tables_dir: str, state_dir: str, stop_a
 
 def case_index_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored case index after applying every daily batch of case files in order."""
-    from scriptorium.session import new_run_dir
     return load_case_index(spark, tables_dir, new_run_dir(spark, "case-index-state"))
+
+
+ALERTS_SCHEMA = "request_id long, batch_day date, hits long, first_ids array<string>"
+
+
+def load_search_alerts(spark: SparkSession, tables_dir: str, state_dir: str, stop_after: int | None = None) -> DataFrame:
+    """Runs the standing searches over each day's new documents and returns all alerts:
+    one for each request and day with a match. A search stands from the day after it was
+    issued, and a revised case alerts again on its new day."""
+    from scriptorium.plans.cases import documents_from_files
+    files = read_table(spark, tables_dir, "case_files")
+    entities = en.gazetteer_entities(read_table(spark, tables_dir, "gazetteer"))
+    requests = read_table(spark, tables_dir, "search_requests")
+
+    def alerts_of(day: str) -> DataFrame:
+        batch_day = F.lit(day).cast("date")
+        arrived = documents_from_files(files.where(F.col("batch_day") == batch_day), entities)
+        standing = requests.where(utc_day(F.col("issued_at")) < batch_day)
+        found = ix.search_index(checkpointed(ix.build_inverted_index(arrived)), standing).where("hits > 0")
+        return found.select("request_id", batch_day.alias("batch_day"), "hits", "first_ids")
+
+    apply_batches(spark, state_dir, _days(files, "batch_day"), alerts_of, stop_after=stop_after)
+    return read_changes(spark, state_dir, ALERTS_SCHEMA)
+
+
+def case_search_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which newly arrived cases match each standing search, day by day."""
+    return load_search_alerts(spark, tables_dir, new_run_dir(spark, "search-alerts"))

@@ -208,6 +208,13 @@ def payload_outliers(spark: SparkSession, tables_dir: str, min_lines: int = 30)
             .select("line_id", "base_url", "bytes", "url_mean", "url_stddev"))
 
 
+def peak_payload_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each URL's heaviest hour of traffic, wherever it starts; a re-delivered line counts once."""
+    log = read_table(spark, tables_dir, "request_log").where(F.col("logged_at").isNotNull())
+    arrived = log.select("shard", "logged_at", "line").distinct()
+    return ls.busiest_windows(ls.parse_log_lines(arrived, keep=("logged_at",)).where(F.col("valid")))
+
+
 def url_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw base URLs whose trimmed, lower-cased, slash-stripped form has several spellings."""
     parsed = parsed_log(spark, tables_dir).where(F.col("line") != "")

@@ -116,3 +116,12 @@ with valid as (
     and value >= 0 and value < 9.223372036854775807e18),
 v2 as (select base_url, cast(b as bigint) as bytes from valid where b <= 9223372036854775807)
 """ + _STATS.format(src="v2")
+
+PEAK_PAYLOAD_HOUR_SQL = "with " + PARSED + """,
+d as (select distinct shard, logged_at, line, base_url, bytes from valid where logged_at is not null),
+w as (select base_url, logged_at as window_start, sum(bytes::hugeint) over h as total_bytes, count(*) over h as requests
+      from d window h as (partition by base_url order by logged_at
+                          range between current row and interval 3599999999 microseconds following))
+select base_url, window_start, total_bytes::decimal(38,0) as total_bytes, requests from w
+qualify row_number() over (partition by base_url order by total_bytes desc, window_start) = 1
+"""

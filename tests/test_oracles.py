@@ -20,6 +20,7 @@ BATCH = [
     (corpus.ngram_file_sets, corpus_sql.NGRAM_FILE_SETS_SQL),
     (corpus.ngram_count_spectrum, corpus_sql.NGRAM_COUNT_SPECTRUM_SQL),
     (corpus.ngram_index_multi_order, corpus_sql.NGRAM_INDEX_MULTI_ORDER_SQL),
+    (corpus.word_collocations, corpus_sql.WORD_COLLOCATIONS_SQL),
     (corpus.corpus_file_summary, corpus_sql.CORPUS_FILE_SUMMARY_SQL),
     (corpus.copied_files, corpus_sql.COPIED_FILES_SQL),
     (corpus.ngram_index_documents, corpus_sql.NGRAM_INDEX_DOCUMENTS_SQL),
@@ -33,6 +34,7 @@ BATCH = [
     (logs.top_urls_by_bytes, logs_sql.TOP_URLS_BY_BYTES_SQL),
     (logs.payload_histogram, logs_sql.PAYLOAD_HISTOGRAM_SQL),
     (logs.payload_outliers, logs_sql.PAYLOAD_OUTLIERS_SQL),
+    (logs.peak_payload_hour, logs_sql.PEAK_PAYLOAD_HOUR_SQL),
     (logs.url_case_variants, logs_sql.URL_CASE_VARIANTS_SQL),
     (logs.payload_stats_events, logs_sql.PAYLOAD_STATS_EVENTS_SQL),
     (cases.case_file_listing, cases_sql.CASE_FILE_LISTING_SQL),

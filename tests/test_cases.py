@@ -15,7 +15,7 @@ from scriptorium.functions.xml import parse_case_document, salvage_case_document
 from scriptorium.operators import cases as cs
 from scriptorium.operators import entities as en
 from scriptorium.operators import index as ix
-from scriptorium.plans import cases
+from scriptorium.plans import cases, incremental
 from tests import reference_cases as ref
 
 CASE_1 = (b'<?xml version="1.0"?>\n<case>\n<name>Smith v Acme</name>\n<AustLII>http://example.org/\ncase/1</AustLII>\n'
@@ -280,6 +280,12 @@ def test_tagging_matches_whole_tokens_exactly(spark):
     assert got["2"]["person"] == got["2"]["location"] == []
 
 
+def _words(doc):
+    """The distinct terms of each index field."""
+    return {f: set(re.findall(r"[^\W_]+", (" ".join(doc[f]) if isinstance(doc[f], list) else doc[f] or "").lower()))
+            for f in ix.INDEX_FIELDS}
+
+
 def _search_by_hand(docs, request):
     """Matching ids, and per field the matching ids that hold a term there."""
     terms = set(re.findall(r"[^\W_]+", (request["query"] or "").lower()))
@@ -294,8 +300,7 @@ def _search_by_hand(docs, request):
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_searches_match_brute_force(spark, folder, request):
     tables = request.getfixturevalue(folder)
-    docs = {r["id"]: {f: set(re.findall(r"[^\W_]+", (" ".join(r[f]) if isinstance(r[f], list) else r[f] or "").lower()))
-                      for f in ix.INDEX_FIELDS} for r in cases.case_index(spark, tables).collect()}
+    docs = {r["id"]: _words(r) for r in cases.case_index(spark, tables).collect()}
     found = {r["request_id"]: r for r in cases.case_search(spark, tables).collect()}
     by_field = {}
     for r in cases.case_search_hits_by_field(spark, tables).collect():
@@ -309,6 +314,43 @@ def test_searches_match_brute_force(spark, folder, request):
         assert by_field.get(r["request_id"], {}) == fields, r
 
 
+def test_alerts_match_brute_force_after_a_stop(spark, sf0001, scratch):
+    files = spark.read.parquet(f"{sf0001}/case_files.parquet")
+    requests = spark.read.parquet(f"{sf0001}/search_requests.parquet").collect()
+    state = f"{scratch}/alerts"
+    early = incremental.load_search_alerts(spark, sf0001, state, stop_after=5).count()
+    found = {(r["request_id"], r["batch_day"]): (r["hits"], r["first_ids"])
+             for r in incremental.load_search_alerts(spark, sf0001, state).collect()}
+    expected = {}
+    for (day,) in files.select("batch_day").distinct().collect():
+        arrived = cases.documents_from_files(files.where(F.col("batch_day") == day), cases._entities(spark, sf0001))
+        docs = {r["id"]: _words(r) for r in arrived.collect()}
+        for r in requests:
+            if r["issued_at"].date() < day and (hits := _search_by_hand(docs, r)[0]):
+                expected[r["request_id"], day] = (len(hits), sorted(hits)[:10])
+    assert found == expected and 0 < early < len(expected)
+    assert incremental.load_search_alerts(spark, sf0001, state).count() == len(expected)
+
+
+def test_full_names(spark):
+    docs = spark.createDataFrame([
+        ("1", "John Smith met  Smith, John in New York ", "Smith  Acme John Smith"), ("2", "John\tSmith", None),
+        ("3", "John Smith", ""), ("4", "", "New and York")], "id string, catchphrases string, sentences string")
+    entities = spark.createDataFrame([("John", "PERSON"), ("Smith", "PERSON"), ("Acme", "ORGANIZATION"), ("Acme", "PERSON"),
+                                      ("New", "LOCATION"), ("York", "LOCATION")], "token string, bucket string")
+    got = {tuple(r) for r in en.full_names(docs, entities).collect()}
+    assert got == {("PERSON", "John Smith", 2, 2), ("PERSON", "Smith", 2, 2), ("PERSON", "John", 2, 2),
+                   ("PERSON", "Smith Acme John Smith", 1, 1), ("ORGANIZATION", "Acme", 1, 1),
+                   ("LOCATION", "New York", 1, 1), ("LOCATION", "New", 1, 1), ("LOCATION", "York", 1, 1)}
+
+
+def test_full_names_hold_every_tagged_token(spark, sf001):
+    names = cases.entity_full_names(spark, sf001)
+    tokens = names.groupBy("bucket").agg(F.sum(F.col("mentions") * F.size(F.split("name", " "))).alias("n"))
+    tagged = cases.tag_entities_gazetteer(spark, sf001).groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
+    assert sorted(map(tuple, tokens.collect())) == sorted(map(tuple, tagged.collect()))
+
+
 def test_revision_changes(spark):
     def case(name, *sentences):
         body = "".join(f"<sentence>{s}</sentence>" for s in sentences)

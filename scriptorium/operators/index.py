@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scriptorium.functions.text import format_entity_list, index_terms
+from scriptorium.session import checkpointed
 
 INDEX_FIELDS = ["id", "austlii", "name", "catchphrases", "sentences", "person", "location", "organization"]
 ENTITY_FIELDS = ["person", "location", "organization"]
@@ -119,6 +120,56 @@ def hits_by_field(postings: DataFrame, requests: DataFrame, fields: Sequence[str
         "request_id", "field", "hits")
 
 
+def _segments(terms: DataFrame, edits: Column, lengths: Column, shifts: Column) -> DataFrame:
+    """Pieces of each term by which terms within ``edits`` single-character edits meet.
+
+    A term cut into one piece more than there are edits keeps one piece whole, moved by no
+    more places than there are edits. So stored terms give their own pieces, and searched
+    ones what stands there in terms of every possible length."""
+    cut = terms.select("*", F.explode(edits).alias("most")).select("*", F.explode(lengths).alias("cut_length"))
+    cut = cut.select("*", F.explode(F.sequence(F.lit(0), F.col("most"))).alias("nth")).select(
+        "*", F.explode(shifts).alias("shift"))
+
+    def border(n: Column) -> Column:
+        return F.floor(n * F.col("cut_length") / (F.col("most") + 1)).cast("int")
+
+    size = border(F.col("nth") + 1) - border(F.col("nth"))
+    start = border(F.col("nth")) + F.col("shift")
+    fits = (start >= 0) & (start + size <= F.length("term"))
+    return cut.where(fits).withColumn("piece", F.substring("term", start + 1, size)).drop("shift")
+
+
+def suggest_terms(postings: DataFrame, requests: DataFrame, fields: Sequence[str] = INDEX_FIELDS) -> DataFrame:
+    """For searched terms that the chosen field lacks, the closest term that it has:
+    ``field, term, requests, suggestion, edits, documents`` (the last three null if none).
+
+    Terms of 3 to 5 characters may differ in one edit, longer ones in two. Of equally close
+    terms the one in most documents wins, then the smaller."""
+    asked = (search_queries(requests, fields).where(F.col("scope").isNotNull())
+             .select("scope", F.explode("terms").alias("term"))
+             .groupBy("scope", "term").agg(F.count(F.lit(1)).alias("requests")))
+    documents = F.count_distinct("id").alias("documents")
+    known = checkpointed(
+        postings.groupBy(F.col("field").alias("scope"), "term").agg(documents)
+        .unionByName(postings.groupBy("term").agg(documents).withColumn("scope", F.lit(ALL_FIELDS))))
+    missing = checkpointed(asked.join(known, ["scope", "term"], "left_anti"))
+
+    length = F.length("term")
+    allowed = F.when(length > 5, 2).when(length > 2, 1)
+    near = F.sequence(-F.col("most"), F.col("most"))
+    searched = _segments(missing.where(length > 2), F.array(allowed),
+                         F.transform(near, lambda d: F.length("term") + d), near)
+    stored = _segments(known.where(length > 1), F.array(F.lit(1), F.lit(2)), F.array(length), F.array(F.lit(0)))
+    stored = stored.withColumnRenamed("term", "suggestion")
+    edits = F.levenshtein("term", "suggestion")
+    pairs = searched.join(stored, ["scope", "most", "cut_length", "nth", "piece"]).withColumn("edits", edits)
+    closest = F.min(F.struct("edits", (-F.col("documents")).alias("fewer"), "suggestion")).alias("best")
+    best = pairs.where(F.col("edits") <= F.col("most")).groupBy("scope", "term").agg(closest)
+    return missing.join(best, ["scope", "term"], "left").select(
+        F.nullif("scope", F.lit(ALL_FIELDS)).alias("field"), "term", "requests", "best.suggestion", "best.edits",
+        (-F.col("best.fewer")).alias("documents"))
+
+
 def ranked_search(postings: DataFrame, requests: DataFrame, page: int = 10, k1: float = 1.2, b: float = 0.75,
                   fields: Sequence[str] = INDEX_FIELDS) -> DataFrame:
     """BM25-ranked results: ``request_id, rank, id, score`` for the best ``page`` documents.

@@ -303,6 +303,11 @@ def case_search_hits_by_field(spark: SparkSession, tables_dir: str) -> DataFrame
     return ix.hits_by_field(stored_postings(spark, tables_dir), read_table(spark, tables_dir, "search_requests"))
 
 
+def case_search_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The closest known term for every searched one that its field lacks."""
+    return ix.suggest_terms(stored_postings(spark, tables_dir), read_table(spark, tables_dir, "search_requests"))
+
+
 def case_search_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best ten documents per field search, ranked by BM25."""
     return ix.ranked_search(stored_postings(spark, tables_dir), read_table(spark, tables_dir, "search_requests"))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import collections
 import json
 import os
+import random
 import re
 
 import duckdb
@@ -332,6 +334,40 @@ def test_alerts_match_brute_force_after_a_stop(spark, sf0001, scratch):
     assert incremental.load_search_alerts(spark, sf0001, state).count() == len(expected)
 
 
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_suggestions_match_brute_force(spark):
+    # Made-up words over few letters, so that many are close to each other.
+    rng = random.Random(5)
+    words = ["".join(rng.choice("abé") for _ in range(rng.randint(1, 9))) for _ in range(500)]
+    held = [(rng.choice(["name", "person"]), w, f"d{rng.randint(1, 9)}", 1) for w in words[:300]]
+    postings = spark.createDataFrame(sorted(set(held)), "field string, term string, id string, tf int")
+    rows = [(i, rng.choice(["name", "person", None, "judge"]), " ".join(rng.sample(words, 2)).upper(), "any")
+            for i in range(300)] + [(300, None, None, None), (301, "name", "", "all")]
+    requests = spark.createDataFrame(rows, "request_id long, field string, query string, match string")
+    asked = collections.Counter((f, t) for _, f, q, _ in rows if f != "judge" for t in set((q or "").lower().split()))
+    expected = {}
+    for (field, term), n in asked.items():
+        known = collections.defaultdict(set)
+        for f, t, doc, _ in held:
+            if field in (f, None):
+                known[t].add(doc)
+        if term not in known:
+            most = 0 if len(term) < 3 else 1 if len(term) < 6 else 2
+            near = [(e, -len(d), t) for t, d in known.items() if (e := _edits(term, t)) <= most]
+            best = min(near, default=None)
+            expected[field, term] = (n, best[2], best[0], -best[1]) if best else (n, None, None, None)
+    got = {(r["field"], r["term"]): tuple(r)[2:] for r in ix.suggest_terms(postings, requests).collect()}
+    assert got == expected
+
+
 def test_full_names(spark):
     docs = spark.createDataFrame([
         ("1", "John Smith met  Smith, John in New York ", "Smith  Acme John Smith"), ("2", "John\tSmith", None),

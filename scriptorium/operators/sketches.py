@@ -1,8 +1,9 @@
 """Small-memory summaries: heavy hitters with bounded error.
 
 Distinct counts and quantiles use Spark's own sketches (``approx_count_distinct``,
-HyperLogLog++, and ``percentile_approx``); only the frequent-items summary has no
-built-in and runs as a per-partition pandas step.
+HyperLogLog++, and ``percentile_approx``). The frequent-items summary is a per-partition
+pandas step: Spark's ``approx_top_k`` takes a number of items, not a share of all rows and
+an error bound.
 """
 
 from __future__ import annotations

@@ -3,7 +3,8 @@
 Every line is judged on its own: one full of symbols or repeated marks, one that is a
 menu of links, one of boilerplate, or one seen before in the text fails. The failing
 lines are removed, and a document that loses too much of its text that way is rejected.
-Documents that are very short or mostly repeat themselves are rejected outright.
+Documents that are very short or mostly repeat themselves are rejected outright. What
+remains of a text keeps its order and its blank lines.
 
 Null and empty texts have no words and are rejected. Rows never interact, so repeated
 rows and ties need no rule. A text of any length is judged whole.
@@ -91,42 +92,63 @@ def _word_measures(found: Column) -> Column:
                     repeated.cast("long").alias("n_repeat_words"))
 
 
+def _is_blank(line: Column) -> Column:
+    return line.startswith("\n")
+
+
+def _marked_lines(body: Column) -> Column:
+    """All lines in order. Blank ones begin with a line feed and their number, so that no
+    two of them are equal."""
+    return F.transform(F.split(body, "\n"), lambda x, i: F.when(x.rlike(NOT_SPACE), x).otherwise(
+        F.concat(F.lit("\n"), i.cast("string"), F.lit("\n"), x)))
+
+
 def _line_measures(lines: Column, rules: LineRules) -> Column:
-    """``lines`` are those that hold a word; the first of equal ones can pass."""
-    passed = F.filter(F.array_distinct(lines), lambda x: ~line_fails(x, rules))
-    total = F.length(F.array_join(lines, "")).cast("long")
-    return F.struct((F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-                    total.alias("line_chars"), (total - F.length(F.array_join(passed, ""))).alias("lost_chars"))
+    """``lines`` are marked; blank ones and the first of equal ones can pass."""
+    def chars(some: Column) -> Column:
+        return F.length(F.array_join(F.filter(some, lambda x: ~_is_blank(x)), "")).cast("long")
+
+    def measured(passed: Column) -> Column:
+        clean = F.array_join(F.transform(passed, lambda x: F.substring_index(x, "\n", -1)), "\n")
+        return F.struct((F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
+                        chars(lines).alias("line_chars"), chars(passed).alias("passed_chars"), clean.alias("clean_text"))
+
+    return let(F.filter(F.array_distinct(lines), lambda x: _is_blank(x) | ~line_fails(x, rules)), measured)
 
 
 def verdict(text: Column, rules: LineRules = LineRules()) -> Column:
-    """A struct of all measures, ``base_failed`` and ``kept``."""
+    """A struct of all measures, ``base_failed``, ``kept`` and ``clean_text``, the text without
+    its failing lines."""
     body = F.coalesce(text, F.lit(""))
-    lines = F.filter(F.split(body, "\n"), lambda x: x.rlike(NOT_SPACE))
 
     def decided(m: Column) -> Column:
         w, x = m["words"], m["lines"]
         failed = ((w["n_words"] < rules.min_words)
                   | (100 * w["n_repeat_words"] > rules.max_repeated_percent * w["n_words"]))
-        few_lost = x["lost_chars"] <= x["line_chars"] * rules.max_lost
+        lost = x["line_chars"] - x["passed_chars"]
+        few_lost = lost <= x["line_chars"] * rules.max_lost
         return F.struct(w["n_words"].alias("n_words"), w["word_chars"].alias("word_chars"),
                         m["n_symbols"].alias("n_symbols"), x["n_dup_lines"].alias("n_dup_lines"),
                         w["n_repeat_words"].alias("n_repeat_words"), failed.alias("base_failed"),
                         (~failed & few_lost).alias("kept"), x["line_chars"].alias("line_chars"),
-                        x["lost_chars"].alias("lost_chars"))
+                        lost.alias("lost_chars"), x["clean_text"].alias("clean_text"))
 
     return let(F.struct(let(words(text), _word_measures).alias("words"),
-                        let(lines, lambda x: _line_measures(x, rules)).alias("lines"),
+                        let(_marked_lines(body), lambda x: _line_measures(x, rules)).alias("lines"),
                         F.length(F.regexp_replace(body, f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols")), decided)
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           rules: LineRules = LineRules()) -> DataFrame:
-    """One row per input row: its id, the measures and the verdict."""
+    """One row per input row: its id, the measures, the verdict and the clean text."""
     return docs.select(F.col(id_col).alias("id"), verdict(F.col(text_col), rules).alias("v")).select(
         F.col("id").alias(id_col), "v.*")
 
 
 def keep_good(docs: DataFrame, text_col: str = "text", rules: LineRules = LineRules()) -> DataFrame:
-    """The rows of ``docs`` that pass, unchanged, whatever other columns they have."""
-    return docs.where(verdict(F.col(text_col), rules)["kept"])
+    """The rows of ``docs`` that pass, their texts without the failing lines, whatever other
+    columns they have.
+
+    Exploding the one verdict drops the other rows; a filter would compute it twice."""
+    passed = F.filter(F.array(verdict(F.col(text_col), rules)), lambda v: v["kept"])
+    return docs.withColumn(text_col, F.explode(F.transform(passed, lambda v: v["clean_text"])))

@@ -6,7 +6,7 @@ import os
 
 import corpus_pipeline
 
-from scriptorium.llm import pieces, queries
+from scriptorium.llm import line_quality, pieces, queries
 from scriptorium.llm.common import read
 
 
@@ -24,7 +24,7 @@ def test_result_decodes_to_the_kept_texts(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     found = corpus_pipeline.run(spark, tables).collect()
     decoder = pieces.Decoder(queries.piece_model())
-    texts = {r.doc_id: r.text for r in read(spark, tables, "documents").collect()}
+    texts = {r.doc_id: r.text for r in line_quality.keep_good(read(spark, tables, "documents")).collect()}
     assert found
     for r in found:
         text = decoder.decode(r.ids)

@@ -78,7 +78,7 @@ class Ballot(dict):
         if len(self) > MAX_REMEMBERED:
             self.clear()
         fired = set().union(*{self[w] for w in WORD.findall(text.lower())})
-        return fired | {k for k, p in self.patterns if fired and p.search(text)}
+        return fired | {k for k, p in self.patterns if p.search(text)}
 
     def table(self, texts: list[str]) -> np.ndarray:
         """One row for each text, 1 where a voter fires."""

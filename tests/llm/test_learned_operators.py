@@ -56,6 +56,16 @@ def test_languages_of_held_out_documents_and_mixtures(spark, sf001):
     assert [odd[i].lang for i in range(4)] == ["und"] * 4 and odd[4].lang != "und"
 
 
+def test_toxic_phrases_count_without_a_toxic_word(spark):
+    rows = [(f"the river runs past the old bridge {k}", 0) for k in range(800)]
+    insults = [w.rstrip("$") for w in toxicity.INSULTS]
+    rows += [(f"the {insults[k % len(insults)]} runs past the old bridge {k}", 1) for k in range(200)]
+    model = toxicity.fit_on(sample_of(spark, rows))
+    phrase, clean = model.score(["Nobody likes you at the bridge", "Nobody likes rain at the bridge"])
+    assert toxicity.Ballot(model.voters).votes("Nobody likes you at the bridge") == {model.voters.count - 1}
+    assert clean < 0.3 <= phrase
+
+
 def test_toxicity_finds_new_words_and_discounts_copies(spark):
     rng = random.Random(0)
     plain = ["river", "stone", "bread", "window", "garden", "silver", "letter", "summer", "market", "bridge"]

@@ -4,7 +4,8 @@ Three fixed patterns find a key word followed by a value, access key ids, and lo
 of hexadecimal digits. Beside them, the text is read as source or configuration code:
 every assignment (``name = "literal"``, ``name: literal``, ``name => literal``, with an
 optional type) yields a name and a literal. Constants are followed, so in
-``BASE = "k3y..."; password = BASE`` the literal of ``BASE`` counts as a password, and
+``BASE = "k3y..."; password = BASE`` the literal of ``BASE`` counts as a password,
+whichever of the two comes first, and
 adjacent strings joined by ``+`` are one literal. A literal is scored by how sensitive
 its names are and by how random it looks, and a high score adds a span.
 
@@ -17,7 +18,8 @@ from __future__ import annotations
 import math
 import re
 import sys
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from typing import NamedTuple
 
 import pandas as pd
@@ -78,28 +80,73 @@ def randomness(literal: str) -> float:
     return min(1.0, entropy / 4 * (1.0 if mixed else 0.6))
 
 
-def assigned_literals(text: str) -> list[tuple[set[str], str, int, int]]:
-    """Each assigned literal with every name that it reaches, and where it stands."""
-    found: dict[str, tuple[set[str], str, int, int]] = {}
+class Assignment(NamedTuple):
+    """A name and its literal, which may be a ``reference`` to another name."""
+    name: str
+    literal: str
+    start: int
+    end: int
+    reference: str | None
+
+
+def assignments(text: str) -> list[Assignment]:
     out = []
     for m in ASSIGNMENT.finditer(text):
-        name, value, start, end = m["name"], m["value"], m.start("value"), m.end("value")
+        value, start, end, ref = m["value"], m.start("value"), m.end("value"), None
         if value[0] in "\"'":
             literal = "".join(s[1:-1] for s in STRING.findall(value))
             start, end = start + 1, end - 1
-        elif (ref := REFERENCE.fullmatch(value)) and ref[1] in found:
-            found[ref[1]][0].add(name)
-            found[name] = found[ref[1]]
-            continue
         else:
+            ref = REFERENCE.fullmatch(value)
             literal = value.rstrip(".:!?")
             end = start + len(literal)
-        if literal:
-            found[name] = ({name}, literal, start, end)
-            out.append(found[name])
+        if literal or ref:
+            out.append(Assignment(m["name"], literal, start, end, ref and ref[1]))
     return out
 
 
+def reached(sources, edges: list[list[int]]) -> dict[int, int]:
+    """Every node that the sources lead to, with the first source that does."""
+    first = {}
+    for source in sources:
+        ahead = [source]
+        while ahead:
+            if (node := ahead.pop()) not in first:
+                first[node] = source
+                ahead += edges[node]
+    return first
+
+
+def assigned_literals(text: str) -> list[tuple[float, str, int, int]]:
+    """Each assigned literal with the weight of the most sensitive name that it reaches, and
+    where it stands.
+
+    A reference means the last value that its name had before, and all later ones, as a
+    function may run after the lines below it. One that leads to no literal is a literal."""
+    found = assignments(text)
+    n, places = len(found), defaultdict(list)
+    for k, a in enumerate(found):
+        places[a.name].append(k)
+    # Node k is an assignment; node n + k stands for it and all later ones of its name.
+    edges = [[] for _ in range(2 * n)]
+    for same in places.values():
+        for k, later in zip(same, [*same[1:], None]):
+            edges[n + k] = [k] if later is None else [k, n + later]
+    for k, a in enumerate(found):
+        if a.reference in places:
+            same = places[a.reference]
+            edges[k] = [n + same[max(bisect_left(same, k) - 1, 0)]]
+    back = [[] for _ in edges]
+    for k, ahead in enumerate(edges):
+        for other in ahead:
+            back[other].append(k)
+    followed = reached([k for k in range(n) if not edges[k]], back)
+    weights = [name_weight(a.name) for a in found]
+    heaviest = reached(sorted(range(n), key=lambda k: -weights[k]), edges)
+    return [(weights[heaviest[k]], a.literal, a.start, a.end) for k, a in enumerate(found)
+            if a.literal and (not edges[k] or k not in followed)]
+
+
 def find_secrets(text: str, min_score: float = 1.2, min_length: int = 6) -> list[Span]:
     """All spans by start, then by kind in the order of ``KINDS``."""
     spans = []
@@ -109,8 +156,7 @@ def find_secrets(text: str, min_score: float = 1.2, min_length: int = 6) -> list
     if "AKIA" in text:
         spans += [Span("access", m.start(), m.end(), m.start()) for m in ACCESS.finditer(text)]
     spans += [Span("hex", m.start(), m.end(), m.start()) for m in HEX.finditer(text)]
-    for names, literal, start, end in assigned_literals(text) if signs else []:
-        weight = max(map(name_weight, names))
+    for weight, literal, start, end in assigned_literals(text) if signs else []:
         if (weight and len(literal) >= min_length and " " not in literal and not PLACEHOLDERS.match(literal)
                 and weight + randomness(literal) >= min_score):
             spans.append(Span("literal", start, end, start))

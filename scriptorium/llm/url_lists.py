@@ -20,9 +20,13 @@ from pyspark.sql import functions as F
 
 PERIOD_DAYS = 30
 
+# An optional scheme and user, then the host; what follows it need not be a valid URL.
+HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?+(?:[^/?#\\]*@)?+(\[[^\]/?#]*\]|[^/?#\\:\s\[\]]+)"
+
 
 def host_of(url: Column) -> Column:
-    return F.lower(F.rtrim(F.try_parse_url(url, F.lit("HOST")), F.lit(".")))
+    """The lower-cased host without port and final dots; null if there is none."""
+    return F.nullif(F.lower(F.rtrim(F.regexp_extract(url, HOST, 1), F.lit("."))), F.lit(""))
 
 
 def domains_of(url: Column) -> Column:

@@ -113,11 +113,17 @@ def find_voters(sample: DataFrame, most: int = 5000, min_precision: float = 0.9)
     good = counts.where((F.col("toxic") >= least)
                         & (F.col("toxic") >= min_precision * (F.col("toxic") + F.col("clean"))))
     best = good.orderBy(F.desc(F.col("toxic") - 10 * F.col("clean")), F.length("entry"), "entry").limit(most).collect()
-    entries = [*INSULTS]
-    for r in best:
-        if not r.entry.startswith(tuple(e.rstrip("$") for e in entries)):
-            entries.append(r.entry)
-    return Voters(tuple(entries))
+    return Voters(uncovered([*INSULTS, *(r.entry for r in best)]))
+
+
+def uncovered(entries: list[str]) -> tuple[str, ...]:
+    """The entries that no earlier one covers, by being equal or a beginning of them. A whole
+    word ("word$") covers only itself."""
+    taken = {}
+    for entry in entries:
+        if not any(entry[:n] in taken for n in range(1, len(entry) + 1)):
+            taken[entry] = None
+    return tuple(taken)
 
 
 def posterior(votes: np.ndarray, known: np.ndarray, rounds: int = 20) -> np.ndarray:

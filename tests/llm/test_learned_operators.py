@@ -66,6 +66,12 @@ def test_toxic_phrases_count_without_a_toxic_word(spark):
     assert clean < 0.3 <= phrase
 
 
+def test_whole_words_cover_only_themselves():
+    entries = ["trash$", "idiot", "trash$", "trashy$", "trash", "trashes$", "idiots$", "idiot$", "idio"]
+    assert toxicity.uncovered(entries) == ("trash$", "idiot", "trashy$", "trash", "idio")
+    assert toxicity.uncovered([*toxicity.INSULTS]) == toxicity.INSULTS
+
+
 def test_toxicity_finds_new_words_and_discounts_copies(spark):
     rng = random.Random(0)
     plain = ["river", "stone", "bread", "window", "garden", "silver", "letter", "summer", "market", "bridge"]

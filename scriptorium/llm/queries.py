@@ -11,8 +11,20 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scriptorium.llm import decontaminate, language_mixture, line_quality, pieces, quality_model, secret_scan, simhash, toxicity
-from scriptorium.llm.common import in_fold, labelled_sample, read
+from scriptorium.llm import (
+    alignment,
+    decontaminate,
+    language_mixture,
+    line_quality,
+    pieces,
+    quality_model,
+    secret_scan,
+    simhash,
+    top_scores,
+    toxicity,
+    whitening,
+)
+from scriptorium.llm.common import in_fold, labelled_sample, read, stored
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -95,3 +107,31 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     sample = labelled_sample(docs, read(spark, tables_dir, "labels"), "toxic", ~held_out, LABELLED_SAMPLE)
     found = toxicity.score_toxicity(docs, toxicity.fit_on(sample))
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens that a byte-level and a piece tokenizer make of every document match."""
+    folder = os.environ["TOKENIZER_DIR"]
+    pair = alignment.load_pair(os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    found = alignment.align(read(spark, tables_dir, "documents"), pair).withColumn("groups", digest)
+    return alignment.with_link_counts(stored(found, "aligned")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the eight directions in which they vary most."""
+    vectors = read(spark, tables_dir, "embeddings")
+    model = whitening.fit(vectors, components=8, steps=1024)
+    error = whitening.identity_error(vectors, model)
+    explained = F.array(*map(F.lit, model.explained)).cast("array<double>")
+    found = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("k", "whitened"))
+    return found.select("vec_id", (F.col("k") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+                        F.expr("try_cast(deviation as long)").alias("deviation"), "whitened",
+                        F.get(explained, F.col("k")).alias("explained"), F.lit(error).cast("double").alias("identity_error"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five embeddings with the highest inner product for one embedding in fifty."""
+    vectors = read(spark, tables_dir, "embeddings")
+    return top_scores.search(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5, steps=256)

@@ -1,10 +1,15 @@
 """Line-first quality cleaning with DataFrame expressions only.
 
-Every line is judged on its own: one full of symbols or repeated marks, one that is a
-menu of links, one of boilerplate, or one seen before in the text fails. The failing
-lines are removed, and a document that loses too much of its text that way is rejected.
-Documents that are very short or mostly repeat themselves are rejected outright. What
-remains of a text keeps its order and its blank lines.
+Every line is judged on its own: one whose words mostly carry runs of symbols or repeated
+marks, one that is a menu of links, or one of boilerplate fails. The failing lines are
+removed, and a document that loses too much of its text that way is rejected. Documents that
+are very short or mostly repeat themselves are rejected outright. What remains of a text
+keeps its order and its blank lines.
+
+Good texts use marks too: code has operators, verse has refrains and dialogue has cries. So
+marks count by the share of words that carry them, operators between spaces don't count, and
+lines of code or comments are neither menus nor boilerplate. Repeated lines stay, unless site
+furniture was removed from the text and a line of prose says the same as the one before it.
 
 Null and empty texts have no words and are rejected. Rows never interact, so repeated
 rows and ties need no rule. A text of any length is judged whole.
@@ -34,25 +39,33 @@ BOILERPLATE = [
 @dataclass(frozen=True)
 class LineRules:
     """Limits of the rules, each per line but the last three."""
-    chars_per_mark: int = 30           # a line fails with more than one mark for so many characters
+    min_marked_words: int = 3          # a line fails if it has so many marked words, and they are over half
+    min_cries: int = 6                 # the same for words with repeated exclamation or question marks only
     min_separators: int = 3            # menu separators that make a line a menu, if it is that dense in them
+    chars_per_separator: int = 30
     max_boilerplate_chars: int = 200   # a longer line that mentions a phrase is prose about it
     max_lost: float = 0.3              # share of a text's characters that removed lines may hold
     min_words: int = 20
     max_repeated_percent: int = 30     # share of words in windows that occur twice or more
 
 
-# Runs of symbols within a word, and repeated exclamation or question marks.
-MARKS = r"[#*$%&<>|~^=_]{2,}|[!?]{2,}"
+# Runs of marks after a word or between spaces; of operators, only those after a word.
+MARKED = r"(?:[\p{L}\p{N}.,:;'\")][#*$%&<>|~^=_]{2,}|(?<![^ ])[#*$%~^]{2,})(?![^ ])"
+CRIES = r"[!?]{2,}(?![^ ])"
 SEPARATORS = "[|»•›]"
+CODE = r"[;={}()\\]|^\s*(?:[|#*]|//|/\*|--)"  # what menus and boilerplate lack: signs of code, comments and tables
+PROSE = r"^[\p{L}\p{N}][\p{L}\p{N}'’,.!?-]*(?: [\p{L}\p{N}'’,.!?-]+)+$"
 
 
 def line_fails(line: Column, rules: LineRules) -> Column:
     """Whether the punctuation, navigation or boilerplate rule removes a line."""
+    marked, cries = F.regexp_count(line, F.lit(MARKED)), F.regexp_count(line, F.lit(CRIES))
     separators = F.regexp_count(line, F.lit(SEPARATORS))
-    return ((F.regexp_count(line, F.lit(MARKS)) * rules.chars_per_mark > F.length(line))
-            | ((separators * rules.chars_per_mark > F.length(line)) & (separators >= rules.min_separators))
-            | ((F.length(line) <= rules.max_boilerplate_chars) & F.lower(line).rlike("|".join(BOILERPLATE))))
+    many = ((marked >= rules.min_marked_words) | (cries >= rules.min_cries)) & (
+        (marked + cries) * 2 > F.regexp_count(line, F.lit(NOT_SPACE + "+")))
+    menu = (separators >= rules.min_separators) & (separators * rules.chars_per_separator > F.length(line))
+    boilerplate = (F.length(line) <= rules.max_boilerplate_chars) & F.lower(line).rlike("|".join(BOILERPLATE))
+    return many | ((menu | boilerplate) & ~line.rlike(CODE))
 
 
 def let(value: Column, use) -> Column:
@@ -104,7 +117,7 @@ def _marked_lines(body: Column) -> Column:
 
 
 def _line_measures(lines: Column, rules: LineRules) -> Column:
-    """``lines`` are marked; blank ones and the first of equal ones can pass."""
+    """``lines`` are marked; blank ones pass."""
     def chars(some: Column) -> Column:
         return F.length(F.array_join(F.filter(some, lambda x: ~_is_blank(x)), "")).cast("long")
 
@@ -113,7 +126,12 @@ def _line_measures(lines: Column, rules: LineRules) -> Column:
         return F.struct((F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
                         chars(lines).alias("line_chars"), chars(passed).alias("passed_chars"), clean.alias("clean_text"))
 
-    return let(F.filter(F.array_distinct(lines), lambda x: _is_blank(x) | ~line_fails(x, rules)), measured)
+    def without_echoes(left: Column) -> Column:
+        new = F.filter(left, lambda x, i: (i == 0) | (x != F.get(left, i - 1)) | ~x.rlike(PROSE))
+        return F.when(F.size(left) < F.size(lines), new).otherwise(left)
+
+    passed = F.filter(lines, lambda x: _is_blank(x) | ~line_fails(x, rules))
+    return let(let(passed, without_echoes), measured)
 
 
 def verdict(text: Column, rules: LineRules = LineRules()) -> Column:

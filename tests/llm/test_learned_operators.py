@@ -62,10 +62,55 @@ def test_toxic_phrases_count_without_a_toxic_word(spark):
     rows += [(f"the {insults[k % len(insults)]} runs past the old bridge {k}", 1) for k in range(200)]
     model = toxicity.fit_on(sample_of(spark, rows))
     phrase, clean = model.score(["Nobody likes you at the bridge", "Nobody likes rain at the bridge"])
-    assert toxicity.Ballot(model.voters).votes("Nobody likes you at the bridge") == {model.voters.count - 1}
+    assert toxicity.Ballot(model.voters).votes("Nobody likes you at the bridge") == {len(model.voters.lexicon) + 1}
     assert clean < 0.3 <= phrase
 
 
+def test_voters_speak_four_languages():
+    ballot = toxicity.Ballot(toxicity.Voters(toxicity.INSULTS))
+    insults = ["You are so stupid", "du bist ein Trottel", "Vous êtes minable", "eres una basura", "halt die Klappe!", "Ta gueule.",
+               "nadie te quiere", "what an 1d10t", "looooser", "I will find you"]  # made up for the test
+    assert all(ballot.votes(t) for t in insults)
+    clean = ["You are right", "du bist ein Freund", "Vous êtes ici", "eres una amiga", "the idea of the trail", "I will find it"]
+    assert not any(ballot.votes(t) for t in clean)
+
+
+def test_toxicity_model_corrects_wrong_labels(spark):
+    rng = random.Random(5)
+    plain = [a + b for a in "river stone bread window garden".split() for b in "abcdefghij"]
+    slurs = [f"{a}ish" for a in "zork blaff grunt wimbl snark".split()]  # made-up slurs
+
+    def text(toxic):
+        return " ".join(rng.choices(plain, k=25) + rng.sample(slurs, 2) * toxic)
+
+    truth = [k % 6 == 0 for k in range(1200)]
+    texts = [text(t) for t in truth]
+    wrong = set(rng.sample(range(1200), 120))
+    model = toxicity.fit_on(sample_of(spark, [(x, int(t != (k in wrong))) for k, (x, t) in enumerate(zip(texts, truth))]))
+    found = model.score(texts) >= 0.3
+    assert np.mean([found[k] == truth[k] for k in wrong]) > 0.95
+    assert np.mean(found == truth) > 0.98
+
+
+def test_voters_that_share_texts_are_counted_in_blocks(monkeypatch):
+    rng = np.random.default_rng(2)
+    fired = rng.random((40, 7)) < 0.3
+    weight = rng.random((40, 2))
+    for most in (1, 9, 1 << 22):
+        monkeypatch.setattr(toxicity, "MAX_PAIRS", most)
+        a, b, sums = toxicity.Votes([np.flatnonzero(f) for f in fired], 7).together(weight)
+        both = np.zeros((7, 7, 2))
+        both[a, b] = sums
+        assert np.allclose(both, np.einsum("ti,tj,tk->ijk", fired, fired, weight))
+
+
+def test_toxicity_without_texts_or_labels(spark):
+    for rows in ([], [("the river", 0)] * 5, [("the river", 1)] * 5, [(None, 1), ("", 0)]):
+        model = toxicity.fit_on(spark.createDataFrame(rows, "text string, label long").withColumn("text", F.encode("text", "UTF-8")))
+        assert all(0 <= r.score <= 1 for r in toxicity.score_toxicity(odd_docs(spark), model).collect())
+        assert toxicity.score_toxicity(odd_docs(spark).limit(0), model).count() == 0
+
+
 def test_whole_words_cover_only_themselves():
     entries = ["trash$", "idiot", "trash$", "trashy$", "trash", "trashes$", "idiots$", "idiot$", "idio"]
     assert toxicity.uncovered(entries) == ("trash$", "idiot", "trashy$", "trash", "idio")
@@ -88,7 +133,8 @@ def test_toxicity_finds_new_words_and_discounts_copies(spark):
     fresh = [(text(k % 2 == 0), k % 2 == 0) for k in range(100)]
     assert [s >= 0.3 for s in model.score([t for t, _ in fresh])] == [y for _, y in fresh]
     votes = np.repeat(np.array([[1.0]] * 5 + [[0.0]] * 95), 3, axis=1)
-    alone, copies = (toxicity.posterior(v, votes[:, 0] * 0) for v in (votes[:, :1], votes))
+    alone, copies = (toxicity.posterior(toxicity.Votes([np.flatnonzero(x) for x in v], v.shape[1]), votes[:, 0] * 0)
+                     for v in (votes[:, :1], votes))
     assert np.allclose(alone, copies, atol=0.05)
     found = toxicity.score_toxicity(odd_docs(spark), model).collect()
     assert len(found) == len(ODD) and all(r.score < 0.3 for r in found)

@@ -32,6 +32,11 @@ UNKNOWN = "und"
 WIDEST_GAP = 12.0  # a word never counts for more than e**12 to 1, so that no single word decides
 
 
+def words_of(text: str) -> list[str]:
+    """The lower-cased words; signs such as "½" belong to words but make none by themselves."""
+    return [w for w in WORD.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))]
+
+
 def trigrams(word: str) -> list[str]:
     padded = f" {word} "
     return [padded[i:i + 3] for i in range(len(padded) - 2)]
@@ -66,7 +71,7 @@ class WordLikelihoods(dict):
         """A row for each word of the text, relative to the word's likeliest language."""
         if len(self) > MAX_REMEMBERED:
             self.clear()
-        rows = [self[w] for w in WORD.findall(text.lower())]
+        rows = [self[w] for w in words_of(text)]
         found = self.table[rows]
         return np.exp(np.maximum(found - found.max(1, keepdims=True, initial=-np.inf), -WIDEST_GAP))
 
@@ -111,7 +116,7 @@ def learn(docs: DataFrame, learn_from: Column, per_language: int = 2000, max_gra
         count = defaultdict(Counter)
         for b in batches:
             for lang, text in zip(b.column("lang").to_pylist(), decoded(b.column("text"))):
-                for word, n in Counter(WORD.findall(text.lower())).items():
+                for word, n in Counter(words_of(text)).items():
                     for g in trigrams(word):
                         count[lang][g] += n
         found = [(lang, g, n) for lang, grams in count.items() for g, n in grams.items()]

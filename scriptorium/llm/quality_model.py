@@ -105,12 +105,23 @@ class AdditiveModel:
         return 1 / (1 + np.exp(-total))
 
 
+def bin_edges(column: np.ndarray, n_bins: int) -> np.ndarray:
+    """Where the bins of a feature begin. The texts that lack its most frequent value, often zero,
+    have bins of their own, however few they are."""
+    if not len(column):
+        return np.empty(0)
+    values, count = np.unique(column, return_counts=True)
+    usual = values[count.argmax()]
+    others = column[column != usual]
+    rare = np.quantile(others, np.linspace(0, 1, 5)[:-1]) if len(others) else others
+    return np.unique(np.concatenate([np.quantile(column, np.linspace(0, 1, n_bins + 1)[1:-1]), rare, values[values > usual][:1]]))
+
+
 def fit(x: np.ndarray, y: np.ndarray, n_bins: int = 24, rounds: int = 60, n_pairs: int = 6,
         rate: float = 0.2) -> AdditiveModel:
     """Boosts the tables on ``x`` (a row for each text) and ``y`` (0 or 1)."""
     p = (y.sum() + 0.5) / (len(y) + 1)
-    quantiles = np.linspace(0, 1, n_bins + 1)[1:-1]
-    edges = [np.unique(np.quantile(c, quantiles)) if len(y) else np.empty(0) for c in x.T]
+    edges = [bin_edges(c, n_bins) for c in x.T]
     model = AdditiveModel(float(np.log(p / (1 - p))), edges, [np.zeros(len(e) + 1) for e in edges])
     if len(np.unique(y)) < 2:
         return model

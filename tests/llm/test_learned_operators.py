@@ -31,6 +31,19 @@ def test_quality_learns_single_features_and_pairs():
     assert np.allclose(quality_model.fit(x[:0], y[:0]).score(x), 0.5)
 
 
+def test_quality_sees_rare_features():
+    rng = np.random.default_rng(6)
+    x = rng.random((5000, 3))
+    x[:, 1] = np.where(rng.random(5000) < 0.01, rng.random(5000) + 0.1, 0)
+    y = np.where(x[:, 1] > 0, 0, rng.random(5000) < 0.9).astype(float)  # all texts with the rare feature are bad
+    score = quality_model.fit(x, y).score(np.array([[0.5, 0, 0.5], [0.5, 0.3, 0.5], [0.5, 1.0, 0.5]]))
+    assert score[0] > 0.8 and max(score[1:]) < 0.3
+    for column in ([], [2.0] * 9, [0.0] * 99 + [5.0], [-1.0] + [0.0] * 99):
+        edges = quality_model.bin_edges(np.array(column), 24)
+        bins = np.searchsorted(edges, column, side="right")
+        assert len(set(bins)) == len(set(column))
+
+
 def test_quality_of_held_out_documents(spark, sf001):
     found = queries.document_quality(spark, sf001).join(read(spark, sf001, "labels"), "doc_id").where("held_out").collect()
     assert np.mean([r.predicted == r.quality for r in found]) > 0.95
@@ -38,6 +51,7 @@ def test_quality_of_held_out_documents(spark, sf001):
 
 def test_quality_of_odd_texts(spark):
     model = quality_model.fit_on(sample_of(spark, [("good text here", 1), ("!! !! !!", 0)] * 20))
+    assert quality_model.score_quality(odd_docs(spark).limit(0), model).count() == 0
     found = quality_model.score_quality(odd_docs(spark), model).collect()
     assert len(found) == len(ODD) and all(0 <= r.score <= 1 for r in found)
 
@@ -52,6 +66,9 @@ def test_languages_of_held_out_documents_and_mixtures(spark, sf001):
     first, second = sorted(texts)[:2]
     mixed = spark.createDataFrame([(1, f"{texts[first]} {texts[second]}")], "doc_id long, text string")
     assert set(language_mixture.identify(mixed, model).first().languages.split(",")) == {first, second}
+    signs = spark.createDataFrame([(k, t) for k, t in enumerate(["½ ② ①", "x²", "²", "Ⅷ ¾"])], "doc_id long, text string")
+    assert [r.lang == "und" for r in language_mixture.identify(signs, model).orderBy("doc_id").collect()] == [True, False, True, True]
+    assert language_mixture.identify(odd_docs(spark).limit(0), model).count() == 0
     odd = {r.doc_id: r for r in language_mixture.identify(odd_docs(spark), model).collect()}
     assert [odd[i].lang for i in range(4)] == ["und"] * 4 and odd[4].lang != "und"
 

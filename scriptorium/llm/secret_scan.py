@@ -3,10 +3,10 @@
 Three fixed patterns find a key word followed by a value, access key ids, and long runs
 of hexadecimal digits. Beside them, the text is read as source or configuration code:
 every assignment (``name = "literal"``, ``name: literal``, ``name => literal``, with an
-optional type) yields a name and a literal. Constants are followed, so in
-``BASE = "k3y..."; password = BASE`` the literal of ``BASE`` counts as a password,
-whichever of the two comes first, and
-adjacent strings joined by ``+`` are one literal. A literal is scored by how sensitive
+optional type) yields a name and a literal. Strings may have prefixes (``b"..."``) or triple
+quotes and stand in lists; strings joined by ``+`` are one literal. Constants are followed, so in
+``BASE = "k3y..."; password = BASE + SALT`` the literal of ``BASE`` counts as a password,
+whichever of the two comes first. A literal is scored by how sensitive
 its names are and by how random it looks, and a high score adds a span.
 
 Null texts count as empty and have no spans. Positions are code points, the end
@@ -39,12 +39,16 @@ ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-# A name, an assignment sign, and a quoted literal, a reference or a bare value.
-_STRING = r""""(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'"""
-ASSIGNMENT = re.compile(
-    r"""(?P<name>[A-Za-z_][\w.-]{0,80})["'\]]{0,2}[ \t]*(?::[ \t]*[A-Za-z_][\w.\[\]]*[ \t]*=|=>|:=|[:=])(?![=>])[ \t]*"""
-    rf"""(?P<value>(?:{_STRING})(?:[ \t]*\+[ \t]*(?:{_STRING}))*|[^\s"',;(){{}}\[\]<>]+)""")
-STRING = re.compile(_STRING)
+# A name and an assignment sign; then come strings, references and bare values.
+ASSIGNMENT = re.compile(r"""(?P<name>[A-Za-z_][\w.-]{0,80})["'\]]{0,2}[ \t]*"""
+                        r"""(?::[ \t]*[A-Za-z_][\w.\[\]]*[ \t]*=|=>|:=|[:=])(?![=>])[ \t]*""")
+STRING = re.compile(r"""(?:[bfruBFRU]{1,2}(?=["']))?(?:(?P<quotes>\"{3}|'{3})(?P<long>(?:[^\\]|\\.)*?)(?P=quotes)"""
+                    r"""|"(?P<double>(?:[^"\\\n]|\\.)*)"|'(?P<single>(?:[^'\\\n]|\\.)*)')""", re.DOTALL)
+BARE = re.compile(r"""[^\s"',;(){}\[\]<>]+""")
+OPENING = re.compile(r"(?:[\[({]\s*)*")
+JOINT = re.compile(r"[ \t]*\+[ \t]*")
+JOINT_IN_LIST = re.compile(r"\s*(?:\+|(,)|(?=[\"'bfruBFRU]))\s*")
+KEY = re.compile(r"\s*:")
 REFERENCE = re.compile(r"\$?\{?([A-Za-z_][\w.]*)\}?")
 
 # How much a part of a name says that its value is a credential.
@@ -52,6 +56,7 @@ SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "pass": 0.7, "secret": 1.0, "credential": 0.9,
     "credentials": 0.9, "token": 0.8, "bearer": 0.8, "apikey": 1.0, "key": 0.5, "auth": 0.5, "private": 0.4,
     "access": 0.3, "api": 0.3, "client": 0.1, "signing": 0.4, "encryption": 0.4,
+    "passwords": 1.0, "secrets": 0.9, "tokens": 0.6, "keys": 0.4,
 }
 PLACEHOLDERS = re.compile(r"(?i)^(?:x+|\*+|\.+|none|null|true|false|todo|changeme|change_me|example|placeholder|"
                           r"your[\w-]*|<.*>|\$\{.*\}|%.*%)$")
@@ -89,20 +94,60 @@ class Assignment(NamedTuple):
     reference: str | None
 
 
+def values(name: str, text: str, at: int) -> tuple[list[Assignment], int]:
+    """What a name is given from a place on: literals, each of strings joined by ``+``, and references;
+    and where to look for the next name."""
+    out, joined = [], []
+    inside = OPENING.match(text, at)
+    at, after = inside.end(), None
+
+    def end_literal():
+        if literal := "".join(part for part, _, _ in joined):
+            out.append(Assignment(name, literal, joined[0][1], joined[-1][2], None))
+        joined.clear()
+
+    while True:
+        if m := STRING.match(text, at):
+            part = m.lastgroup
+            if inside[0] and KEY.match(text, m.end()):
+                break
+            literal = m[part].strip() if part == "long" else m[part]
+            start = m.start(part) + (m[part].find(literal) if part == "long" else 0)
+            joined.append((literal, start, start + len(literal)))
+        elif m := BARE.match(text, at):
+            end_literal()
+            after = at if after is None else after  # a name within may be given a value itself
+            literal, ref = m[0].rstrip(".:!?"), REFERENCE.fullmatch(m[0])
+            if literal or ref:
+                out.append(Assignment(name, literal, at, at + len(literal), ref and ref[1]))
+        else:
+            break
+        at = m.end()
+        joint = (JOINT_IN_LIST if inside[0] else JOINT).match(text, at)
+        if not joint:
+            break
+        if inside[0] and joint[1]:
+            end_literal()
+        at = joint.end()
+    end_literal()
+    return out, at if after is None else after
+
+
 def assignments(text: str) -> list[Assignment]:
-    out = []
-    for m in ASSIGNMENT.finditer(text):
-        value, start, end, ref = m["value"], m.start("value"), m.end("value"), None
-        if value[0] in "\"'":
-            literal = "".join(s[1:-1] for s in STRING.findall(value))
-            start, end = start + 1, end - 1
+    out, head = [], ASSIGNMENT.search(text)
+    while head:
+        found, at = values(head["name"], text, head.end())
+        out += found
+        head = ASSIGNMENT.search(text, max(at, head.end()))
+    names = {a.name for a in out}
+    split = []
+    for a in out:  # names joined without spaces; other values may hold a plus sign
+        parts = a.literal.split("+")
+        if len(parts) > 1 and a.reference is None and names.issuperset(parts):
+            split += [a._replace(literal=part, reference=part) for part in parts]
         else:
-            ref = REFERENCE.fullmatch(value)
-            literal = value.rstrip(".:!?")
-            end = start + len(literal)
-        if literal or ref:
-            out.append(Assignment(m["name"], literal, start, end, ref and ref[1]))
-    return out
+            split.append(a)
+    return split
 
 
 def reached(sources, edges: list[list[int]]) -> dict[int, int]:

@@ -70,7 +70,7 @@ def full_names(docs: DataFrame, entities: DataFrame, fields: Sequence[str] = TAG
     texts = F.inline(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("text")) for f in fields]))
     between = F.split("text", WORD_PATTERN, -1)
     tokens = F.zip_with(word_runs(F.col("text")), F.slice(between, F.lit(1), F.size(between) - 1),
-                        lambda token, gap: F.struct(token.alias("token"), gap.rlike("^ +$").alias("follows")))
+                        lambda token, gap: F.struct(token.alias("token"), gap.rlike(r"\A +\z").alias("follows")))
     rows = docs.select("id", texts).select("id", "field", F.posexplode(tokens).alias("position", "t"))
     tagged = rows.select("id", "field", "position", "t.*").join(entities, "token")
     in_text = Window.partitionBy("id", "field", "bucket").orderBy("position")

@@ -65,43 +65,76 @@ def _query_terms(queries: DataFrame, fields: Sequence[str]) -> DataFrame:
         *QUERY, "field", F.explode("terms").alias("term"))
 
 
-def searched_postings(postings: DataFrame, queries: DataFrame, fields: Sequence[str] = INDEX_FIELDS) -> DataFrame:
-    """``scope, field, term, id``: the postings of every searched term, once for each
-    scope it is searched in, however many requests ask for it."""
-    asked = _query_terms(queries, fields).select("scope", "field", "term").distinct()
-    return postings.select("field", "term", "id").join(asked, ["field", "term"])
+def number_documents(postings: DataFrame) -> DataFrame:
+    """``id, number``: the documents counted from 1 in the order of their ids.
 
+    The ids are sorted once over all tasks; only the size of each sorted part reaches the driver."""
+    ids = postings.select("id").distinct().orderBy("id").select("id", F.spark_partition_id().alias("part"))
+    ids = checkpointed(ids)
+    before, total = [], 0
+    for part, n in sorted(ids.groupBy("part").count().collect()):
+        before.append((part, total))
+        total += n
+    starts = F.broadcast(ids.sparkSession.createDataFrame(before, "part int, before long"))
+    within = F.row_number().over(Window.partitionBy("part").orderBy("id"))
+    return checkpointed(ids.withColumn("within", within).join(starts, "part").select(
+        "id", (F.col("before") + F.col("within")).alias("number")))
 
-def _matches_of_several_terms(found: DataFrame, queries: DataFrame) -> DataFrame:
-    """``QUERY, id, fields``: for each distinct search of two terms or more, its matching
-    documents and the fields that hold one of the terms."""
-    several = queries.where(F.size("terms") > 1).select(*QUERY).distinct()
-    wanted = several.select(*QUERY, F.explode("terms").alias("term"))
-    per_doc = found.join(wanted, ["scope", "term"]).groupBy(*QUERY, "id").agg(
-        F.size(F.collect_set("term")).alias("n_found"), F.collect_set("field").alias("fields"))
-    return per_doc.where(~F.col("match_all") | (F.col("n_found") == F.size("terms"))).select(*QUERY, "id", "fields")
 
+def term_bitmaps(postings: DataFrame, numbers: DataFrame, asked: DataFrame) -> DataFrame:
+    """``field, term, block, bits`` of the terms that are looked up: the numbers of the documents
+    that hold a term in a field, as one bitmap for each block of 32,768 documents."""
+    found = postings.select("field", "term", "id").join(asked.select("field", "term").distinct(), ["field", "term"])
+    return found.join(numbers, "id").groupBy("field", "term", F.bitmap_bucket_number("number").alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bits"))
 
-def _as_query(found: DataFrame, *columns) -> DataFrame:
-    """Results of single terms with the columns of ``QUERY``."""
-    return found.select("scope", F.array("term").alias("terms"), F.lit(False).alias("match_all"), *columns)
+
+def _matches(bitmaps: DataFrame, asked: DataFrame) -> DataFrame:
+    """``QUERY, block, bits``: the documents that match each distinct search.
+
+    A term's bitmaps of all searched fields are united once for each scope, then those of a search's
+    terms are united or intersected. So a search costs its terms times the blocks, not its matches."""
+    scoped = bitmaps.join(asked.select("scope", "field", "term").distinct(), ["field", "term"])
+    scoped = scoped.groupBy("scope", "term", "block").agg(F.bitmap_or_agg("bits").alias("bits"))
+    found = scoped.join(asked.select(*QUERY, "term").distinct(), ["scope", "term"]).groupBy(*QUERY, "block").agg(
+        F.bitmap_or_agg("bits").alias("some"), F.bitmap_and_agg("bits").alias("every"), F.count(F.lit(1)).alias("n"))
+    bits = F.when(~F.col("match_all"), F.col("some")).when(F.col("n") == F.size("terms"), F.col("every"))
+    return found.select(*QUERY, "block", bits.alias("bits")).where(F.bitmap_count("bits") > 0)
+
+
+BLOCK = 32_768  # documents of a bitmap
+
+
+def _first_numbers(matches: DataFrame, most: int) -> DataFrame:
+    """``QUERY, number``: the ``most`` smallest document numbers of each bitmap, read from its first
+    hexadecimal digits that are not zero. Each byte has its upper four bits first, so one more is read."""
+    start = F.regexp_extract(F.hex("bits"), f"^(?:0*[1-9A-F]){{1,{most + 1}}}", 0)
+    digits = matches.select(*QUERY, "block", F.regexp_extract_all(start, F.lit("0*[1-9A-F]"), F.lit(0)).alias("runs"))
+
+    def set_bits(run: Column, i: Column) -> Column:
+        digit = F.conv(F.right(run, F.lit(1)), 16, 10).cast("int")
+        place = F.length(F.array_join(F.slice("runs", F.lit(1), i + 1), "")) - 1
+        first = (F.col("block") - 1) * BLOCK + F.floor(place / 2) * 8 + F.when(place % 2 == 0, 4).otherwise(0)
+        return F.transform(F.filter(F.sequence(F.lit(0), F.lit(3)), lambda b: F.getbit(digit, b) == 1), lambda b: first + b + 1)
+
+    numbers = F.slice(F.array_sort(F.flatten(F.transform("runs", set_bits))), 1, most)
+    return digits.select(*QUERY, F.explode(numbers).alias("number"))
 
 
 def search_index(postings: DataFrame, requests: DataFrame, page: int = 10,
                  fields: Sequence[str] = INDEX_FIELDS) -> DataFrame:
     """One row per request: ``hits`` and ``first_ids``, the ``page`` smallest matching ids.
 
-    Every distinct search is answered once: one of a single term from that term's
-    postings, only others by combining terms for each document. The first page uses
+    Every distinct search is answered once, on bitmaps of document numbers. The first page uses
     ``row_number() <= page``, which Spark plans as a group limit applied before and after
     the shuffle, so no full hit list is collected."""
     queries = search_queries(requests, fields)
-    found = searched_postings(postings, queries, fields)
-    matches = _as_query(found, "id").distinct().unionByName(
-        _matches_of_several_terms(found, queries).select(*QUERY, "id"))
-    hits = matches.groupBy(*QUERY).agg(F.count(F.lit(1)).alias("hits"))
-    order = Window.partitionBy(*QUERY).orderBy("id")
-    first = (matches.withColumn("rn", F.row_number().over(order)).where(F.col("rn") <= page)
+    asked = _query_terms(queries, fields)
+    numbers = number_documents(postings)
+    matches = checkpointed(_matches(term_bitmaps(postings, numbers, asked), asked))
+    hits = matches.groupBy(*QUERY).agg(F.sum(F.bitmap_count("bits")).alias("hits"))
+    order = Window.partitionBy(*QUERY).orderBy("number")
+    first = (_first_numbers(matches, page).withColumn("rn", F.row_number().over(order)).where(F.col("rn") <= page).join(numbers, "number")
              .groupBy(*QUERY).agg(F.array_sort(F.collect_list("id")).alias("first_ids")))
     return queries.join(hits.join(first, QUERY), QUERY, "left").select(
         "request_id", F.coalesce("hits", F.lit(0)).cast("long").alias("hits"),
@@ -112,12 +145,16 @@ def hits_by_field(postings: DataFrame, requests: DataFrame, fields: Sequence[str
     """``request_id, field, hits``: of the documents that match a request, how many hold
     one of its terms in each field."""
     queries = search_queries(requests, fields)
-    found = searched_postings(postings, queries, fields)
-    count = F.count(F.lit(1)).alias("hits")
-    single = _as_query(found.groupBy("scope", "term", "field").agg(count), "field", "hits")
-    several = _matches_of_several_terms(found, queries).select(*QUERY, F.explode("fields").alias("field"))
-    return queries.join(single.unionByName(several.groupBy(*QUERY, "field").agg(count)), QUERY).select(
-        "request_id", "field", "hits")
+    asked = _query_terms(queries, fields)
+    bitmaps = checkpointed(term_bitmaps(postings, number_documents(postings), asked))
+    holding = bitmaps.join(asked, ["field", "term"]).groupBy(*QUERY, "field", "block").agg(F.bitmap_or_agg("bits").alias("bits"))
+    # Documents that hold some of the terms match, unless the search wants all of them.
+    strict = _matches(bitmaps, asked.where("match_all")).select(
+        *QUERY, F.explode(F.array(*map(F.lit, fields))).alias("field"), "block", "bits")
+    both = holding.where("match_all").unionByName(strict).groupBy(*QUERY, "field", "block").agg(
+        F.bitmap_and_agg("bits").alias("bits"), F.count(F.lit(1)).alias("n")).where("n = 2").drop("n")
+    found = holding.where("not match_all").unionByName(both).groupBy(*QUERY, "field").agg(F.sum(F.bitmap_count("bits")).alias("hits"))
+    return queries.join(found.where("hits > 0"), QUERY).select("request_id", "field", "hits")
 
 
 def _segments(terms: DataFrame, edits: Column, lengths: Column, shifts: Column) -> DataFrame:

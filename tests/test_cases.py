@@ -380,6 +380,33 @@ def test_full_names(spark):
                    ("LOCATION", "New York", 1, 1), ("LOCATION", "New", 1, 1), ("LOCATION", "York", 1, 1)}
 
 
+@pytest.mark.parametrize("gap", ["\u2028", "\n", "\r", "\x85", "\xa0", " \n"])
+def test_only_spaces_join_a_name(spark, gap):
+    docs = spark.createDataFrame([("1", f"Anna{gap}Smith", "")], "id string, catchphrases string, sentences string")
+    entities = spark.createDataFrame([("Anna", "PERSON"), ("Smith", "PERSON")], "token string, bucket string")
+    assert {r["name"] for r in en.full_names(docs, entities).collect()} == {"Anna", "Smith"}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_attached_entities_match_brute_force(spark, folder, request):
+    tables = request.getfixturevalue(folder)
+    sets = {}
+    for r in spark.read.parquet(f"{tables}/tagger_output.parquet").collect():
+        try:
+            sentences = json.loads(r["annotation"] or "")["sentences"]
+        except ValueError:
+            continue
+        for token in (t for s in sentences for t in s["tokens"]):
+            if bucket := ref.bucket(token["ner"]):
+                sets.setdefault((r["id"], bucket), set()).add(token["originalText"].replace('"', ""))
+    files = [(r["path"], r["batch_day"], r["content"]) for r in spark.read.parquet(f"{tables}/case_files.parquet").collect()]
+    want = {i: (ref.clean(raw)["name"], *(sorted(sets.get((i, b), ())) for b in ("PERSON", "LOCATION", "ORGANIZATION")))
+            for i, (_path, _day, raw) in ref.winners(files).items()}
+    found = cases.attach_entities(spark, tables).collect()
+    assert {r["id"]: (r["name"], r["person"], r["location"], r["organization"]) for r in found} == want
+    assert len(found) == len(want) and any(any(w[1:]) for w in want.values())
+
+
 def test_full_names_hold_every_tagged_token(spark, sf001):
     names = cases.entity_full_names(spark, sf001)
     tokens = names.groupBy("bucket").agg(F.sum(F.col("mentions") * F.size(F.split("name", " "))).alias("n"))

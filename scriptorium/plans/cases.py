@@ -13,6 +13,7 @@ from scriptorium.functions.text import split_lines
 from scriptorium.operators import cases as cs
 from scriptorium.operators import entities as en
 from scriptorium.operators import index as ix
+from scriptorium.operators import proximity as px
 from scriptorium.session import checkpointed
 from scriptorium.sources.changes import apply_changes, read_changes
 from scriptorium.sources.files import _require_path, scan_xml_files
@@ -298,6 +299,12 @@ def case_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ix.search_index(stored_postings(spark, tables_dir), read_table(spark, tables_dir, "search_requests"))
 
 
+def case_phrase_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every stored search, the cases that hold its words side by side or close together."""
+    docs = checkpointed(case_index(spark, tables_dir))
+    return px.phrase_search(docs, read_table(spark, tables_dir, "search_requests"))
+
+
 def case_search_hits_by_field(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stored search and index field, the matching documents that answer it there."""
     return ix.hits_by_field(stored_postings(spark, tables_dir), read_table(spark, tables_dir, "search_requests"))

@@ -17,6 +17,7 @@ from scriptorium.functions.xml import parse_case_document, salvage_case_document
 from scriptorium.operators import cases as cs
 from scriptorium.operators import entities as en
 from scriptorium.operators import index as ix
+from scriptorium.operators import proximity as px
 from scriptorium.plans import cases, incremental
 from tests import reference_cases as ref
 
@@ -414,6 +415,52 @@ def test_full_names_hold_every_tagged_token(spark, sf001):
     assert sorted(map(tuple, tokens.collect())) == sorted(map(tuple, tagged.collect()))
 
 
+def _phrases_by_hand(docs, r, slack=8):
+    """Ids of the documents with a request's words side by side, and with them close together."""
+    def terms(text):
+        return re.findall(r"[^\W_]+", text.lower())
+
+    words = terms(r["query"] or "")
+    fields = ix.INDEX_FIELDS if r["field"] is None else [r["field"]] if r["field"] in ix.INDEX_FIELDS else []
+    phrase, near, q = [], [], len(words)
+    for d in docs if words else ():
+        texts = [t for f in fields for t in (d[f] if f in ix.ENTITY_FIELDS else [d[f]])]
+        runs = [t for text in texts if words[0] in text.lower() for t in [terms(text)] if set(words) <= set(t)]
+        if any(t[i:i + q] == words for t in runs for i in range(len(t))):
+            phrase.append(d["id"])
+        if any(set(words) <= set(t[i:i + q + slack]) for t in runs for i in range(len(t))):
+            near.append(d["id"])
+    return sorted(phrase), sorted(near)
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_phrase_searches_match_brute_force(spark, folder, request):
+    tables = request.getfixturevalue(folder)
+    docs = cases.case_index(spark, tables).collect()
+    found = {r["request_id"]: r for r in cases.case_phrase_search(spark, tables).collect()}
+    requests = spark.read.parquet(f"{tables}/search_requests.parquet").collect()
+    assert set(found) == {r["request_id"] for r in requests}
+    for r in requests:
+        phrase, near = _phrases_by_hand(docs, r)
+        got = found[r["request_id"]]
+        assert (got["phrase_hits"], got["phrase_ids"], got["near_hits"], got["near_ids"]) == (
+            len(phrase), phrase[:10], len(near), near[:10]), r
+
+
+def test_phrases_and_near_words(spark):
+    far = " ".join("x" * 9)
+    docs = spark.createDataFrame([
+        ("1", "the duty of care", ["Anna Smith", "Bo"]), ("2", f"care {far} duty", ["Anna", "Smith"]),
+        ("3", f"care {far[2:]} Duty", []), ("4", "duty duty", []), ("5", None, None)], "id string, name string, person array<string>")
+    asked = [("duty of care", None), ("care duty", "name"), ("duty duty", "name"), ("Anna Smith", "person"), ("smith bo", "person"),
+             ("care", "name"), ("duty", "judge"), ("?", None), (None, None)]
+    requests = spark.createDataFrame([(k, q, f) for k, (q, f) in enumerate(asked)], "request_id long, query string, field string")
+    rows = px.phrase_search(docs, requests, fields=["id", "name", "person"]).orderBy("request_id").collect()
+    assert [("".join(r["phrase_ids"]), "".join(r["near_ids"])) for r in rows] == [
+        ("1", "1"), ("", "13"), ("4", "1234"), ("1", "1"), ("", ""), ("123", "123"), ("", ""), ("", ""), ("", "")]
+    assert all(r["phrase_hits"] == len(r["phrase_ids"]) and r["near_hits"] == len(r["near_ids"]) for r in rows)
+
+
 def test_revision_changes(spark):
     def case(name, *sentences):
         body = "".join(f"<sentence>{s}</sentence>" for s in sentences)

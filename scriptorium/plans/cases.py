@@ -14,6 +14,7 @@ from scriptorium.operators import cases as cs
 from scriptorium.operators import entities as en
 from scriptorium.operators import index as ix
 from scriptorium.operators import proximity as px
+from scriptorium.operators.similarity import most_similar
 from scriptorium.session import checkpointed
 from scriptorium.sources.changes import apply_changes, read_changes
 from scriptorium.sources.files import _require_path, scan_xml_files
@@ -367,6 +368,13 @@ def catchphrase_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
                                              F.count(F.lit(1)).alias("occurrences"))
 
 
+def similar_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each case the ten others whose catchphrases share most words with its own."""
+    from scriptorium.functions.text import index_terms
+    docs = winning_documents(spark, tables_dir)
+    return most_similar(docs.select("id", F.array_distinct(index_terms(F.col("catchphrases"))).alias("words")))
+
+
 def case_phrase_index(spark: SparkSession, tables_dir: str, n: int = 4, min_count: int = 5) -> DataFrame:
     """Four-word phrases seen at least five times in the winning documents' sentences,
     each cleaned sentence being one line, with the sorted ids of the cases using them."""

@@ -38,8 +38,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SPACE_MARK = "▁"
 NEVER = float("-inf")
-MAX_REMEMBERED = 400_000       # words, and pairs of pieces, that a worker remembers
+MAX_REMEMBERED = 150_000       # words, and pairs of pieces, that a worker remembers
 MAX_REMEMBERED_CHARS = 40      # longer words are encoded each time
+ROWS = 500                     # texts held in memory at once
 
 
 @dataclass(frozen=True)
@@ -276,7 +277,7 @@ def encode_texts(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", tex
 
     def run(batches):
         enc = encoder(model)
-        for b in batches:
+        for b in (whole.slice(k, ROWS) for whole in batches for k in range(0, len(whole), ROWS)):
             coded = [enc.encode(t, ends) for t in decoded(b.column("text"))]
             sizes = np.cumsum([0, *map(len, coded)], dtype=np.int32)
             values = pa.array(np.concatenate([np.empty(0, np.uint32), *coded]).view(np.int32))

@@ -62,6 +62,16 @@ PATTERNS = (
     r"(?<!idiot)(?<!moron)(?<!stupid)(?<!scum)(?<!loser)(?<!trash)",
     r"(?i)\b(?:i+d+i+o{2,}t+|m+o{3,}r+o+n+|st+u{3,}p+i+d+|l+o{2,}s+e+r+)",
 )
+# For each pattern, lower-cased strings of which a text that it finds has one; they are faster to search.
+NEEDLES = (
+    ("you're", "you are"), ("shut up", "go to hell", "kill yourself", "nobody likes you", "i hate you"), ("du bist", "ihr seid"),
+    ("halt die ", "fahr zur hölle", "bring dich um", "niemand mag dich", "ich hasse dich", "verpiss dich"),
+    ("tu es", "vous êtes", "t'es"), ("ta gueule", "ferme", "va au diable", "va te faire", "personne ne t'aime", "je te déteste", "tue"),
+    ("eres ", "sois "), ("cállate", "vete a", "nadie te quiere", "te odio", "mátate"),
+    ("i'll ", "i will ", "dich um", "je vais te tuer", "te voy a matar"),
+    ("s**", "t**", "d*", "1d", "!d", "d1", "d!", "i0t", "i*t", "m0", "m*", "r0n", "r*n", "t*p", "tu*", "p1d", "p!d", "p*d", "s*um", "c*m", "l0s", "l*s", "s3r", "s*r",
+     "r4s", "r@s", "r*s"), ("idioo", "idiio", "iidi", "ddio", "ooo", "uuu", "loo"),
+)
 DENSE = 0.03  # a text with a greater share of insults among its words fires one more voter
 
 
@@ -81,7 +91,7 @@ class Ballot(dict):
         super().__init__()
         self.entries = {entry: k for k, entry in enumerate(voters.lexicon)}
         self.longest = max(map(len, voters.lexicon), default=0)
-        self.patterns = [(len(voters.lexicon) + k, re.compile(p)) for k, p in enumerate(PATTERNS)]
+        self.patterns = [(len(voters.lexicon) + k, re.compile(p), some) for k, (p, some) in enumerate(zip(PATTERNS, NEEDLES))]
         self.size = voters.count
 
     def __missing__(self, word: str) -> tuple[int, ...]:
@@ -92,9 +102,10 @@ class Ballot(dict):
     def votes(self, text: str) -> set[int]:
         if len(self) > MAX_REMEMBERED:
             self.clear()
-        words = WORD.findall(text.lower())
+        low = text.lower()
+        words = WORD.findall(low)
         found = [f for w in words if (f := self[w])]
-        fired = set().union(*found) | {k for k, p in self.patterns if p.search(text)}
+        fired = set().union(*found) | {k for k, p, some in self.patterns if any(n in low for n in some) and p.search(text)}
         if len(found) > max(1, DENSE * len(words)):
             fired.add(self.size - 1)
         return fired

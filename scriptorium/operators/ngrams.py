@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from scriptorium.functions.text import ngrams, tokenize
 from scriptorium.operators.joins import join_counted
-from scriptorium.session import checkpointed
+from scriptorium.session import checkpointed, written
 
 
 def check_order(n: int) -> int:
@@ -142,30 +142,38 @@ def word_collocations(lines: DataFrame, min_count: int = 2, min_score: float = 1
             .where(F.col("score") >= min_score))
 
 
-def _spans(runs: DataFrame, n: int) -> DataFrame:
-    """Every stretch of ``n`` to ``2n`` tokens that starts and ends with a frequent n-gram.
-
-    The numbers of these two n-grams, which touch or overlap, and the length ``n`` identify
-    its text. ``before`` and ``after`` are hashes of the tokens around it (null at the ends
-    of a line)."""
-    starts = runs.select("lid", "m", "_toks", "at", F.explode(F.sequence(F.lit(1), F.size("at"))).alias("i"))
-    ends = starts.select("lid", "m", "_toks", F.element_at("at", F.col("i")).alias("start"),
-                         F.inline(F.slice("at", F.col("i"), F.lit(n + 1))))
-    length = F.lit(n) + F.col("p") - F.col("start.p")
+def _grams_in_place(n: int) -> Column:
+    """``p, gram, before, after`` of every n-gram of a line: where it starts, its text and hashes
+    of the tokens around it (null at the ends of the line)."""
+    toks = F.col("_toks")
 
     def token_hash(index: Column) -> Column:
-        token = F.get("_toks", index)
+        token = F.get(toks, index)
         return F.when(token.isNotNull(), F.xxhash64(token))
 
-    return ends.where(length <= 2 * n).select(
-        "lid", "m", F.col("start.p").alias("p"), F.col("start.id").alias("a"), F.col("id").alias("b"),
-        length.alias("n"), token_hash(F.col("start.p") - 1).alias("before"),
-        token_hash(F.col("start.p") + length).alias("after"))
+    return F.inline(F.transform(F.sequence(F.lit(0), F.size(toks) - n), lambda p: F.struct(
+        p.alias("p"), F.array_join(F.slice(toks, p + 1, n), " ").alias("gram"),
+        token_hash(p - 1).alias("before"), token_hash(p + n).alias("after"))))
+
 
+def _differs(column: str) -> Column:
+    """Whether the rows of a group have different neighbours in ``column``, or one has none."""
+    return (F.count(column) < F.count(F.lit(1))) | (F.min(column) < F.max(column))
 
-def _same_token(column: str) -> Column:
-    """Whether every row of a group has a neighbour in ``column``, and always the same."""
-    return (F.count(column) == F.count(F.lit(1))) & (F.min(column) == F.max(column))
+
+def _spans(found: DataFrame, n: int) -> DataFrame:
+    """Every stretch of ``n`` to ``2n - 1`` tokens that starts and ends with a frequent n-gram and
+    may be closed. The numbers of these two, ``a`` and ``b``, and their distance identify its text.
+
+    An n-gram that always follows the same token starts no closed phrase, and one that the same
+    token always follows ends none, so a long repeated passage gives few stretches."""
+    block = F.floor(F.col("p") / n)
+    starts = found.where("open_left").select(
+        "lid", "m", "p", F.col("id").alias("a"), "before", F.explode(F.array(block, block + 1)).alias("block"))
+    ends = found.where("open_right").select(
+        "lid", F.col("p").alias("end"), F.col("id").alias("b"), "after", block.alias("block"))
+    gap = F.col("end") - F.col("p")
+    return starts.join(ends, ["lid", "block"]).where((gap >= 0) & (gap < n)).withColumn("n", gap + n)
 
 
 def closed_repeated_phrases(lines: DataFrame, min_n: int = 4, min_count: int = 3,
@@ -175,37 +183,40 @@ def closed_repeated_phrases(lines: DataFrame, min_n: int = 4, min_count: int = 3
 
     An n-gram is closed when no one-token extension to the left or right has the same
     count, that is, when its occurrences do not all have the same neighbour on either side.
-    Identical lines are first collapsed into one weighted row. Frequent n-grams get numbers;
-    each round finds the frequent phrases of n to 2n tokens from pairs of such numbers and
-    then doubles n, so the number of rounds grows with the logarithm of the longest phrase.
+    Identical lines are first collapsed into one weighted row. Frequent n-grams get numbers.
+    Each round finds the closed phrases of n to 2n - 1 tokens from pairs of such numbers, then
+    numbers the n-grams of twice the length, each as a pair of neighbours. The rounds grow with
+    the logarithm of the longest phrase, and each holds one row per token.
     """
     check_order(min_n)
-    weighted = checkpointed(lines.groupBy(line_col).agg(F.count(F.lit(1)).alias("m"))
+    weighted = written(lines.groupBy(line_col).agg(F.count(F.lit(1)).alias("m"))
                             .select("m", tokenize(F.col(line_col)).alias("_toks"))
                             .where(F.size("_toks") >= min_n)
                             .withColumn("lid", F.monotonically_increasing_id()))
-    totals = [F.sum("m").alias("count"), F.count(F.lit(1)).alias("rows")]
     frequent = F.col("count") >= min_count
 
-    grams = weighted.select("lid", "m", F.posexplode(ngrams(F.col("_toks"), min_n)).alias("p", "gram"))
-    names = checkpointed(grams.groupBy("gram").agg(*totals).where(frequent)
-                         .select("gram", "rows", F.monotonically_increasing_id().alias("id")))
-    found = join_counted(grams, names, ["gram"], spread_by="lid")
+    def numbered(grams: DataFrame, *text: str) -> DataFrame:
+        """The frequent ones of ``grams`` with the number of their text and whether it may be
+        the start or the end of a closed phrase."""
+        names = written(
+            grams.groupBy(*text).agg(F.sum("m").alias("count"), F.count(F.lit(1)).alias("rows"),
+                                     _differs("before").alias("open_left"), _differs("after").alias("open_right"))
+            .where(frequent).drop("count").withColumn("id", F.monotonically_increasing_id()))
+        return written(join_counted(grams, names, text, spread_by="lid").drop(*text, "rows"))
+
     n, closed = min_n, []
-    while True:
-        at = found.groupBy("lid").agg(F.array_sort(F.collect_list(F.struct("p", "id"))).alias("at"))
-        spans = _spans(checkpointed(weighted.join(at, "lid")), n)
-        phrases = checkpointed(
-            spans.groupBy("a", "b", "n")
-            .agg(*totals, F.min("lid").alias("lid"), F.min_by("p", "lid").alias("p"),
-                 (~_same_token("before") & ~_same_token("after")).alias("closed"))
-            .where(frequent).withColumn("id", F.monotonically_increasing_id()))
-        closed.append(phrases.where(F.col("closed") & (F.col("n") < 2 * n)).select("lid", "p", "n", "count"))
-        doubled = phrases.where(F.col("n") == 2 * n).select("a", "b", "rows", "id")
-        if doubled.isEmpty():
-            break
-        found = join_counted(spans.where(F.col("n") == 2 * n), doubled, ["a", "b"], spread_by="lid")
+    found = numbered(weighted.select("lid", "m", _grams_in_place(n)), "gram")
+    while not found.isEmpty():
+        closed.append(_spans(found, n).groupBy("a", "b", "n")
+                      .agg(F.sum("m").alias("count"), F.min(F.struct("lid", "p")).alias("at"),
+                           (_differs("before") & _differs("after")).alias("closed"))
+                      .where(frequent & F.col("closed")).select("at.lid", "at.p", "n", "count"))
+        first = found.select("lid", "m", "p", F.col("id").alias("a"), "before")
+        second = found.select("lid", (F.col("p") - n).alias("p"), F.col("id").alias("b"), "after")
+        found = numbered(first.join(second, ["lid", "p"]), "a", "b")
         n *= 2
+    if not closed:
+        return weighted.select(F.lit("").alias("ngram"), F.lit(0).alias("n"), F.col("m").alias("count")).where(F.lit(False))
     text = F.array_join(F.slice("_toks", F.col("p") + 1, F.col("n")), " ")
     return (reduce(DataFrame.unionByName, closed).join(weighted, "lid")
             .select(text.alias("ngram"), F.col("n").cast("int").alias("n"), "count"))

@@ -70,6 +70,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet in the shared folder and read back.
+
+    For loops that join a result with itself again and again: a checkpoint keeps the size that was
+    estimated for its plan, which such joins square each time, while a file has its real size."""
+    path = new_run_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"

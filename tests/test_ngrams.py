@@ -140,6 +140,14 @@ def test_closed_phrases_of_a_long_repeated_line(spark):
     assert got == {(" ".join(words), 500, 3), (" ".join(words[100:230]), 130, 5)}
 
 
+def test_closed_phrases_of_very_long_passages(spark):
+    # Made-up words: the same 20,000 words in three lines that begin and end differently.
+    words = " ".join(f"w{i % 7919}" for i in range(20_000))
+    rows = [("f.txt", i, f"x{i} {words} y{i}") for i in range(3)]
+    got = {r["n"]: r["count"] for r in ng.closed_repeated_phrases(_lines(spark, rows), 4, 3).collect()}
+    assert got == {20_000: 3, 20_000 - 7919: 6, 20_000 - 2 * 7919: 9}
+
+
 def test_closed_phrases_of_one_repeated_word(spark):
     rows = [("f.txt", 1, "a " * 30), ("f.txt", 2, "b a a a a a"), ("f.txt", 3, ""), ("f.txt", 4, None)]
     got = {r["n"]: r["count"] for r in ng.closed_repeated_phrases(_lines(spark, rows), 4, 3).collect()}

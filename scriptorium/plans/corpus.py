@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from scriptorium.functions.text import ngrams, split_lines, tokenize
 from scriptorium.operators import ngrams as ng
+from scriptorium.operators import wordmodel as wm
 from scriptorium.operators.sketches import heavy_hitters
+from scriptorium.session import new_run_dir
 from scriptorium.sources.sinks import write_ngram_tsv
 from scriptorium.sources.files import scan_text_lines
 from scriptorium.sources.tables import read_table
@@ -86,6 +88,16 @@ def repeated_phrases_all_lengths(spark: SparkSession, tables_dir: str) -> DataFr
     return ng.closed_repeated_phrases(_lines(spark, tables_dir), min_n=4, min_count=3)
 
 
+def next_word_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Each three-word sequence of the corpus with the probability of its last word after the two before.
+
+    The whole model is saved in ``model_dir`` (by default a new folder under the shared one), from
+    where ``wordmodel.read_model`` and ``next_word_probability`` also score sequences that never occurred."""
+    model_dir = model_dir or new_run_dir(spark, "next-word-model")
+    wm.save_model(wm.next_word_model(_lines(spark, tables_dir)), model_dir)
+    return wm.read_model(spark, model_dir)["triples"]
+
+
 def heavy_hitter_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trigrams holding at least 0.05% of all trigram occurrences, counts within 0.01%."""
     occ = ng.explode_ngrams(_lines(spark, tables_dir), 3, keep=[])

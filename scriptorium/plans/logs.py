@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from scriptorium.functions.times import utc_day, utc_hour
 from scriptorium.operators import logstats as ls
+from scriptorium.operators.levels import payload_levels
+from scriptorium.operators.templates import path_templates
 from scriptorium.operators.joins import join_counted
 from scriptorium.session import checkpointed
 from scriptorium.sources.files import scan_delimited_log
@@ -215,6 +217,16 @@ def peak_payload_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ls.busiest_windows(ls.parse_log_lines(arrived, keep=("logged_at",)).where(F.col("valid")))
 
 
+def payload_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lasting levels of each URL's usual payload size: when each began and how large it is."""
+    return payload_levels(_valid(spark, tables_dir).where(F.col("logged_at").isNotNull()))
+
+
+def url_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request paths of each URL that differ only in a variable part, such as an id, counted together."""
+    return path_templates(parsed_log(spark, tables_dir).where(F.col("n_fields") >= 2))
+
+
 def url_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw base URLs whose trimmed, lower-cased, slash-stripped form has several spellings."""
     parsed = parsed_log(spark, tables_dir).where(F.col("line") != "")

@@ -9,13 +9,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scriptorium.functions.text import split_lines
+from scriptorium.functions.text import split_lines, strip_control_chars
 from scriptorium.operators import cases as cs
 from scriptorium.operators import entities as en
 from scriptorium.operators import index as ix
 from scriptorium.operators import proximity as px
 from scriptorium.operators.similarity import most_similar
-from scriptorium.session import checkpointed
+from scriptorium.operators.summaries import telling_sentences
+from scriptorium.session import checkpointed, written
 from scriptorium.sources.changes import apply_changes, read_changes
 from scriptorium.sources.files import _require_path, scan_xml_files
 from scriptorium.sources.sinks import write_json_lines
@@ -375,14 +376,23 @@ def similar_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return most_similar(docs.select("id", F.array_distinct(index_terms(F.col("catchphrases"))).alias("words")))
 
 
+def winning_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``id, sentences``: the cleaned sentences of each case's winning document, not yet joined."""
+    parsed = parsed_case_files(spark, tables_dir).where(~F.col("corrupt"))
+    winners = cs.latest_versions(parsed.select("id", "path", "batch_day", "sentences"))
+    return winners.select("id", F.transform("sentences", strip_control_chars).alias("sentences"))
+
+
+def case_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three most telling sentences of each case, for result pages and quick reading."""
+    return telling_sentences(written(winning_sentences(spark, tables_dir)))
+
+
 def case_phrase_index(spark: SparkSession, tables_dir: str, n: int = 4, min_count: int = 5) -> DataFrame:
     """Four-word phrases seen at least five times in the winning documents' sentences,
     each cleaned sentence being one line, with the sorted ids of the cases using them."""
     from scriptorium.operators import ngrams as ng
-    parsed = parsed_case_files(spark, tables_dir).where(~F.col("corrupt"))
-    winners = cs.latest_versions(parsed.select("id", "path", "batch_day", "sentences"))
-    lines = winners.select(F.col("id").alias("file"), F.explode("sentences").alias("raw")) \
-        .select("file", F.regexp_replace("raw", r"[\x00-\x1F]", "").alias("line"))
+    lines = winning_sentences(spark, tables_dir).select(F.col("id").alias("file"), F.explode("sentences").alias("line"))
     return ng.ngram_index(lines, n, min_count).select("ngram", "count", F.col("files").alias("ids"))
 
 

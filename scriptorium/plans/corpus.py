@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scriptorium.functions.text import ngrams, split_lines, tokenize
 from scriptorium.operators import ngrams as ng
 from scriptorium.operators import wordmodel as wm
+from scriptorium.operators.overlap import partly_copied
 from scriptorium.operators.sketches import heavy_hitters
 from scriptorium.session import new_run_dir
 from scriptorium.sources.sinks import write_ngram_tsv
@@ -155,6 +156,11 @@ def copied_files(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("file", "copy_group", "group_size"))
 
 
+def partly_copied_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files of which at least a tenth of the five-word phrases also stands in another file."""
+    return partly_copied(ng.explode_ngrams(_lines(spark, tables_dir), 5))
+
+
 def documents_as_lines(documents: DataFrame) -> DataFrame:
     """Stand-in corpus: each document's text split into lines, its source as file name."""
     return documents.select(F.col("source").alias("file"), F.explode(split_lines(F.col("text"))).alias("line"))

@@ -132,15 +132,70 @@ def search_index(postings: DataFrame, requests: DataFrame, page: int = 10,
     asked = _query_terms(queries, fields)
     numbers = number_documents(postings)
     matches = checkpointed(_matches(term_bitmaps(postings, numbers, asked), asked))
+    return _first_pages(queries, matches, numbers, page)
+
+
+def _first_pages(queries: DataFrame, matches: DataFrame, numbers: DataFrame, page: int) -> DataFrame:
+    """``hits`` and ``first_ids`` of each row of ``queries``, beside its columns that are not in ``QUERY``."""
     hits = matches.groupBy(*QUERY).agg(F.sum(F.bitmap_count("bits")).alias("hits"))
     order = Window.partitionBy(*QUERY).orderBy("number")
     first = (_first_numbers(matches, page).withColumn("rn", F.row_number().over(order)).where(F.col("rn") <= page).join(numbers, "number")
              .groupBy(*QUERY).agg(F.array_sort(F.collect_list("id")).alias("first_ids")))
     return queries.join(hits.join(first, QUERY), QUERY, "left").select(
-        "request_id", F.coalesce("hits", F.lit(0)).cast("long").alias("hits"),
+        *[c for c in queries.columns if c not in QUERY], F.coalesce("hits", F.lit(0)).cast("long").alias("hits"),
         F.coalesce("first_ids", F.array().cast("array<string>")).alias("first_ids"))
 
 
+WILDCARDS = {"prefix": ("", "*"), "suffix": ("*", ""), "infix": ("*", "*")}
+
+
+def _pattern(form: str, piece: Column) -> Column:
+    before, after = WILDCARDS[form]
+    return F.concat(F.lit(before), piece, F.lit(after))
+
+
+def _fitting_terms(terms: DataFrame, pieces: DataFrame) -> DataFrame:
+    """``term, pattern``: which index terms each piece of a word fits, and in which form.
+
+    Terms are cut into all their parts that are as long as some piece, which are then joined by
+    equality. Only the different lengths of the pieces reach the driver."""
+    lengths = sorted(n for n, in pieces.select(F.length("piece")).distinct().collect())
+    if not lengths:
+        return terms.select("term", F.lit("").alias("pattern")).where(F.lit(False))
+    size = F.length("term")
+
+    def parts(n: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), size - n + 1), lambda start: F.struct(
+            F.substring("term", start, n).alias("piece"), (start == 1).alias("prefix"), (start + n > size).alias("suffix"),
+            F.lit(True).alias("infix")))
+
+    short_enough = F.filter(F.array(*map(F.lit, lengths)), lambda n: n <= size)
+    found = terms.select("term", F.inline(F.flatten(F.transform(short_enough, parts)))).join(pieces, "piece")
+    patterns = F.array_compact(F.array(*[F.when(F.col(form), _pattern(form, F.col("piece"))) for form in WILDCARDS]))
+    return found.select("term", F.explode(patterns).alias("pattern")).distinct()
+
+
+def wildcard_search(postings: DataFrame, requests: DataFrame, page: int = 10,
+                    fields: Sequence[str] = INDEX_FIELDS) -> DataFrame:
+    """``request_id, form, hits, first_ids``: the search of ``search_index`` with terms that only have to
+    begin (``prefix``), end (``suffix``) or stand anywhere (``infix``) in a word of the document.
+
+    Each such pattern gets bitmaps like a term, united from those of the index terms that it fits."""
+    def patterns(form: str) -> Column:
+        return F.struct(F.lit(form).alias("form"), F.transform("terms", lambda t: _pattern(form, t)).alias("terms"))
+
+    forms = F.array(*map(patterns, WILDCARDS))
+    queries = search_queries(requests, fields).select("request_id", "scope", "match_all", F.inline(forms))
+    asked = checkpointed(_query_terms(queries, fields))
+    wanted = asked.select("field", F.col("term").alias("pattern")).distinct()
+    fitting = _fitting_terms(postings.select("term").distinct(), wanted.select(F.translate("pattern", "*", "").alias("piece")).distinct())
+    fitting = checkpointed(fitting.join(wanted, "pattern").join(postings.select("field", "term").distinct(), ["field", "term"]))
+    numbers = number_documents(postings)
+    bitmaps = (term_bitmaps(postings, numbers, fitting).join(fitting, ["field", "term"])
+               .groupBy("field", F.col("pattern").alias("term"), "block").agg(F.bitmap_or_agg("bits").alias("bits")))
+    return _first_pages(queries, checkpointed(_matches(bitmaps, asked)), numbers, page)
+
+
 def hits_by_field(postings: DataFrame, requests: DataFrame, fields: Sequence[str] = INDEX_FIELDS) -> DataFrame:
     """``request_id, field, hits``: of the documents that match a request, how many hold
     one of its terms in each field."""

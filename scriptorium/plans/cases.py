@@ -301,6 +301,11 @@ def case_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ix.search_index(stored_postings(spark, tables_dir), read_table(spark, tables_dir, "search_requests"))
 
 
+def case_wildcard_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each search answered by parts of words: by how a word begins or ends, or by what it contains."""
+    return ix.wildcard_search(stored_postings(spark, tables_dir), read_table(spark, tables_dir, "search_requests"))
+
+
 def case_phrase_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every stored search, the cases that hold its words side by side or close together."""
     docs = checkpointed(case_index(spark, tables_dir))

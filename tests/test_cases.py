@@ -244,6 +244,16 @@ def test_json_escaping_matches_standard_encoder(spark):
     assert json.loads(got)["name"] == odd_name
 
 
+def test_workers_hold_single_files(spark):
+    """An Arrow batch would bring thousands of whole files into a worker at once."""
+    files = spark.createDataFrame([("/d/a.xml", b"<case><name>A</name></case>")], "path string, content binary")
+    parsed = cs.extract_case_fields(files, keep=("path",))
+    salvaged = cs.salvage_case_fields(cs.list_case_files(files))
+    for df in (parsed, salvaged):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
 def test_salvage_of_broken_files(spark):
     # Made-up broken case files: an unclosed name, a file cut off inside a sentence.
     unclosed = b"<case>\n<name>Smith v Jones\n<AustLII>http://x/1</AustLII>\n<sentences><sentence>A b.</sentence></sentences></case>"

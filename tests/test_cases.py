@@ -471,6 +471,17 @@ def test_phrases_and_near_words(spark):
     assert all(r["phrase_hits"] == len(r["phrase_ids"]) and r["near_hits"] == len(r["near_ids"]) for r in rows)
 
 
+def test_searches_are_anchored_at_their_rarest_words(spark):
+    """Many searches share a common word, so looking each of them up by it would cost searches times places."""
+    docs = spark.createDataFrame([(f"d{k}", "the court of the old mill" if k else "the court of stone") for k in range(9)],
+                                 "id string, name string")
+    searches = spark.createDataFrame([(1, "*", ["the", "old", "mill"]), (2, "name", ["stone", "of", "the"]), (3, "*", ["the", "the"]),
+                                      (4, "*", ["the", "moon"])], "search long, scope string, words array<string>")
+    anchored = px._anchored(searches, px.text_terms(docs, ["name"]), slack=8)
+    assert {r["search"]: (r["term"], r["other"], r["stretch"]) for r in anchored.collect()} == {
+        1: ("mill", "old", 11), 2: ("stone", "of", 11), 3: ("the", "the", 10)}
+
+
 def test_revision_changes(spark):
     def case(name, *sentences):
         body = "".join(f"<sentence>{s}</sentence>" for s in sentences)

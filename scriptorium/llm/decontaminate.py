@@ -11,8 +11,8 @@ So the runs of words that the item shares with the document near the hit are add
 whatever their offset. A document holds an item if enough of its words are found, or a long
 enough stretch of them with only single words replaced.
 
-Many items may share a phrase, such as an opening. It tells little about any one of them, so
-seeds that stand in over ``SHARED_BY`` different items are left to items that have few others.
+Many items may share a phrase, such as an opening. A document that holds it is compared with each of
+them, as a long phrase can be all that the document has of an item.
 
 Words are lower-cased runs of letters and digits. Short items have shorter masks, those under
 five words are compared as a whole, and those under ``min_words`` identify nothing and are
@@ -36,7 +36,6 @@ MASKS = ("11111", "1100111", "1010111")
 SHORT_MASKS = ("1111", "11011", "10111", "11101")
 RUN = 3      # words in a row that count as shared at any offset near a hit
 MARGIN = 20  # words before and after an item's place that are searched for its runs
-SHARED_BY = 20
 MAX_BROADCAST_SEEDS = 4_000_000  # of 24 bytes each; with more, the documents' seeds are shuffled
 
 
@@ -65,14 +64,6 @@ def _places(df: DataFrame, words: str, masks: tuple[str, ...]) -> DataFrame:
     return placed.select("*", F.explode(_seeds(words, masks)).alias("seed"))
 
 
-def _telling(seeds: DataFrame) -> DataFrame:
-    """``seeds`` without those that many items share, for items with as many others at least."""
-    often = seeds.groupBy("seed").agg((F.count_distinct("item_text") > SHARED_BY).alias("shared"))
-    marked = seeds.join(often, "seed")
-    own = marked.groupBy("item_key").agg((F.avg(F.col("shared").cast("int")) <= 0.5).alias("has_own"))
-    return marked.join(own, "item_key").where("not (shared and has_own)").select("seed", "item_key", "item_place", "item_size")
-
-
 def _runs(words: Column) -> Column:
     """Hashes of all runs of ``RUN`` words."""
     n = F.greatest(F.size(words) - (RUN - 1), F.lit(0))
@@ -112,9 +103,7 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text
     by_size = [_places(items.where(F.least(size, F.lit(12)).isin([n for n in range(1, 13) if masks_for(n) == some])),
                        "item_words", some) for some in sorted(used)]
     seeds = stored(reduce(DataFrame.unionByName, by_size).select(
-        "seed", "item_key", F.col("place").alias("item_place"), size.alias("item_size"),
-        F.xxhash64("item_words").alias("item_text")), "benchmark-seeds")
-    seeds = stored(_telling(seeds), "telling-seeds")
+        "seed", "item_key", F.col("place").alias("item_place"), size.alias("item_size")), "benchmark-seeds")
     few = seeds.count() <= MAX_BROADCAST_SEEDS
 
     placed = _places(docs.select(*row_key(docs, id_col, text_col), terms(F.col(text_col)).alias("words")),

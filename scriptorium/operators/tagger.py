@@ -4,20 +4,25 @@ Training rows are the stored tagger's tokens with their buckets (PERSON, LOCATIO
 ORGANIZATION or NONE). Features describe a token and its neighbours within the same
 sentence: the token and its lower case, affixes, a character-shape code and the
 neighbouring tokens. Only letter/digit tokens are used, so training and tagging see the
-same kind of token. Everything runs in Spark ML: features are Spark expressions,
-hashed with ``HashingTF``, and the model is fitted and applied as distributed jobs.
+same kind of token. The model is fitted in Spark ML on features that are Spark expressions,
+hashed with ``HashingTF``. It is applied to whole batches of tokens, as there are far more of them:
+the same features are then put together from those of each different word.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from scriptorium.functions.features import best_classes
 from scriptorium.functions.text import WORD_PATTERN, word_runs
 from scriptorium.operators.entities import bucket_of
 
@@ -67,15 +72,13 @@ def training_rows(flat: DataFrame) -> DataFrame:
 
 
 def document_rows(docs: DataFrame, fields: tuple[str, ...] = ("catchphrases", "sentences")) -> DataFrame:
-    """Letter/digit runs of each field with neighbours: ``id, field, position, token``."""
+    """Letter/digit runs of each field with neighbours: ``id, field, position, token, prev, next``."""
     pairs = F.inline(F.array(*[F.struct(F.lit(f).alias("field"), word_runs(F.col(f)).alias("runs")) for f in fields]))
     per_field = docs.select("id", pairs)
-    with_ctx = per_field.select("id", "field", F.inline(F.transform(
+    return per_field.select("id", "field", F.inline(F.transform(
         "runs", lambda t, i: F.struct((i + 1).alias("position"), t.alias("token"),
                                       F.get(F.col("runs"), i - 1).alias("prev"),
                                       F.get(F.col("runs"), i + 1).alias("next")))))
-    return with_ctx.withColumn("features_raw", token_features(F.col("token"), F.col("prev"), F.col("next"),
-                                                              F.col("position")))
 
 
 def fit_tagger(train: DataFrame, num_features: int = 1 << 18, reg: float = 1e-4, max_iter: int = 40) -> PipelineModel:
@@ -86,9 +89,19 @@ def fit_tagger(train: DataFrame, num_features: int = 1 << 18, reg: float = 1e-4,
 
 
 def predict_buckets(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Adds ``bucket``, the predicted label name."""
+    """Adds ``prediction``, the predicted label, and ``bucket``, its name, to tokens with their
+    neighbours (``token, prev, next, position``)."""
+    fitted = model.stages[-1]
+    weights = np.vstack([fitted.coefficientMatrix.toArray().T, np.zeros(fitted.numClasses)])
+    intercepts = fitted.interceptVector.toArray()
+
+    def run(batches):
+        for batch in batches:
+            yield batch.append_column("prediction", pa.array(best_classes(batch, weights, intercepts).astype(float)))
+
     names = F.array(*[F.lit(x) for x in LABELS])
-    return model.transform(rows).withColumn("bucket", F.element_at(names, F.col("prediction").cast("int") + 1))
+    predicted = rows.mapInArrow(run, T.StructType([*rows.schema.fields, T.StructField("prediction", T.DoubleType())]))
+    return predicted.withColumn("bucket", F.element_at(names, F.col("prediction").cast("int") + 1))
 
 
 @dataclass

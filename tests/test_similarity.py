@@ -8,6 +8,7 @@ from fractions import Fraction
 import pytest
 import regex
 
+from scriptorium.operators import similarity
 from scriptorium.operators.similarity import most_similar
 from scriptorium.plans import cases
 
@@ -37,6 +38,16 @@ def test_most_similar_sets(spark, least):
     assert got == by_hand(sets, least)
 
 
+def test_most_similar_sets_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "LOOKING", 30)
+    monkeypatch.setattr(similarity, "OTHERS", 70)
+    rng = random.Random(5)
+    sets = {f"c{k:03}": {f"w{int(rng.paretovariate(.5)) % 400}" for _ in range(rng.randint(1, 12))} for k in range(300)}
+    sets["long"] = {f"w{k}" for k in range(300)}
+    rows = [(i, sorted(s)) for i, s in sets.items()]
+    assert found(most_similar(spark.createDataFrame(rows, "id string, words array<string>"))) == by_hand(sets)
+
+
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
 def test_similar_cases_match_brute_force(spark, folder, request):
     tables = request.getfixturevalue(folder)

@@ -561,6 +561,24 @@ def test_ranked_search_matches_brute_force(spark):
     assert got == expected
 
 
+def test_ranked_search_over_several_blocks_matches_brute_force(spark, monkeypatch):
+    import random
+    monkeypatch.setattr(ix, "RANKED_BLOCK", 30)
+    monkeypatch.setattr(ix, "SEARCHES_AT_ONCE", 15)
+    rng = random.Random(2)
+    tf = {(rng.choice(["name", "sentences"]), f"w{int(rng.paretovariate(.7)) % 20}", f"d{rng.randrange(100):02}"): rng.randint(1, 4)
+          for _ in range(900)}
+    postings = spark.createDataFrame([(*k, n) for k, n in tf.items()], "field string, term string, id string, tf long")
+    requests = spark.createDataFrame(
+        [(i, rng.choice(["name", "sentences", None]), " ".join(f"w{rng.randrange(21)}" for _ in range(rng.randint(0, 3))),
+          rng.choice(["any", "ALL", None])) for i in range(60)], "request_id long, field string, query string, match string")
+    got = {}
+    for r in sorted(ix.ranked_search(postings, requests).collect()):
+        got.setdefault(r["request_id"], []).append((r["id"], round(r["score"], 9)))
+    expected = _bm25_brute(postings.collect(), requests.collect())
+    assert got == {k: v for k, v in expected.items() if v}
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_entity_mention_counts_match_brute_force(spark, folder, request):
     import regex

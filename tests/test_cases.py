@@ -563,7 +563,7 @@ def test_ranked_search_matches_brute_force(spark):
 
 def test_ranked_search_over_several_blocks_matches_brute_force(spark, monkeypatch):
     import random
-    monkeypatch.setattr(ix, "RANKED_BLOCK", 30)
+    monkeypatch.setattr(ix, "DOCUMENTS_AT_ONCE", 30)
     monkeypatch.setattr(ix, "SEARCHES_AT_ONCE", 15)
     rng = random.Random(2)
     tf = {(rng.choice(["name", "sentences"]), f"w{int(rng.paretovariate(.7)) % 20}", f"d{rng.randrange(100):02}"): rng.randint(1, 4)
@@ -579,6 +579,20 @@ def test_ranked_search_over_several_blocks_matches_brute_force(spark, monkeypatc
     assert got == {k: v for k, v in expected.items() if v}
 
 
+def test_hits_by_field_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ix, "DOCUMENTS_AT_ONCE", 7)
+    monkeypatch.setattr(ix, "SEARCHES_AT_ONCE", 2)
+    rows = [(f, t, f"d{i:02}", 1) for i in range(40) for f, t, n in
+            [("name", "tax", 2), ("name", "land", 3), ("sentences", "tax", 5), ("sentences", "fraud", 4)] if i % n == 0]
+    postings = spark.createDataFrame(rows, "field string, term string, id string, tf long")
+    requests = spark.createDataFrame(
+        [(1, None, "tax fraud", "all"), (2, "name", "tax land", "any"), (3, None, "Land", "any"), (4, "name", "fraud tax", "all"),
+         (5, "judge", "tax", "any"), (6, None, "fraud land", None)], "request_id long, field string, query string, match string")
+    # multiples below 40: 20 of 2, 14 of 3, 8 of 5, 10 of 4; tax and fraud are both in the 10 multiples of 4
+    expected = {(1, "name", 10), (1, "sentences", 10), (2, "name", 27), (3, "name", 14), (6, "name", 14), (6, "sentences", 10)}
+    assert {tuple(r) for r in ix.hits_by_field(postings, requests).collect()} == expected
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_entity_mention_counts_match_brute_force(spark, folder, request):
     import regex

@@ -4,9 +4,9 @@ Training rows are the stored tagger's tokens with their buckets (PERSON, LOCATIO
 ORGANIZATION or NONE). Features describe a token and its neighbours within the same
 sentence: the token and its lower case, affixes, a character-shape code and the
 neighbouring tokens. Only letter/digit tokens are used, so training and tagging see the
-same kind of token. The model is fitted in Spark ML on features that are Spark expressions,
-hashed with ``HashingTF``. It is applied to whole batches of tokens, as there are far more of them:
-the same features are then put together from those of each different word.
+same kind of token. ``token_features`` states them, and the saved model hashes these with ``HashingTF``.
+It is fitted and applied to whole batches of tokens, for which the same hashed features are put
+together from those of each different word.
 """
 
 from __future__ import annotations
@@ -15,14 +15,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scriptorium.functions.features import best_classes
+from scriptorium.functions.features import best_classes, feature_vectors, gathered
 from scriptorium.functions.text import WORD_PATTERN, word_runs
 from scriptorium.operators.entities import bucket_of
 
@@ -64,11 +65,9 @@ def training_rows(flat: DataFrame) -> DataFrame:
     bucket = F.coalesce(bucket_of(F.col("label")), F.lit("NONE"))
     label = F.when(bucket == "PERSON", 1.0).when(bucket == "LOCATION", 2.0).when(bucket == "ORGANIZATION", 3.0) \
         .otherwise(0.0)
-    rows = words.select("id", "field", "token", F.lag("token").over(sent).alias("prev"),
+    return words.select("id", "field", "token", F.lag("token").over(sent).alias("prev"),
                         F.lead("token").over(sent).alias("next"), F.row_number().over(sent).alias("position"),
                         label.alias("label"))
-    return rows.withColumn("features_raw", token_features(F.col("token"), F.col("prev"), F.col("next"),
-                                                          F.col("position")))
 
 
 def document_rows(docs: DataFrame, fields: tuple[str, ...] = ("catchphrases", "sentences")) -> DataFrame:
@@ -82,10 +81,19 @@ def document_rows(docs: DataFrame, fields: tuple[str, ...] = ("catchphrases", "s
 
 
 def fit_tagger(train: DataFrame, num_features: int = 1 << 18, reg: float = 1e-4, max_iter: int = 40) -> PipelineModel:
+    """Fits the model to tokens with their neighbours (``token, prev, next, position``) and ``label``.
+
+    It finds the features of other tokens from ``features_raw``, see ``token_features``."""
+    def run(batches):
+        for batch in gathered(batches):
+            yield pa.RecordBatch.from_arrays([batch.column("label"), feature_vectors(batch, num_features)], ["label", "features"])
+
+    vectors = train.select("token", "prev", "next", "position", "label").mapInArrow(
+        run, T.StructType([T.StructField("label", T.DoubleType()), T.StructField("features", VectorUDT())]))
     hashing = HashingTF(inputCol="features_raw", outputCol="features", numFeatures=num_features, binary=True)
     lr = LogisticRegression(family="multinomial", regParam=reg, elasticNetParam=0.0, maxIter=max_iter,
                             labelCol="label", featuresCol="features")
-    return Pipeline(stages=[hashing, lr]).fit(train)
+    return PipelineModel([hashing, lr.fit(vectors)])
 
 
 def predict_buckets(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -96,7 +104,7 @@ def predict_buckets(model: PipelineModel, rows: DataFrame) -> DataFrame:
     intercepts = fitted.interceptVector.toArray()
 
     def run(batches):
-        for batch in batches:
+        for batch in gathered(batches):
             yield batch.append_column("prediction", pa.array(best_classes(batch, weights, intercepts).astype(float)))
 
     names = F.array(*[F.lit(x) for x in LABELS])

@@ -4,48 +4,50 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scriptorium.operators.joins import join_counted
+from scriptorium.functions.toplists import overlapping_files
 from scriptorium.session import written
 
+LOOKING = 2_048  # files of a task that are compared
+OTHERS = 8_192   # with so many others
+
 
 def partly_copied(phrases: DataFrame, least: Fraction = Fraction(1, 10)) -> DataFrame:
     """``file, other_file, phrases, shared_phrases, share``: ordered pairs of files where at least ``least``
     of the first one's distinct phrases (``file, ngram``) also stand in the other.
 
-    A file that shares enough with another shares more than its most common phrases. So each file
-    looks for others by its rarer phrases only, as many as make sure that none is missed, and
-    the common ones are compared only for the pairs found. Stock phrases that stand in many files
-    therefore do not bring all of these together."""
-    each = written(phrases.select("file", "ngram").distinct())
-    names = written(each.groupBy("ngram").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
-                    .withColumn("phrase", F.monotonically_increasing_id()))
-    known = written(join_counted(each, names.withColumn("files", F.col("rows")), ["ngram"], spread_by="file")
-                    .select("file", "phrase", "files"))
-
+    Phrases that stand in the same files are counted together, as those of a copied passage or a stock
+    line do. Where stock lines stand in many files, nearly all files share some. So pairs are not made phrase by
+    phrase: each task compares one block of files with another and returns only the pairs that share enough."""
+    holders = phrases.groupBy("ngram").agg(F.array_sort(F.collect_set("file")).alias("files"))
+    passages = written(holders.groupBy("files").agg(F.count(F.lit(1)).alias("size")).withColumn(
+        "passage", F.monotonically_increasing_id()))
+    part = F.when(F.size("files") > 1, F.struct("passage", "size"))
+    files = passages.select("size", part.alias("part"), F.explode("files").alias("file")).groupBy("file").agg(
+        F.sum("size").alias("phrases"), F.collect_list("part").alias("parts"))
     top, bottom = F.lit(least.numerator), F.lit(least.denominator)
-    sizes = each.groupBy("file").agg(F.count(F.lit(1)).alias("phrases"))
-    sizes = sizes.withColumn("needed", F.greatest(F.ceil(F.col("phrases") * top / bottom), F.lit(1)))
-    by_rarity = known.groupBy("file", "files").agg(F.count(F.lit(1)).alias("n"))
-    rarer = Window.partitionBy("file").orderBy("files")
-    ranked = by_rarity.withColumn("upto", F.sum("n").over(rarer)).withColumn(
-        "known", F.sum("n").over(Window.partitionBy("file"))).join(sizes, "file")
-    files = written(ranked.where(F.col("upto") > F.col("known") - F.col("needed")).groupBy("file", "phrases", "needed", "known")
-                    .agg(F.min("files").alias("cut"), F.min("upto").alias("rare"), F.max("known").alias("rows"))
-                    .where(F.col("known") >= F.col("needed")))
-
-    looking = written(join_counted(known, files, ["file"], spread_by="phrase").drop("rows"))
-    others = known.select(F.col("file").alias("other_file"), "phrase")
-    pair = ["file", "other_file"]
-    rare = (looking.where(F.col("files") <= F.col("cut")).join(others, "phrase").where(F.col("file") != F.col("other_file"))
-            .groupBy(*pair, "phrases", "needed", "known", "rare").agg(F.count(F.lit(1)).alias("shared")))
-    rare = written(rare.where(F.col("shared") + F.col("known") - F.col("rare") >= F.col("needed")))
-    common = looking.where(F.col("files") > F.col("cut")).select("file", "phrase")
-    common = rare.select(*pair).join(common, "file").join(others, ["other_file", "phrase"]).groupBy(*pair).agg(
-        F.count(F.lit(1)).alias("more"))
-    shared = F.col("shared") + F.coalesce("more", F.lit(0))
-    found = rare.join(common, pair, "left").select(*pair, "phrases", "needed", shared.alias("shared_phrases"))
-    return found.where(F.col("shared_phrases") >= F.col("needed")).select(
-        *pair, "phrases", "shared_phrases", (F.col("shared_phrases") / F.col("phrases")).alias("share"))
+    needed = F.greatest(F.ceil(F.col("phrases") * top / bottom), F.lit(1))
+    files = written(files.withColumn("needed", needed).withColumn("number", F.monotonically_increasing_id()))
+
+    sharing = files.where(F.size("parts") > 0).select(
+        "number", "needed", F.col("parts.passage").alias("passages"), F.col("parts.size").alias("sizes"))
+    n = sharing.count()
+    n_looking, n_others = -(-n // LOOKING) or 1, -(-n // OTHERS) or 1
+
+    def block(blocks: int) -> Column:
+        return F.pmod(F.xxhash64("number"), F.lit(blocks)).cast("int")
+
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    looking = sharing.where(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b) >= F.col("needed")).select(
+        "number", "needed", "passages", block(n_looking).alias("i")).withColumn("j", every(n_others))
+    others = sharing.select("number", "passages", "sizes", block(n_others).alias("j")).withColumn("i", every(n_looking))
+    found = looking.groupBy("i", "j").cogroup(others.groupBy("i", "j")).applyInArrow(
+        overlapping_files, "a long, b long, shared_phrases long")
+    shared = F.col("shared_phrases")
+    return (found.join(files.select(F.col("number").alias("a"), "file", "phrases"), "a")
+            .join(files.select(F.col("number").alias("b"), F.col("file").alias("other_file")), "b")
+            .select("file", "other_file", "phrases", "shared_phrases", (shared / F.col("phrases")).alias("share")))

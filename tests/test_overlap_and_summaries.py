@@ -11,6 +11,7 @@ from fractions import Fraction
 import pytest
 import regex
 
+from scriptorium.operators import overlap
 from scriptorium.operators.overlap import partly_copied
 from scriptorium.operators.summaries import telling_sentences
 from scriptorium.plans import cases, corpus
@@ -35,6 +36,16 @@ def test_overlaps_match_brute_force(spark, least):
     assert found(partly_copied(spark.createDataFrame(rows, "file string, ngram string"), least)) == overlaps_by_hand(phrases, least)
 
 
+def test_overlaps_are_found_across_all_blocks_of_files(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "LOOKING", 7)
+    monkeypatch.setattr(overlap, "OTHERS", 11)
+    rng = random.Random(5)
+    phrases = {f"f{i}": {f"own {i} {k}" for k in range(rng.randint(0, 40))} | {f"stock {i % 3} {k}" for k in range(4)}
+               for i in range(50)}
+    rows = [(f, p) for f, of in phrases.items() for p in of]
+    assert found(partly_copied(spark.createDataFrame(rows, "file string, ngram string"))) == overlaps_by_hand(phrases, Fraction(1, 10))
+
+
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
 def test_partly_copied_files_of_the_corpus(spark, folder, request):
     tables = request.getfixturevalue(folder)

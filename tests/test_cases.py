@@ -345,6 +345,19 @@ def test_alerts_match_brute_force_after_a_stop(spark, sf0001, scratch):
     assert incremental.load_search_alerts(spark, sf0001, state).count() == len(expected)
 
 
+def test_standing_searches_are_not_copied_to_every_task(spark, sf0001, scratch, monkeypatch):
+    plans, search = [], ix.search_index
+
+    def watched(postings, requests):
+        found = search(postings, requests)
+        plans.append(found.where("hits > 0")._jdf.queryExecution().sparkPlan().toString())
+        return found
+
+    monkeypatch.setattr(ix, "search_index", watched)
+    incremental.load_search_alerts(spark, sf0001, f"{scratch}/alerts", stop_after=1)
+    assert len(plans) == 1 and not re.search(r"BroadcastHashJoin \[[^\]]*scope", plans[0])
+
+
 def _edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

@@ -168,5 +168,5 @@ def documents_as_lines(documents: DataFrame) -> DataFrame:
 
 def ngram_index_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three-word phrases seen at least three times in the shared documents, with sources."""
-    lines = documents_as_lines(read_table(spark, tables_dir, "documents"))
-    return ng.ngram_index(lines, 3, 3)
+    documents = ng.spread_lines(read_table(spark, tables_dir, "documents").select("source", "text"), "text")
+    return ng.ngram_index(documents_as_lines(documents), 3, 3)

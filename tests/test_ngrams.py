@@ -214,3 +214,13 @@ def test_copied_files_needs_identical_lines(spark):
     _lines(spark, rows).write.parquet(f"{folder}/corpus_lines.parquet")
     got = {(r["file"], r["copy_group"], r["group_size"]) for r in corpus.copied_files(spark, folder).collect()}
     assert got == {("a.txt", "a copy.txt", 3), ("a copy.txt", "a copy.txt", 3), ("d.txt", "a copy.txt", 3)}
+
+
+def test_long_texts_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ng, "TEXT_AT_ONCE", 100)
+    rows = [("f", f"a b c {i % 7}") for i in range(200)]
+    lines = spark.createDataFrame(rows, "file string, line string").coalesce(1)
+    spread = ng.spread_lines(lines)
+    assert spread.rdd.getNumPartitions() == 14
+    assert sorted(map(tuple, spread.collect())) == sorted(rows)
+    assert ng.spread_lines(lines.limit(3)).rdd.getNumPartitions() == 1
